@@ -174,53 +174,57 @@ def _score_counts(rows: DataFrame, groups: Sequence[str], positive: Column) -> D
     return sums_below(counts, groups, "score", ["pos", "neg"])
 
 
-def _group_totals(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return ranked.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-
-
 def roc_curve(scored: DataFrame, groups: Sequence[str] = GROUP) -> DataFrame:
     """False and true positive rates at each distinct score cut (scores at or above the cut)."""
     g = list(groups)
-    ranked = _score_counts(binary_scores(scored), g, F.col("label") == 1)
-    totals = _group_totals(ranked, g)
-    pts = ranked.join(totals, g)
-    pos_ge = F.col("P") - F.col("pos_below")
-    neg_ge = F.col("N") - F.col("neg_below")
+    pts = _score_counts(binary_scores(scored), g, F.col("label") == 1)
+    P, N = F.col("pos_total"), F.col("neg_total")
     return pts.select(
         *g, F.col("score").alias("threshold"),
-        nan_if(F.col("N") == 0, neg_ge / F.col("N")).alias("fpr"),
-        nan_if(F.col("P") == 0, pos_ge / F.col("P")).alias("tpr"),
+        nan_if(N == 0, (N - F.col("neg_below")) / N).alias("fpr"),
+        nan_if(P == 0, (P - F.col("pos_below")) / P).alias("tpr"),
     )
 
 
 def best_threshold(scored: DataFrame, metric: str = "acc", groups: Sequence[str] = GROUP) -> DataFrame:
     """The cut maximizing accuracy (``acc``) or minimizing balanced error (``ber``);
     candidates are every distinct score and +infinity; ties go to the highest cut."""
+    return best_cut(binary_scores(scored), metric, groups)
+
+
+def best_cut(rows: DataFrame, metric: str = "acc", groups: Sequence[str] = ()) -> DataFrame:
+    """``best_threshold`` over rows that hold a ``score`` and a 0/1 ``label``.
+
+    One pass over the ranked distinct scores: every score is a candidate cut,
+    and the cut above all scores (+infinity, no positives predicted) is
+    compared within the same aggregation."""
     if metric not in ("acc", "ber"):
         raise ValueError(f"unknown threshold metric {metric!r}")
     g = list(groups)
-    ranked = _score_counts(binary_scores(scored), g, F.col("label") == 1)
-    totals = _group_totals(ranked, g)
-    pts = ranked.select(*g, "score", "pos_below", "neg_below").join(totals, g)
-    tpr = (F.col("P") - F.col("pos_below")) / F.col("P")
-    fpr = (F.col("N") - F.col("neg_below")) / F.col("N")
-    cand = pts.select(*g, F.col("score").alias("threshold"), tpr.alias("tpr"), fpr.alias("fpr"), "P", "N")
-    top = totals.select(*g, F.lit(float("inf")).alias("threshold"), F.lit(0.0).alias("tpr"), F.lit(0.0).alias("fpr"), "P", "N")
-    cand = cand.unionByName(top)
-    pi = F.col("P") / (F.col("P") + F.col("N"))
-    if metric == "acc":
-        objective = F.col("tpr") * pi + (F.lit(1.0) - F.col("fpr")) * (F.lit(1.0) - pi)
-        rank_key = objective
-    else:
-        objective = (F.lit(1.0) - F.col("tpr") + F.col("fpr")) / F.lit(2.0)
-        rank_key = -objective
-    cand = cand.withColumn(
-        "objective",
-        F.when((F.col("P") == 0) | (F.col("N") == 0),
-               F.raise_error(F.lit("best_threshold needs both classes in every group"))).otherwise(objective),
-    ).withColumn("__key", rank_key)
-    best = cand.groupBy(*g).agg(F.max(F.struct("__key", "threshold", "objective")).alias("b"))
-    return best.select(*g, F.col("b.threshold").alias("threshold"), F.col("b.objective").alias("objective"))
+    pts = _score_counts(rows, g, F.col("label") == 1)
+    P, N = F.col("pos_total").cast("double"), F.col("neg_total").cast("double")
+    pi = P / (P + N)
+
+    def objective(tpr: Column, fpr: Column) -> Column:
+        if metric == "acc":
+            return tpr * pi + (F.lit(1.0) - fpr) * (F.lit(1.0) - pi)
+        return (F.lit(1.0) - tpr + fpr) / F.lit(2.0)
+
+    sign = F.lit(1.0) if metric == "acc" else F.lit(-1.0)
+    obj = objective((P - F.col("pos_below")) / P, (N - F.col("neg_below")) / N)
+    top = objective(F.lit(0.0), F.lit(0.0))
+    cand = pts.select(
+        *g, F.col("score").alias("threshold"), P.alias("P"), N.alias("N"),
+        F.when((P == 0) | (N == 0), F.raise_error(F.lit("best_threshold needs both classes in every group")))
+        .otherwise(obj).alias("objective"), top.alias("top"),
+    ).withColumn("__key", sign * F.col("objective"))
+    best = cand.groupBy(*g).agg(F.max(F.struct("__key", "threshold", "objective")).alias("b"), F.first("top").alias("top"))
+    top_wins = sign * F.col("top") >= F.col("b.__key")
+    return best.select(
+        *g,
+        F.when(top_wins, F.lit(float("inf"))).otherwise(F.col("b.threshold")).alias("threshold"),
+        F.when(top_wins, F.col("top")).otherwise(F.col("b.objective")).alias("objective"),
+    )
 
 
 def auc(scored: DataFrame, groups: Sequence[str] = GROUP) -> DataFrame:

@@ -29,7 +29,8 @@ from tablelearn.operators.sizing import broadcast_if_small
 def sums_below(counts: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str],
                buckets: int = 64, accuracy: int = 10_000) -> DataFrame:
     """Add ``<s>_below`` for every ``s`` in ``sums``: the total of ``s`` over rows
-    of the same ``keys`` whose ``order`` is strictly smaller.
+    of the same ``keys`` whose ``order`` is strictly smaller, and ``<s>_total``,
+    the total over the whole group.
 
     ``counts`` must hold one row per (keys, order) and no null ``order``.
     """
@@ -45,6 +46,9 @@ def sums_below(counts: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
         *keys, "__bucket", *[F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"__off_{s}") for s in sums]
     )
     inside = Window.partitionBy(*keys, "__bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    offsets = offsets.join(totals.select(*keys, "__bucket", *[F.sum(s).over(whole).alias(f"{s}_total") for s in sums]),
+                           [*keys, "__bucket"])
     out = placed.join(offsets, [*keys, "__bucket"])
     for s in sums:
         out = out.withColumn(f"{s}_below", F.col(f"__off_{s}") + F.coalesce(F.sum(s).over(inside), F.lit(0)))
