@@ -166,7 +166,7 @@ def binary_scores(scored: DataFrame) -> DataFrame:
     ).withColumn("score", F.col("probability")[1]).filter(F.col("score").isNotNull())
 
 
-def _score_counts(rows: DataFrame, groups: Sequence[str], positive: Column) -> DataFrame:
+def score_counts(rows: DataFrame, groups: Sequence[str], positive: Column) -> DataFrame:
     """One row per (groups, score) with positive and negative counts and the counts below."""
     counts = rows.groupBy(*groups, "score").agg(
         F.sum(positive.cast("long")).alias("pos"), F.sum((~positive).cast("long")).alias("neg")
@@ -177,7 +177,7 @@ def _score_counts(rows: DataFrame, groups: Sequence[str], positive: Column) -> D
 def roc_curve(scored: DataFrame, groups: Sequence[str] = GROUP) -> DataFrame:
     """False and true positive rates at each distinct score cut (scores at or above the cut)."""
     g = list(groups)
-    pts = _score_counts(binary_scores(scored), g, F.col("label") == 1)
+    pts = score_counts(binary_scores(scored), g, F.col("label") == 1)
     P, N = F.col("pos_total"), F.col("neg_total")
     return pts.select(
         *g, F.col("score").alias("threshold"),
@@ -201,7 +201,7 @@ def best_cut(rows: DataFrame, metric: str = "acc", groups: Sequence[str] = ()) -
     if metric not in ("acc", "ber"):
         raise ValueError(f"unknown threshold metric {metric!r}")
     g = list(groups)
-    pts = _score_counts(rows, g, F.col("label") == 1)
+    pts = score_counts(rows, g, F.col("label") == 1)
     P, N = F.col("pos_total").cast("double"), F.col("neg_total").cast("double")
     pi = P / (P + N)
 
@@ -237,7 +237,7 @@ def auc(scored: DataFrame, groups: Sequence[str] = GROUP) -> DataFrame:
         (F.col("k") > 2) | (F.col("cls") == 1)
     )
     keys = [*g, "cls"]
-    ranked = _score_counts(per_class, keys, F.col("label") == F.col("cls"))
+    ranked = score_counts(per_class, keys, F.col("label") == F.col("cls"))
     area = ranked.groupBy(*keys).agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))).alias("wins"),
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),

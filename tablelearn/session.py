@@ -63,6 +63,12 @@ def store_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def fresh_output(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a job below the warehouse folder; jobs never
+    replace an earlier run's output."""
+    return f"{store_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and drop its lineage."""
     shared_dir(df.sparkSession)
