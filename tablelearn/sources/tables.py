@@ -7,6 +7,8 @@ Rows that share a key in ``labeled_rows``, ``target_rows``, ``scalar_log`` and
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A table read as a file stream: new Parquet files under the table's path
+    arrive as micro-batches. A table stored as one file is matched by a
+    pattern, since a file stream watches a folder."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    pattern = path if os.path.isdir(path) else f"{root.rstrip('/')}/{name}.parq[u]et"
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(pattern)
+
+
 def dedupe(df: DataFrame, key: str) -> DataFrame:
     """One row per key; valid where rows sharing a key are copies."""
     return df.dropDuplicates([key])
