@@ -194,6 +194,7 @@ def batch_step(objective: Objective, theta: np.ndarray, x: np.ndarray, y: np.nda
 
 # ---------------------------------------------------------------- tasks
 
+_MANY_SCHEMA = "candidate int, kind string, shard int, epoch int, step int, rows long, loss double, vec array<double>"
 _ROUND_SCHEMA = "kind string, shard int, epoch int, step int, rows long, loss double, vec array<double>"
 
 
@@ -218,31 +219,52 @@ def _shard_rows(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarr
         yield int(shard), _to_matrix(part["features"]), _labels(part["y"])
 
 
-def _local_round(objective: Objective, rule: UpdateRule, theta0: np.ndarray, state0: np.ndarray,
-                 first_epoch: int, epochs: int, batch_size: int, seed: int, record_losses: bool):
+def _train_shard(objective: Objective, rule: UpdateRule, theta: np.ndarray, state: np.ndarray, x: np.ndarray,
+                 y: np.ndarray, first_epoch: int, epochs: int, batch_size: int, seed: int, shard: int,
+                 losses: list | None):
+    n = x.shape[0]
+    b = max(1, min(n, batch_size))
+    steps = math.ceil(n / b)
+    for e in range(first_epoch, first_epoch + epochs):
+        order = np.random.default_rng([seed, e, shard]).permutation(n)
+        for s in range(steps):
+            idx = order[s * b:(s + 1) * b]
+            loss, grad = batch_step(objective, theta, x[idx], y[idx])
+            theta, state = rule.step(theta, grad, state)
+            if losses is not None:
+                losses.append((e, s, loss))
+    return theta, state
+
+
+def _many_round(specs: list, rules: list, thetas: list, states: list, first_epoch: int, span: int, groups: int,
+                record_losses: bool):
+    """Train, on every shard of a task, each candidate of the shard's group for
+    up to ``span`` epochs from ``first_epoch``."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for shard, x_raw, y in _shard_rows(batches):
-            x = objective.prepare(x_raw)
-            n = x.shape[0]
-            b = max(1, min(n, batch_size))
-            steps = math.ceil(n / b)
-            theta, state = theta0.copy(), state0.copy()
-            losses: list[tuple[int, int, float]] = []
-            for e in range(first_epoch, first_epoch + epochs):
-                order = np.random.default_rng([seed, e, shard]).permutation(n)
-                for s in range(steps):
-                    idx = order[s * b:(s + 1) * b]
-                    loss, grad = batch_step(objective, theta, x[idx], y[idx])
-                    theta, state = rule.step(theta, grad, state)
-                    if record_losses:
-                        losses.append((e, s, loss))
-            out = {"kind": ["params"], "shard": [shard], "epoch": [first_epoch + epochs - 1], "step": [steps],
-                   "rows": [n], "loss": [float("nan")], "vec": [np.concatenate([theta, state]).tolist()]}
-            yield pd.DataFrame(out)
-            if losses:
-                e_, s_, l_ = zip(*losses)
-                yield pd.DataFrame({"kind": "loss", "shard": shard, "epoch": list(e_), "step": list(s_),
-                                    "rows": 0, "loss": list(l_), "vec": [None] * len(losses)})
+        frames = list(batches)
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        for (group, shard), part in pdf.groupby(["__group", "__shard"], sort=True):
+            part = part.sort_values("row_id", kind="mergesort")
+            x_raw, y = _to_matrix(part["features"]), _labels(part["y"])
+            for c in range(int(group), len(specs), groups):
+                spec = specs[c]
+                epochs = min(span, spec.epoch - first_epoch)
+                if epochs <= 0:
+                    continue
+                x = spec.objective.prepare(x_raw)
+                losses = [] if record_losses else None
+                theta, state = _train_shard(spec.objective, rules[c], thetas[c].copy(), states[c].copy(), x, y,
+                                            first_epoch, epochs, spec.batch_size, spec.seed, int(shard), losses)
+                yield pd.DataFrame({"candidate": [c], "kind": ["params"], "shard": [int(shard)],
+                                    "epoch": [first_epoch + epochs - 1], "step": [0], "rows": [x.shape[0]],
+                                    "loss": [float("nan")], "vec": [np.concatenate([theta, state]).tolist()]})
+                if losses:
+                    e_, s_, l_ = zip(*losses)
+                    yield pd.DataFrame({"candidate": c, "kind": "loss", "shard": int(shard), "epoch": list(e_),
+                                        "step": list(s_), "rows": 0, "loss": list(l_), "vec": [None] * len(losses)})
 
     return run
 
@@ -274,6 +296,19 @@ def _weighted_mean_vector(rows: DataFrame, weight: str | None) -> np.ndarray:
     return np.array([v for _, v in pairs], dtype=np.float64)
 
 
+def _candidate_vectors(rows: DataFrame, count: int) -> list[np.ndarray | None]:
+    """Per candidate, the row-weighted elementwise mean of ``vec``, computed by Spark."""
+    cells = rows.select("candidate", F.posexplode("vec").alias("pos", "v"), F.col("rows").cast("double").alias("w"))
+    agg = cells.groupBy("candidate", "pos").agg((F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("v"))
+    found: dict[int, list[tuple[int, float]]] = {}
+    for r in agg.collect():
+        found.setdefault(r["candidate"], []).append((r["pos"], r["v"]))
+    out: list[np.ndarray | None] = [None] * count
+    for c, pairs in found.items():
+        out[c] = np.array([v for _, v in sorted(pairs)], dtype=np.float64)
+    return out
+
+
 # ---------------------------------------------------------------- the fit
 
 
@@ -288,11 +323,13 @@ class GradientFit:
     mode: str
     loss_paths: list[str] = field(default_factory=list)
     step_losses: list[tuple[int, int, float]] = field(default_factory=list)
+    candidate: int = 0
 
     def losses(self, spark: SparkSession) -> DataFrame:
         """Batch losses as ``(epoch, shard, step, loss)``."""
         if self.loss_paths:
-            return spark.read.parquet(*self.loss_paths).filter(F.col("kind") == "loss").select(
+            rows = spark.read.parquet(*self.loss_paths)
+            return rows.filter((F.col("kind") == "loss") & (F.col("candidate") == self.candidate)).select(
                 "epoch", "shard", "step", "loss")
         return spark.createDataFrame(
             [(e, 0, s, float(v)) for e, s, v in self.step_losses], "epoch int, shard int, step int, loss double")
@@ -302,6 +339,84 @@ def choose_shards(rows: int, rows_per_shard: int, max_shards: int) -> int:
     return int(max(1, min(max_shards, math.ceil(rows / max(1, rows_per_shard)))))
 
 
+@dataclass
+class FitSpec:
+    """One candidate of a joint fit: an objective and its training settings."""
+
+    objective: Objective
+    optimizer: str = "sgd"
+    lr: float = 0.01
+    epoch: int = 20
+    batch_size: int = 32
+    seed: int = 0
+    optimizer_config: dict | None = None
+    init: np.ndarray | None = None
+
+
+def _probe(train: DataFrame) -> tuple[int, int]:
+    probe = train.select(F.size("features").alias("w"),
+                         (F.size("y") if dict(train.dtypes)["y"].startswith("array") else F.lit(1)).alias("k")).first()
+    if probe is None:
+        raise ValueError("cannot fit on an empty table")
+    return int(probe["w"]), int(probe["k"])
+
+
+def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, shards: int | None = None,
+             rows_per_shard: int = 65_536, max_shards: int = 4096, average_every: int = 1,
+             record_losses: bool = False, max_replicated_rows: int = 5_000_000) -> list[GradientFit]:
+    """Fit many candidates (parameter settings, seeds) in shared passes over one table.
+
+    Every task trains the candidates of its group on its shard. While the
+    shards leave cores idle and the table is small, rows are copied into up
+    to one group per idle core (bounded by ``max_replicated_rows``) so that
+    candidates train in parallel; a large table is never copied."""
+    if not specs:
+        return []
+    spark = train.sparkSession
+    width, y_width = _probe(train)
+    thetas, rules, states = [], [], []
+    for spec in specs:
+        spec.objective.setup(width, y_width)
+        theta = np.asarray(spec.init, dtype=np.float64).copy() if spec.init is not None else spec.objective.init(
+            np.random.default_rng(spec.seed))
+        rule = make_update_rule(spec.optimizer, spec.lr, **(spec.optimizer_config or {}))
+        thetas.append(theta)
+        rules.append(rule)
+        states.append(np.zeros(rule.state_size(theta.shape[0])))
+    n = train.count()
+    k = shards or choose_shards(n, rows_per_shard, max_shards)
+    cores = spark.sparkContext.defaultParallelism
+    groups = int(max(1, min(len(specs), cores // k, max_replicated_rows // max(n, 1))))
+    shard = F.pmod(F.xxhash64(F.col("row_id"), F.lit(shard_seed)), F.lit(k)).cast("int")
+    data = train.select(shard.alias("__shard"), "row_id", "features", "y")
+    if groups > 1:
+        data = data.withColumn("__group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    else:
+        data = data.withColumn("__group", F.lit(0))
+    data = cut_lineage(data.repartition(groups * k, "__group", "__shard"))
+    fits = [GradientFit(t, spec.objective, k, n, "local") for t, spec in zip(thetas, specs)]
+    last = max(spec.epoch for spec in specs)
+    per_round = last if k == 1 else max(1, average_every)
+    e = 0
+    while e < last:
+        span = min(per_round, last - e)
+        folder = fresh_folder(spark, "round")
+        data.mapInPandas(_many_round(specs, rules, thetas, states, e, span, groups, record_losses),
+                         _MANY_SCHEMA).write.parquet(folder)
+        out = spark.read.parquet(folder)
+        vectors = _candidate_vectors(out.filter(F.col("kind") == "params"), len(specs))
+        for c, vec in enumerate(vectors):
+            if vec is not None:
+                size = thetas[c].shape[0]
+                thetas[c], states[c] = vec[:size], vec[size:]
+                fits[c].loss_paths.append(folder)
+                fits[c].candidate = c
+        e += span
+    for fit, theta in zip(fits, thetas):
+        fit.theta = theta
+    return fits
+
+
 def fit_gradient(train: DataFrame, objective: Objective, *, optimizer: str = "sgd", lr: float = 0.01,
                  epoch: int = 20, batch_size: int = 32, seed: int = 0, mode: str = "local",
                  shards: int | None = None, rows_per_shard: int = 65_536, max_shards: int = 4096,
@@ -309,14 +424,13 @@ def fit_gradient(train: DataFrame, objective: Objective, *, optimizer: str = "sg
                  optimizer_config: dict | None = None) -> GradientFit:
     """Fit ``objective`` on ``train`` (columns ``row_id``, ``features`` array, ``y``
     double or array). Only parameter-sized values reach the driver."""
-    if mode not in ("local", "synchronous"):
+    if mode == "local":
+        spec = FitSpec(objective, optimizer, lr, epoch, batch_size, seed, optimizer_config, init)
+        return fit_many(train, [spec], shard_seed=seed, shards=shards, rows_per_shard=rows_per_shard,
+                        max_shards=max_shards, average_every=average_every, record_losses=record_losses)[0]
+    if mode != "synchronous":
         raise ValueError("mode must be 'local' or 'synchronous'")
-    spark = train.sparkSession
-    probe = train.select(F.size("features").alias("w"),
-                         (F.size("y") if dict(train.dtypes)["y"].startswith("array") else F.lit(1)).alias("k")).first()
-    if probe is None:
-        raise ValueError("cannot fit on an empty table")
-    objective.setup(int(probe["w"]), int(probe["k"]))
+    objective.setup(*_probe(train))
     theta = np.asarray(init, dtype=np.float64).copy() if init is not None else objective.init(
         np.random.default_rng(seed))
     rule = make_update_rule(optimizer, lr, **(optimizer_config or {}))
@@ -326,33 +440,18 @@ def fit_gradient(train: DataFrame, objective: Objective, *, optimizer: str = "sg
     shard = F.pmod(F.xxhash64(F.col("row_id"), F.lit(seed)), F.lit(k)).cast("int")
     data = cut_lineage(train.select(shard.alias("__shard"), "row_id", "features", "y").repartition(k, "__shard"))
     fit = GradientFit(theta, objective, k, n, mode)
-    if mode == "local":
-        per_round = epoch if k == 1 else max(1, average_every)
-        e = 0
-        while e < epoch:
-            span = min(per_round, epoch - e)
-            folder = fresh_folder(spark, "round")
-            data.mapInPandas(
-                _local_round(objective, rule, theta, state, e, span, batch_size, seed, record_losses), _ROUND_SCHEMA
-            ).write.parquet(folder)
-            out = spark.read.parquet(folder)
-            vec = _weighted_mean_vector(out.filter(F.col("kind") == "params"), "rows")
-            theta, state = vec[:theta.shape[0]], vec[theta.shape[0]:]
-            fit.loss_paths.append(folder)
-            e += span
-    else:
-        for e in range(epoch):
-            parts = data.mapInPandas(_full_gradient(objective, theta, batch_size), _ROUND_SCHEMA)
-            vec = _weighted_mean_vector(parts, None)
-            grad_sum, count, rows, loss_sum = vec[:-3], vec[-3], vec[-2], vec[-1]
-            if objective.reduce == "mean":
-                loss, grad = loss_sum / rows, grad_sum / rows
-            elif objective.reduce == "sum":
-                loss, grad = loss_sum / rows * batch_size, grad_sum / rows * batch_size
-            else:
-                loss, grad = (loss_sum / count, grad_sum / count) if count > 0 else (0.0, np.zeros_like(theta))
-            p_loss, p_grad = objective.penalty(theta)
-            theta, state = rule.step(theta, grad + p_grad, state)
-            fit.step_losses.append((e, 0, float(loss + p_loss)))
+    for e in range(epoch):
+        parts = data.mapInPandas(_full_gradient(objective, theta, batch_size), _ROUND_SCHEMA)
+        vec = _weighted_mean_vector(parts, None)
+        grad_sum, count, rows, loss_sum = vec[:-3], vec[-3], vec[-2], vec[-1]
+        if objective.reduce == "mean":
+            loss, grad = loss_sum / rows, grad_sum / rows
+        elif objective.reduce == "sum":
+            loss, grad = loss_sum / rows * batch_size, grad_sum / rows * batch_size
+        else:
+            loss, grad = (loss_sum / count, grad_sum / count) if count > 0 else (0.0, np.zeros_like(theta))
+        p_loss, p_grad = objective.penalty(theta)
+        theta, state = rule.step(theta, grad + p_grad, state)
+        fit.step_losses.append((e, 0, float(loss + p_loss)))
     fit.theta = theta
     return fit
