@@ -2,7 +2,10 @@
 
 Where the width is known, expressions are unrolled into plain arithmetic on
 array elements so that they stay inside whole-stage code generation; lambda
-forms are used where the width comes from the data.
+forms are used where the width comes from the data. Unrolled forms read
+elements with ``get``, which gives null past the end: the optimizer may
+evaluate an expression before the filter that keeps only rows of the right
+width, and such rows must not fail the query.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ def dot_weights(features: Column | str, weights: Sequence[float], bias: float =
     f = col_of(features)
     expr = F.lit(float(bias))
     for i, w in enumerate(weights):
-        expr = expr + f[i] * F.lit(float(w))
+        expr = expr + F.get(f, i) * F.lit(float(w))
     return expr
 
 
@@ -40,7 +43,7 @@ def standardize_literal(features: Column | str, means: Sequence[float], stds: Se
                         eps: float = EPS_STD) -> Column:
     """``[(x_j - mean_j) / (std_j + eps)]`` with literal statistics, unrolled."""
     f = col_of(features)
-    return F.array(*[(f[i] - F.lit(float(m))) / F.lit(float(s) + eps) for i, (m, s) in enumerate(zip(means, stds))])
+    return F.array(*[(F.get(f, i) - F.lit(float(m))) / F.lit(float(s) + eps) for i, (m, s) in enumerate(zip(means, stds))])
 
 
 def standardize_arrays(features: Column | str, means: Column | str, stds: Column | str,

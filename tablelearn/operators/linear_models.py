@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.arrays import EPS_STD, clip, dot_weights, pair_probability, sigmoid, standardize_literal
 from tablelearn.operators.evaluation import best_cut
 from tablelearn.operators.gradient import GradientFit, Objective, fit_gradient
+from tablelearn.session import cut_lineage
 
 # ---------------------------------------------------------------- statistics
 
@@ -217,13 +218,23 @@ def training_table(rows: DataFrame, scaling: Scaling, y: Column) -> DataFrame:
     return rows.select("row_id", scaling.features().alias("features"), y.cast("double").alias("y"))
 
 
+def materialize(rows: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of ``rows`` written once to the shared checkpoint folder,
+    so that the several passes of a fit read them instead of recomputing the
+    selection (deduplication, filters) each time."""
+    return cut_lineage(rows.select(*columns))
+
+
 def tune_threshold(scores: DataFrame) -> float:
-    """The training cut maximizing accuracy over rows with ``score`` and 0/1 ``label``."""
+    """The training cut maximizing accuracy over rows with ``score`` and 0/1 ``label``.
+    The scores are materialized first, so the model is applied once."""
+    scores = materialize(scores, "score", "label")
     best = best_cut(scores.withColumn("__g", F.lit(1)), "acc", ["__g"]).first()
     return float(best["threshold"])
 
 
 def _fit_classifier(rows: DataFrame, objective: Objective, rule: str, signed: bool, **train) -> LinearModel:
+    rows = materialize(rows, "row_id", "features", "label")
     scaling = fit_scaling(rows)
     label = F.col("label")
     y = F.when(label == 1, F.lit(1.0)).otherwise(F.lit(-1.0)) if signed else label
@@ -235,6 +246,7 @@ def _fit_classifier(rows: DataFrame, objective: Objective, rule: str, signed: bo
 
 
 def _fit_regressor(rows: DataFrame, objective: Objective, target: str = "target", **train) -> LinearModel:
+    rows = materialize(rows, "row_id", "features", target)
     scaling = fit_scaling(rows, target=target)
     fit = fit_gradient(training_table(rows, scaling, scaling.target(target)), objective, **train)
     return LinearModel("regression", fit.theta[:-1].tolist(), float(fit.theta[-1]), scaling, None, fit)
