@@ -177,6 +177,32 @@ class Objective:
         return 0.0, np.zeros_like(theta)
 
 
+class CustomObjective(Objective):
+    """A user's model: ``init(rng, width) -> theta`` and
+    ``terms(theta, x, y) -> (loss sum, gradient sum)`` over a batch, with an
+    optional ``penalty(theta) -> (loss, gradient)``; steps use batch means."""
+
+    reduce = "mean"
+
+    def __init__(self, init, terms, penalty=None):
+        self._init = init
+        self._terms = terms
+        self._penalty = penalty
+
+    def init(self, rng):
+        return np.asarray(self._init(rng, self.width), dtype=np.float64)
+
+    def data_terms(self, theta, x, y, scale_rows):
+        loss, grad = self._terms(theta, x, y)
+        return float(loss), np.asarray(grad, dtype=np.float64), x.shape[0]
+
+    def penalty(self, theta):
+        if self._penalty is None:
+            return 0.0, np.zeros_like(theta)
+        loss, grad = self._penalty(theta)
+        return float(loss), np.asarray(grad, dtype=np.float64)
+
+
 def batch_step(objective: Objective, theta: np.ndarray, x: np.ndarray, y: np.ndarray
                ) -> tuple[float, np.ndarray]:
     """Loss and gradient of one mini-batch, as the objective defines a step."""
