@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators.ranks import pick_ranks, value_counts
 from tablelearn.operators.sizing import broadcast_if_small
+from tablelearn.session import cut_lineage
 from tablelearn.sources.tables import dedupe, read_table
 
 KEYS = ["dataset", "position"]
@@ -140,8 +141,10 @@ def normal_quantile(p: Column) -> Column:
 
 def normal_qq(values: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Ordered values against normal order-statistic medians (Filliben's rule),
-    with the least-squares line of ordered on theoretical repeated per row."""
-    ranked = value_counts(values, keys, "x")
+    with the least-squares line of ordered on theoretical repeated per row.
+    The ranked distinct values are materialized once, since both the line and
+    the points read them."""
+    ranked = cut_lineage(value_counts(values, keys, "x"))
     n = F.col("n").cast("double")
     i = F.col("rank").cast("double")
     u_last = F.pow(F.lit(0.5), F.lit(1.0) / n)

@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.operators.linear_models import materialize
 from tablelearn.operators.naive_bayes import gaussian_nb_fit, gaussian_nb_predict
+from tablelearn.operators.sizing import broadcast_if_small
 from tablelearn.sources.tables import read_table
 
 
@@ -39,13 +41,20 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
 
 def labelled_statistics(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Statistics of the labelled documents only. While the labels are small
+    enough to broadcast (counted first), documents are filtered by a broadcast
+    semi-join before any text work and nothing is shuffled; otherwise the
+    statistics are computed first and only they are shuffled to the join."""
     lab = labels.filter(F.col("quality").isNotNull()).select("doc_id", F.col("quality").cast("int").alias("label"))
-    return text_statistics(documents).join(lab, "doc_id")
+    small = broadcast_if_small(lab)
+    if small is not lab:
+        documents = documents.join(F.broadcast(lab.select("doc_id")), "doc_id", "left_semi")
+    return text_statistics(documents).join(small, "doc_id")
 
 
 def doc_quality_predictions(documents: DataFrame, labels: DataFrame, holdout_mod: int = 5) -> DataFrame:
     """Held-out ``doc_id, label, prediction``."""
-    rows = labelled_statistics(documents, labels)
+    rows = materialize(labelled_statistics(documents, labels), "doc_id", "features", "label")
     held = (F.col("doc_id") % holdout_mod) == 0
     model = gaussian_nb_fit(rows.filter(~held))
     scored = gaussian_nb_predict(rows.filter(held), model)
