@@ -104,12 +104,10 @@ def propose(choices: dict[str, list], proposals: int = 3, kappa: float = 2.0):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         search = pdf["search_id"].iloc[0]
         idx = {}
-        for params, score in zip(pdf["params"], pdf["score"]):
+        for cell, score in zip(pdf["cell"], pdf["score"]):
             if score is None or not np.isfinite(score):
                 continue
-            p = json.loads(params)
-            key = tuple(snap(p.get(n), choices[n]) for n in names)
-            idx.setdefault(key, []).append(float(score))
+            idx.setdefault(tuple(json.loads(cell)), []).append(float(score))
         keys = sorted(idx)
         x = np.array([[k[i] / max(sizes[i] - 1, 1) for i in range(len(names))] for k in keys], dtype=np.float64)
         y = np.array([np.mean(idx[k]) for k in keys], dtype=np.float64)
@@ -147,11 +145,27 @@ def history_scores(trials: DataFrame) -> DataFrame:
     return summed.select("search_id", F.to_json("params").alias("params"), "score")
 
 
+def snapped_cells(choices: dict[str, list]):
+    """Row-local: each candidate's parameters as the indices of the nearest choices."""
+    names = list(choices)
+
+    def run(batches):
+        for pdf in batches:
+            cells = [json.dumps([snap(json.loads(p).get(n), choices[n]) for n in names]) for p in pdf["params"]]
+            yield pd.DataFrame({"search_id": pdf["search_id"], "cell": cells, "score": pdf["score"]})
+
+    return run
+
+
 def bayesian_proposals(trials: DataFrame, choices: dict[str, list], proposals: int = 3, kappa: float = 2.0
                        ) -> DataFrame:
-    """The next ``proposals`` candidates of every search, one group per search."""
-    return history_scores(trials).groupBy("search_id").applyInPandas(propose(choices, proposals, kappa),
-                                                                      PROPOSAL_SCHEMA)
+    """The next ``proposals`` candidates of every search. Candidates are snapped to
+    the space and averaged per cell before the per-search step, so a search's
+    group holds at most one row per point of the space."""
+    cells = history_scores(trials).filter(F.col("score").isNotNull() & ~F.isnan("score")).mapInPandas(
+        snapped_cells(choices), "search_id string, cell string, score double")
+    per_cell = cells.groupBy("search_id", "cell").agg(F.avg("score").alias("score"))
+    return per_cell.groupBy("search_id").applyInPandas(propose(choices, proposals, kappa), PROPOSAL_SCHEMA)
 
 
 def bayesian_search(spark: SparkSession, root: str, grid: str = "mlp_small", proposals: int = 3) -> DataFrame:

@@ -46,10 +46,10 @@ def test_repeat_fit_gives_every_repeat(spark, sf01):
 def test_bayesian_proposals_are_new_points_of_the_space(spark):
     choices = {"lr": [0.001, 0.01, 0.1], "depth": [1, 2, 3, 4]}
     rows = []
-    for lr in choices["lr"][:2]:
+    for i, lr in enumerate(choices["lr"][:2]):
         for d in choices["depth"]:
-            rows.append(("s", json.dumps({"lr": lr, "depth": d}), float(-abs(np.log10(lr) + 2) - abs(d - 3))))
-    history = spark.createDataFrame(rows, "search_id string, params string, score double")
+            rows.append(("s", json.dumps([i, d - 1]), float(-abs(np.log10(lr) + 2) - abs(d - 3))))
+    history = spark.createDataFrame(rows, "search_id string, cell string, score double")
     out = history.groupBy("search_id").applyInPandas(bayes_search.propose(choices, 3), bayes_search.PROPOSAL_SCHEMA)
     got = [json.loads(r.params) for r in out.orderBy("proposal").collect()]
     assert len(got) == 3 and all(g["lr"] == 0.1 for g in got)
