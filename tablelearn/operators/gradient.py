@@ -379,12 +379,13 @@ class FitSpec:
     init: np.ndarray | None = None
 
 
-def _probe(train: DataFrame) -> tuple[int, int]:
-    probe = train.select(F.size("features").alias("w"),
-                         (F.size("y") if dict(train.dtypes)["y"].startswith("array") else F.lit(1)).alias("k")).first()
-    if probe is None:
+def _probe(train: DataFrame) -> tuple[int, int, int]:
+    """Feature width, target width and row count, in one pass."""
+    k = F.size("y") if dict(train.dtypes)["y"].startswith("array") else F.lit(1)
+    probe = train.agg(F.max(F.size("features")).alias("w"), F.max(k).alias("k"), F.count(F.lit(1)).alias("n")).first()
+    if not probe["n"]:
         raise ValueError("cannot fit on an empty table")
-    return int(probe["w"]), int(probe["k"])
+    return int(probe["w"]), int(probe["k"]), int(probe["n"])
 
 
 def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, shards: int | None = None,
@@ -399,7 +400,7 @@ def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, sha
     if not specs:
         return []
     spark = train.sparkSession
-    width, y_width = _probe(train)
+    width, y_width, n = _probe(train)
     thetas, rules, states = [], [], []
     for spec in specs:
         spec.objective.setup(width, y_width)
@@ -409,7 +410,6 @@ def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, sha
         thetas.append(theta)
         rules.append(rule)
         states.append(np.zeros(rule.state_size(theta.shape[0])))
-    n = train.count()
     k = shards or choose_shards(n, rows_per_shard, max_shards)
     cores = spark.sparkContext.defaultParallelism
     groups = int(max(1, min(len(specs), cores // k, max_replicated_rows // max(n, 1))))
@@ -456,12 +456,12 @@ def fit_gradient(train: DataFrame, objective: Objective, *, optimizer: str = "sg
                         max_shards=max_shards, average_every=average_every, record_losses=record_losses)[0]
     if mode != "synchronous":
         raise ValueError("mode must be 'local' or 'synchronous'")
-    objective.setup(*_probe(train))
+    width, y_width, n = _probe(train)
+    objective.setup(width, y_width)
     theta = np.asarray(init, dtype=np.float64).copy() if init is not None else objective.init(
         np.random.default_rng(seed))
     rule = make_update_rule(optimizer, lr, **(optimizer_config or {}))
     state = np.zeros(rule.state_size(theta.shape[0]))
-    n = train.count()
     k = shards or choose_shards(n, rows_per_shard, max_shards)
     shard = F.pmod(F.xxhash64(F.col("row_id"), F.lit(seed)), F.lit(k)).cast("int")
     data = cut_lineage(train.select(shard.alias("__shard"), "row_id", "features", "y").repartition(k, "__shard"))

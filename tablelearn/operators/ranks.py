@@ -13,7 +13,9 @@ which fails when one group holds a large share of the rows. Instead:
    small window;
 4. a window per (group, bucket) adds the running sum inside the bucket.
 
-The result is exact; the percentiles only balance the work.
+The result is exact; the percentiles only balance the work. The per-value
+counts are materialized once in the shared checkpoint folder, because every
+step reads them; they are usually far smaller than the rows they count.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.operators.sizing import broadcast_if_small
+from tablelearn.session import cut_lineage
 
 
 def sums_below(counts: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str],
@@ -35,6 +38,7 @@ def sums_below(counts: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
     ``counts`` must hold one row per (keys, order) and no null ``order``.
     """
     keys = list(keys)
+    counts = cut_lineage(counts)
     probs = [i / buckets for i in range(1, buckets)]
     bounds = counts.groupBy(*keys).agg(F.percentile_approx(order, probs, accuracy).alias("__bounds"))
     placed = counts.join(broadcast_if_small(bounds), keys).withColumn(
