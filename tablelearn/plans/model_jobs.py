@@ -83,6 +83,15 @@ def mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
     return _classified(rows, networks.fit_mlp_classifier(rows))
 
 
+def mlp_multi_output(spark: SparkSession, root: str) -> DataFrame:
+    """The network regressor on the cubic rows' three-output targets: per row the
+    true and predicted arrays and the absolute error of each output."""
+    rows = regression_rows(spark, root, "cubic", with_target=False).filter(clean_array("targets", 3))
+    model = networks.fit_mlp_multi_output(rows)
+    out = rows.select("row_id", F.col("targets").alias("labels"), model.prediction().alias("predictions"))
+    return out.withColumn("errors", F.zip_with("labels", "predictions", lambda a, b: F.abs(a - b)))
+
+
 def kernel_join(spark: SparkSession, root: str, dataset: str = "petals", kernel: str = "rbf") -> DataFrame:
     """Kernel values between the rows of one dataset and its basis rows (every row
     while the dataset has at most the basis size)."""
@@ -140,6 +149,12 @@ def _split_valid(df: DataFrame, valid) -> tuple[DataFrame, DataFrame]:
     return flagged.filter("__ok").drop("__ok"), flagged.filter(~F.col("__ok")).drop("__ok")
 
 
+def _write_report(spark: SparkSession, out_dir: str, values: dict) -> None:
+    """Held-out measures as a small ``metric, value`` table next to the predictions."""
+    rows = [(k, None if v is None else float(v)) for k, v in values.items()]
+    spark.createDataFrame(rows, "metric string, value double").coalesce(1).write.parquet(f"{out_dir}/report")
+
+
 def _auc(scored: DataFrame) -> float:
     ranked = score_counts(scored.withColumn("__g", F.lit(1)), ["__g"], F.col("label") == 1)
     r = ranked.agg(F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))).alias("w"),
@@ -165,6 +180,7 @@ def fit_score_logistic_to(labeled_rows: DataFrame, out_dir: str, holdout_mod: in
     written = train.sparkSession.read.parquet(f"{out_dir}/predictions")
     acc = written.agg(F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()[0]
     auc = _auc(written.select(F.col("probability")[1].alias("score"), "label"))
+    _write_report(train.sparkSession, out_dir, {"accuracy": acc, "auc": auc, "threshold": model.threshold})
     return {"predictions": f"{out_dir}/predictions", "accuracy": acc, "auc": auc, "threshold": model.threshold}
 
 
@@ -181,6 +197,7 @@ def fit_score_linear_regression_to(target_rows: DataFrame, out_dir: str, holdout
         f"{out_dir}/predictions")
     written = train.sparkSession.read.parquet(f"{out_dir}/predictions")
     mae = written.agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+    _write_report(train.sparkSession, out_dir, {"mae": mae})
     return {"predictions": f"{out_dir}/predictions", "mae": mae}
 
 

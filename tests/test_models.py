@@ -103,3 +103,10 @@ def test_predict_value_formula(spark):
     got = {r.row_id: r.p for r in df.select("row_id", col.alias("p")).collect()}
     z1 = (0.0 / (2 + 1e-8)) * 0.5 + (2.0 / (1 + 1e-8)) * -1.0 + 0.25
     assert got[1] == pytest.approx(z1 * 3 + 10)
+
+
+def test_multi_output_network_beats_the_median_on_every_output(spark, sf01):
+    pdf = model_jobs.mlp_multi_output(spark, sf01).toPandas()
+    labels, errors = np.stack(pdf["labels"].to_numpy()), np.stack(pdf["errors"].to_numpy())
+    assert labels.shape[1] == 3 and np.isfinite(errors).all()
+    assert (errors.mean(0) < np.abs(labels - np.median(labels, 0)).mean(0)).all()
