@@ -94,12 +94,30 @@ def _gp_predict(model, x: np.ndarray, q: np.ndarray):
     return mean * sd + mu, np.sqrt(var) * sd
 
 
+def _cube(sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    grid = np.array(list(itertools.product(*[range(s) for s in sizes])), dtype=np.float64)
+    return grid, grid / np.maximum(np.array(sizes, dtype=np.float64) - 1.0, 1.0)
+
+
+def _best_free(x: np.ndarray, y: np.ndarray, grid: np.ndarray, cube: np.ndarray, probed: set, kappa: float):
+    """The unprobed cell with the highest upper confidence bound: (cell, mean, std, bound) or None."""
+    free = [i for i, g in enumerate(grid) if tuple(int(v) for v in g) not in probed]
+    if not free:
+        return None
+    if len(x) >= 2:
+        mean, std = _gp_predict(_gp_fit(x, y), x, cube[free])
+    else:
+        mean, std = np.zeros(len(free)), np.ones(len(free))
+    acq = mean + kappa * std
+    j = int(np.argmax(acq))
+    return free[j], float(mean[j]), float(std[j]), float(acq[j])
+
+
 def propose(choices: dict[str, list], proposals: int = 3, kappa: float = 2.0):
     """The per-search proposal function for ``applyInPandas``."""
     names = list(choices)
     sizes = [len(choices[n]) for n in names]
-    grid = np.array(list(itertools.product(*[range(s) for s in sizes])), dtype=np.float64)
-    cube = grid / np.maximum(np.array(sizes, dtype=np.float64) - 1.0, 1.0)
+    grid, cube = _cube(sizes)
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         search = pdf["search_id"].iloc[0]
@@ -114,27 +132,95 @@ def propose(choices: dict[str, list], proposals: int = 3, kappa: float = 2.0):
         probed = {k for k in keys}
         out = []
         for n in range(1, proposals + 1):
-            free = [i for i, g in enumerate(grid) if tuple(int(v) for v in g) not in probed]
-            if not free:
+            best = _best_free(x, y, grid, cube, probed, kappa)
+            if best is None:
                 break
-            if len(x) >= 2:
-                model = _gp_fit(x, y)
-                mean, std = _gp_predict(model, x, cube[free])
-            else:
-                mean, std = np.zeros(len(free)), np.ones(len(free))
-            acq = mean + kappa * std
-            j = int(np.argmax(acq))
-            g = tuple(int(v) for v in grid[free[j]])
+            cell, mean, std, acq = best
+            g = tuple(int(v) for v in grid[cell])
             params = {names[i]: choices[names[i]][g[i]] for i in range(len(names))}
-            out.append((search, n, json.dumps(params, sort_keys=True), float(mean[j]), float(std[j]), float(acq[j])))
+            out.append((search, n, json.dumps(params, sort_keys=True), mean, std, acq))
             probed.add(g)
-            x = np.vstack([x, cube[free[j]][None, :]]) if len(x) else cube[free[j]][None, :]
-            y = np.append(y, mean[j])
+            x = np.vstack([x, cube[cell][None, :]]) if len(x) else cube[cell][None, :]
+            y = np.append(y, mean)
         return pd.DataFrame(out, columns=["search_id", "proposal", "params", "mean", "std", "acquisition"])
 
     return run
 
 
+class BayesianSearch:
+    """Sequential search of a finite choice space for a user objective.
+
+    ``objective(params) -> score`` (higher is better) is typically a Spark job:
+    fit on a table, evaluate, return a number. Only the proposal step runs on
+    the driver, over at most the size of the space. Earlier results are added
+    with ``register`` (which makes a search resumable from a trial table),
+    points to try first are queued with ``probe``, and ``maximize`` runs
+    ``init_points`` seeded random points and then ``iterations`` proposals."""
+
+    def __init__(self, objective, choices: dict[str, list], kappa: float = 2.0, seed: int = 0):
+        self.objective = objective
+        self.choices = choices
+        self.names = list(choices)
+        self.sizes = [len(choices[n]) for n in self.names]
+        self.grid, self.cube = _cube(self.sizes)
+        self.kappa = kappa
+        self.rng = np.random.default_rng(seed)
+        self.cells: dict[tuple, list[float]] = {}
+        self.trials: list[tuple[dict, float]] = []
+        self.queue: list[dict] = []
+
+    def _cell(self, params: dict) -> tuple:
+        return tuple(snap(params.get(n), self.choices[n]) for n in self.names)
+
+    def _params(self, cell: tuple) -> dict:
+        return {n: self.choices[n][int(c)] for n, c in zip(self.names, cell)}
+
+    def register(self, params: dict, score: float) -> None:
+        self.trials.append((dict(params), float(score)))
+        if np.isfinite(score):
+            self.cells.setdefault(self._cell(params), []).append(float(score))
+
+    def register_history(self, history: DataFrame) -> None:
+        """Add earlier results from a table of ``params`` (JSON text) and ``score``."""
+        for r in history.select("params", "score").collect():
+            self.register(json.loads(r["params"]), r["score"])
+
+    def probe(self, params: dict) -> None:
+        self.queue.append(dict(params))
+
+    def suggest(self) -> dict | None:
+        if self.queue:
+            return self.queue.pop(0)
+        keys = sorted(self.cells)
+        x = np.array([[k[i] / max(self.sizes[i] - 1, 1) for i in range(len(self.names))] for k in keys])
+        y = np.array([np.mean(self.cells[k]) for k in keys])
+        best = _best_free(x.reshape(len(keys), len(self.names)), y, self.grid, self.cube, set(keys), self.kappa)
+        return None if best is None else self._params(tuple(int(v) for v in self.grid[best[0]]))
+
+    def _random(self) -> dict:
+        return self._params(tuple(int(self.rng.integers(s)) for s in self.sizes))
+
+    def maximize(self, init_points: int = 5, iterations: int = 20) -> tuple[dict, float]:
+        for _ in range(init_points):
+            params = self.queue.pop(0) if self.queue else self._random()
+            self.register(params, self.objective(params))
+        for _ in range(iterations):
+            params = self.suggest()
+            if params is None:
+                break
+            self.register(params, self.objective(params))
+        return self.best()
+
+    def best(self) -> tuple[dict, float]:
+        finite = [(p, s) for p, s in self.trials if np.isfinite(s)]
+        return max(finite, key=lambda t: t[1]) if finite else (None, float("nan"))
+
+    def history(self, spark: SparkSession) -> DataFrame:
+        """The trials so far as ``trial, params, score``; written out, it resumes a search."""
+        rows = [(i, json.dumps(p, sort_keys=True), float(s)) for i, (p, s) in enumerate(self.trials)]
+        return spark.createDataFrame(rows, "trial int, params string, score double")
+
+
 def history_scores(trials: DataFrame) -> DataFrame:
     """One score per (search, candidate): the sum over metrics of ``s*mean - std``."""
     rows = trials.filter(F.col("value").isNotNull())

@@ -61,3 +61,24 @@ def test_snap_to_nearest_choice():
     assert bayes_search.snap([128, 64], [[64], [128], [64, 64]]) == 2
     assert bayes_search.snap(0.0008, [0.001, 0.003, 0.01]) == 0
     assert bayes_search.snap("adam", ["sgd", "adam"]) == 1
+
+
+def test_sequential_search_finds_a_good_point_and_resumes(spark):
+    values = list(range(-10, 11))
+    choices = {"a": values, "b": values, "s1": ["a", "b", "c"], "s2": ["a", "b", "c"]}
+
+    def objective(p):
+        # Optimum 20 at a=1, b=3, s1='b', s2='c'.
+        return -(p["a"] + 2 * p["b"] - 7) ** 2 - (2 * p["a"] + p["b"] - 5) ** 2 + 10 * (p["s1"] == "b") + \
+            10 * (p["s2"] == "c")
+
+    first = bayes_search.BayesianSearch(objective, choices, seed=0)
+    first.probe({"a": 0, "b": 0, "s1": "a", "s2": "a"})
+    first.maximize(init_points=5, iterations=10)
+    start = max(s for _, s in first.trials[:5])
+    resumed = bayes_search.BayesianSearch(objective, choices, seed=1)
+    resumed.register_history(first.history(spark))
+    resumed.maximize(init_points=0, iterations=30)
+    best_params, best_score = resumed.best()
+    assert best_score > start and best_score >= 0
+    assert len(resumed.trials) == 45
