@@ -64,8 +64,10 @@ def test_mae_mse_small_case(spark):
     assert mse == pytest.approx({"a": 5 / 3, "b": 2 / 3})
 
 
-def test_ranks_split_across_many_buckets(spark):
-    """Running sums agree with a brute-force count when groups span many buckets."""
+@pytest.mark.parametrize("batch_rows", [10_000, 16])
+def test_ranks_split_across_many_partitions(spark, batch_rows):
+    """Running sums agree with a brute-force count when groups span many
+    partitions, and when partitions arrive in many small batches."""
     import random
 
     from tablelearn.operators.ranks import sums_below
@@ -73,9 +75,14 @@ def test_ranks_split_across_many_buckets(spark):
     rnd = random.Random(3)
     vals = [(g, float(rnd.randint(0, 500)), rnd.randint(1, 4)) for g in range(3) for _ in range(400)]
     df = spark.createDataFrame(vals, "g int, v double, c int").groupBy("g", "v").sum("c").withColumnRenamed("sum(c)", "c")
-    got = {(r.g, r.v): r.c_below for r in sums_below(df, ["g"], "v", ["c"], buckets=7).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    try:
+        got = {(r.g, r.v): (r.c_below, r.c_total) for r in sums_below(df, ["g"], "v", ["c"], rows_per_partition=37).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     totals = {}
     for g, v, c in vals:
         totals[(g, v)] = totals.get((g, v), 0) + c
-    for (g, v), below in got.items():
+    for (g, v), (below, total) in got.items():
         assert below == sum(c for (g2, v2), c in totals.items() if g2 == g and v2 < v)
+        assert total == sum(c for (g2, _), c in totals.items() if g2 == g)
