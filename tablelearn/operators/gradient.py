@@ -361,8 +361,16 @@ class GradientFit:
             [(e, 0, s, float(v)) for e, s, v in self.step_losses], "epoch int, shard int, step int, loss double")
 
 
-def choose_shards(rows: int, rows_per_shard: int, max_shards: int) -> int:
-    return int(max(1, min(max_shards, math.ceil(rows / max(1, rows_per_shard)))))
+SHARD_BYTES = 64 << 20
+
+
+def choose_shards(rows: int, width: int, y_width: int = 1, rows_per_shard: int | None = None) -> int:
+    """Shards of at most ``rows_per_shard`` rows; by default as many rows as fit
+    about 64 MiB of doubles (between 1,024 and 262,144), so that a shard always
+    fits a task's memory whatever the table size."""
+    if rows_per_shard is None:
+        rows_per_shard = int(min(262_144, max(1_024, SHARD_BYTES // (8 * (width + y_width + 2)))))
+    return int(max(1, math.ceil(rows / max(1, rows_per_shard))))
 
 
 @dataclass
@@ -389,7 +397,7 @@ def _probe(train: DataFrame) -> tuple[int, int, int]:
 
 
 def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, shards: int | None = None,
-             rows_per_shard: int = 65_536, max_shards: int = 4096, average_every: int = 1,
+             rows_per_shard: int | None = None, average_every: int = 1,
              record_losses: bool = False, max_replicated_rows: int = 5_000_000) -> list[GradientFit]:
     """Fit many candidates (parameter settings, seeds) in shared passes over one table.
 
@@ -410,7 +418,7 @@ def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, sha
         thetas.append(theta)
         rules.append(rule)
         states.append(np.zeros(rule.state_size(theta.shape[0])))
-    k = shards or choose_shards(n, rows_per_shard, max_shards)
+    k = shards or choose_shards(n, width, y_width, rows_per_shard)
     cores = spark.sparkContext.defaultParallelism
     groups = int(max(1, min(len(specs), cores // k, max_replicated_rows // max(n, 1))))
     shard = F.pmod(F.xxhash64(F.col("row_id"), F.lit(shard_seed)), F.lit(k)).cast("int")
@@ -445,7 +453,7 @@ def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, sha
 
 def fit_gradient(train: DataFrame, objective: Objective, *, optimizer: str = "sgd", lr: float = 0.01,
                  epoch: int = 20, batch_size: int = 32, seed: int = 0, mode: str = "local",
-                 shards: int | None = None, rows_per_shard: int = 65_536, max_shards: int = 4096,
+                 shards: int | None = None, rows_per_shard: int | None = None,
                  average_every: int = 1, record_losses: bool = True, init: np.ndarray | None = None,
                  optimizer_config: dict | None = None) -> GradientFit:
     """Fit ``objective`` on ``train`` (columns ``row_id``, ``features`` array, ``y``
@@ -453,7 +461,7 @@ def fit_gradient(train: DataFrame, objective: Objective, *, optimizer: str = "sg
     if mode == "local":
         spec = FitSpec(objective, optimizer, lr, epoch, batch_size, seed, optimizer_config, init)
         return fit_many(train, [spec], shard_seed=seed, shards=shards, rows_per_shard=rows_per_shard,
-                        max_shards=max_shards, average_every=average_every, record_losses=record_losses)[0]
+                        average_every=average_every, record_losses=record_losses)[0]
     if mode != "synchronous":
         raise ValueError("mode must be 'local' or 'synchronous'")
     width, y_width, n = _probe(train)
@@ -462,7 +470,7 @@ def fit_gradient(train: DataFrame, objective: Objective, *, optimizer: str = "sg
         np.random.default_rng(seed))
     rule = make_update_rule(optimizer, lr, **(optimizer_config or {}))
     state = np.zeros(rule.state_size(theta.shape[0]))
-    k = shards or choose_shards(n, rows_per_shard, max_shards)
+    k = shards or choose_shards(n, width, y_width, rows_per_shard)
     shard = F.pmod(F.xxhash64(F.col("row_id"), F.lit(seed)), F.lit(k)).cast("int")
     data = cut_lineage(train.select(shard.alias("__shard"), "row_id", "features", "y").repartition(k, "__shard"))
     fit = GradientFit(theta, objective, k, n, mode)
