@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import kernels, linear_models, networks
 from tablelearn.operators.evaluation import score_counts
+from tablelearn.operators.gradient import FitSpec, fit_many
 from tablelearn.operators.linear_models import LinearModel, Scaling
 from tablelearn.session import fresh_output
 from tablelearn.sources.tables import (
@@ -98,13 +99,18 @@ def kernel_join(spark: SparkSession, root: str, dataset: str = "petals", kernel:
     return kernels.kernel_pairs(classification_rows(spark, root, dataset, labeled=False), kernel)
 
 
-def gradient_training(spark: SparkSession, root: str) -> DataFrame:
-    """Batch losses of logistic regression on screening rows under every update rule."""
-    rows = screening_rows(spark, root)
+def gradient_training(spark: SparkSession, root: str, lr: float = 0.1, epoch: int = 20) -> DataFrame:
+    """Batch losses of logistic regression on the screening rows under every update
+    rule, all trained in the same passes over one table:
+    ``optimizer, epoch, shard, step, loss``."""
+    rows = linear_models.materialize(screening_rows(spark, root), "row_id", "features", "label")
+    scaling = linear_models.fit_scaling(rows)
+    table = linear_models.training_table(rows, scaling, F.col("label"))
+    specs = [FitSpec(linear_models.LogisticObjective(), rule, lr, epoch) for rule in UPDATE_RULE_NAMES]
+    fits = fit_many(table, specs, record_losses=True)
     out = None
-    for rule in UPDATE_RULE_NAMES:
-        model = linear_models.fit_logistic_regression(rows, optimizer=rule)
-        losses = model.fit.losses(spark).select(F.lit(rule).alias("optimizer"), "epoch", "shard", "step", "loss")
+    for rule, fit in zip(UPDATE_RULE_NAMES, fits):
+        losses = fit.losses(spark).select(F.lit(rule).alias("optimizer"), "epoch", "shard", "step", "loss")
         out = losses if out is None else out.unionByName(losses)
     return out
 

@@ -110,3 +110,13 @@ def test_multi_output_network_beats_the_median_on_every_output(spark, sf01):
     labels, errors = np.stack(pdf["labels"].to_numpy()), np.stack(pdf["errors"].to_numpy())
     assert labels.shape[1] == 3 and np.isfinite(errors).all()
     assert (errors.mean(0) < np.abs(labels - np.median(labels, 0)).mean(0)).all()
+
+
+def test_gradient_training_records_every_step_and_lowers_the_loss(spark, sf01):
+    pdf = model_jobs.gradient_training(spark, sf01, epoch=5).toPandas()
+    assert set(pdf["optimizer"]) == set(model_jobs.UPDATE_RULE_NAMES)
+    n = classification_rows(spark, sf01, "screening").filter(F.col("label").isin(0, 1)).count()
+    for rule, part in pdf.groupby("optimizer"):
+        assert len(part) == 5 * math.ceil(n / 32)
+        by_epoch = part.groupby("epoch")["loss"].mean()
+        assert by_epoch.iloc[-1] < by_epoch.iloc[0], rule
