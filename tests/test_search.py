@@ -1,7 +1,6 @@
 import json
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.operators import bayes_search, search
