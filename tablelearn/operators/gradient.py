@@ -34,6 +34,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.operators.sizing import one_slot_per_partition
 from tablelearn.session import cut_lineage, fresh_folder
 
 # ---------------------------------------------------------------- update rules
@@ -312,26 +313,31 @@ def _full_gradient(objective: Objective, theta: np.ndarray, batch_size: int):
     return run
 
 
-def _weighted_mean_vector(rows: DataFrame, weight: str | None) -> np.ndarray:
-    """Elementwise (weighted) mean or sum of ``vec`` over rows, computed by Spark."""
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
-    cells = rows.select(F.posexplode("vec").alias("pos", "v"), w.alias("w"))
-    agg = cells.groupBy("pos").agg((F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("v") if weight
-                                   else F.sum("v").alias("v"))
-    pairs = sorted((r["pos"], r["v"]) for r in agg.collect())
-    return np.array([v for _, v in pairs], dtype=np.float64)
-
-
-def _candidate_vectors(rows: DataFrame, count: int) -> list[np.ndarray | None]:
-    """Per candidate, the row-weighted elementwise mean of ``vec``, computed by Spark."""
-    cells = rows.select("candidate", F.posexplode("vec").alias("pos", "v"), F.col("rows").cast("double").alias("w"))
-    agg = cells.groupBy("candidate", "pos").agg((F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("v"))
-    found: dict[int, list[tuple[int, float]]] = {}
-    for r in agg.collect():
-        found.setdefault(r["candidate"], []).append((r["pos"], r["v"]))
+def _summed_vector(rows: DataFrame) -> np.ndarray:
+    """Elementwise sum of ``vec`` over rows: a Spark aggregation per position,
+    packed into one array before it reaches the driver."""
+    cells = rows.select(F.posexplode("vec").alias("pos", "v"))
+    sums = cells.groupBy("pos").agg(F.sum("v").alias("v"))
+    packed = sums.agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("pv")).first()["pv"]
+    return np.array([p["v"] for p in packed or []], dtype=np.float64)
+
+
+def _candidate_vectors(rows: DataFrame, count: int, shards: int) -> list[np.ndarray | None]:
+    """Per candidate, the row-weighted elementwise mean of ``vec`` over its shards.
+
+    The mean is a Spark aggregation per (candidate, position), packed back into
+    one array per candidate, so the driver receives one parameter vector per
+    candidate whatever the number of shards. With one shard there is nothing
+    to average."""
+    if shards > 1:
+        cells = rows.select("candidate", F.posexplode("vec").alias("pos", "v"),
+                            F.col("rows").cast("double").alias("w"))
+        means = cells.groupBy("candidate", "pos").agg((F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("v"))
+        rows = means.groupBy("candidate").agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("pv")).select(
+            "candidate", F.col("pv.v").alias("vec"))
     out: list[np.ndarray | None] = [None] * count
-    for c, pairs in found.items():
-        out[c] = np.array([v for _, v in sorted(pairs)], dtype=np.float64)
+    for r in rows.select("candidate", "vec").collect():
+        out[r["candidate"]] = np.array(r["vec"], dtype=np.float64)
     return out
 
 
@@ -427,7 +433,8 @@ def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, sha
         data = data.withColumn("__group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     else:
         data = data.withColumn("__group", F.lit(0))
-    data = cut_lineage(data.repartition(groups * k, "__group", "__shard"))
+    pair = (F.col("__group") * F.lit(k) + F.col("__shard")).cast("int").alias("__pair")
+    data = cut_lineage(one_slot_per_partition(data.select("*", pair), "__pair", groups * k).drop("__pair"))
     fits = [GradientFit(t, spec.objective, k, n, "local") for t, spec in zip(thetas, specs)]
     last = max(spec.epoch for spec in specs)
     per_round = last if k == 1 else max(1, average_every)
@@ -438,7 +445,7 @@ def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, sha
         data.mapInPandas(_many_round(specs, rules, thetas, states, e, span, groups, record_losses),
                          _MANY_SCHEMA).write.parquet(folder)
         out = spark.read.parquet(folder)
-        vectors = _candidate_vectors(out.filter(F.col("kind") == "params"), len(specs))
+        vectors = _candidate_vectors(out.filter(F.col("kind") == "params"), len(specs), k)
         for c, vec in enumerate(vectors):
             if vec is not None:
                 size = thetas[c].shape[0]
@@ -476,7 +483,7 @@ def fit_gradient(train: DataFrame, objective: Objective, *, optimizer: str = "sg
     fit = GradientFit(theta, objective, k, n, mode)
     for e in range(epoch):
         parts = data.mapInPandas(_full_gradient(objective, theta, batch_size), _ROUND_SCHEMA)
-        vec = _weighted_mean_vector(parts, None)
+        vec = _summed_vector(parts)
         grad_sum, count, rows, loss_sum = vec[:-3], vec[-3], vec[-2], vec[-1]
         if objective.reduce == "mean":
             loss, grad = loss_sum / rows, grad_sum / rows
