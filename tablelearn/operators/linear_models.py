@@ -227,8 +227,8 @@ def materialize(rows: DataFrame, *columns: str) -> DataFrame:
 
 def tune_threshold(scores: DataFrame) -> float:
     """The training cut maximizing accuracy over rows with ``score`` and 0/1 ``label``.
-    The scores are materialized first, so the model is applied once."""
-    scores = materialize(scores, "score", "label")
+    The model is applied once, in the count of rows per distinct score, which the
+    running sums materialize before reading it again."""
     best = best_cut(scores.withColumn("__g", F.lit(1)), "acc", ["__g"]).first()
     return float(best["threshold"])
 
