@@ -99,22 +99,31 @@ def kernel_join(spark: SparkSession, root: str, dataset: str = "petals", kernel:
     return kernels.kernel_pairs(classification_rows(spark, root, dataset, labeled=False), kernel)
 
 
-def gradient_training(spark: SparkSession, root: str, lr: float = 0.1, epoch: int = 20) -> DataFrame:
-    """Batch losses of logistic regression on the screening rows under every update
-    rule, all trained in the same passes over one table:
-    ``optimizer, epoch, shard, step, loss``."""
-    rows = linear_models.materialize(screening_rows(spark, root), "row_id", "features", "label")
-    scaling = linear_models.fit_scaling(rows)
-    table = linear_models.training_table(rows, scaling, F.col("label"))
-    specs = [FitSpec(linear_models.LogisticObjective(), rule, lr, epoch) for rule in UPDATE_RULE_NAMES]
-    fits = fit_many(table, specs, record_losses=True)
+def _rule_losses(spark: SparkSession, model: str, table: DataFrame, objective, lr: float, epoch: int) -> DataFrame:
+    specs = [FitSpec(objective(), rule, lr, epoch) for rule in UPDATE_RULE_NAMES]
     out = None
-    for rule, fit in zip(UPDATE_RULE_NAMES, fits):
-        losses = fit.losses(spark).select(F.lit(rule).alias("optimizer"), "epoch", "shard", "step", "loss")
+    for rule, fit in zip(UPDATE_RULE_NAMES, fit_many(table, specs, record_losses=True)):
+        losses = fit.losses(spark).select(F.lit(model).alias("model"), F.lit(rule).alias("optimizer"), "epoch",
+                                          "shard", "step", "loss")
         out = losses if out is None else out.unionByName(losses)
     return out
 
 
+def gradient_training(spark: SparkSession, root: str, lr: float = 0.1, epoch: int = 20) -> DataFrame:
+    """Batch losses under every update rule of logistic regression on the screening
+    rows and of absolute-error linear regression on the housing rows; the five
+    fits of a model train in the same passes over one table:
+    ``model, optimizer, epoch, shard, step, loss``."""
+    clf = linear_models.materialize(screening_rows(spark, root), "row_id", "features", "label")
+    clf_scaling = linear_models.fit_scaling(clf)
+    clf_table = linear_models.training_table(clf, clf_scaling, F.col("label"))
+    reg = linear_models.materialize(regression_rows(spark, root, "housing"), "row_id", "features", "target")
+    reg_scaling = linear_models.fit_scaling(reg, target="target")
+    reg_table = linear_models.training_table(reg, reg_scaling, reg_scaling.target("target"))
+    return _rule_losses(spark, "logistic_regression", clf_table, linear_models.LogisticObjective, lr, epoch).unionByName(
+        _rule_losses(spark, "linear_regression", reg_table, linear_models.AbsoluteErrorRegression, lr, epoch))
+
+
 # ---------------------------------------------------------------- scoring with given parameters
 
 def predict_value_column(features, means, stds, weights, bias, y_mean, y_std):

@@ -115,8 +115,9 @@ def test_multi_output_network_beats_the_median_on_every_output(spark, sf01):
 def test_gradient_training_records_every_step_and_lowers_the_loss(spark, sf01):
     pdf = model_jobs.gradient_training(spark, sf01, epoch=5).toPandas()
     assert set(pdf["optimizer"]) == set(model_jobs.UPDATE_RULE_NAMES)
-    n = classification_rows(spark, sf01, "screening").filter(F.col("label").isin(0, 1)).count()
-    for rule, part in pdf.groupby("optimizer"):
-        assert len(part) == 5 * math.ceil(n / 32)
+    rows = {"logistic_regression": classification_rows(spark, sf01, "screening").filter(F.col("label").isin(0, 1)).count(),
+            "linear_regression": regression_rows(spark, sf01, "housing").count()}
+    for (model, rule), part in pdf.groupby(["model", "optimizer"]):
+        assert len(part) == 5 * math.ceil(rows[model] / 32)
         by_epoch = part.groupby("epoch")["loss"].mean()
-        assert by_epoch.iloc[-1] < by_epoch.iloc[0], rule
+        assert by_epoch.iloc[-1] < by_epoch.iloc[0], (model, rule)
