@@ -94,30 +94,36 @@ def _metric_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def method_scores_job(spark, root, scoring="default"):
+    """Mean, deviation and signed score of each method's repeated metric values."""
     return method_scores(_metric_log(spark, root), scoring=scoring).select(
         "experiment", "metric", "method", "n", "mean", "std", "score"
     )
 
 
 def leaderboard_job(spark, root):
+    """Methods ranked per experiment and metric by their signed scores."""
     return leaderboard(_metric_log(spark, root))
 
 
 def select_results_job(spark, root, names=("logistic_regression", "svc")):
+    """The metric values of the named methods; an unknown name is an error."""
     return select_methods(_metric_log(spark, root), names).select(
         "result_id", "experiment", "metric", "method", "repeat", "value"
     )
 
 
 def merge_results_job(spark, root):
+    """Scores recomputed from all experiments' pooled metric values."""
     return merge_results(_metric_log(spark, root)).select("metric", "method", "n", "mean", "std", "score")
 
 
 def loss_curve_job(spark, root):
+    """Mean and deviation of the recorded batch losses per fit and epoch."""
     return loss_curve(read_table(spark, root, "batch_losses"))
 
 
 def custom_scoring_job(spark, root):
+    """Repeated metric values reduced by a user rule (the least favourable signed value)."""
     return custom_scores(_metric_log(spark, root), worst_case)
 
 

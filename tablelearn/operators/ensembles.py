@@ -90,14 +90,17 @@ def _scored(spark, root):
 
 
 def ensemble_vote(spark, root):
+    """Majority vote of all members' class predictions per classification example."""
     return vote(classification_members(_scored(spark, root)))
 
 
 def ensemble_mean(spark, root):
+    """Mean prediction and mean probability vector of all members per example."""
     return mean_members(_scored(spark, root))
 
 
 def custom_ensemble(spark, root):
+    """A user rule (here the lower median of the member predictions) per example."""
     return combine(_scored(spark, root), median_rule)
 
 

@@ -358,66 +358,82 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_accuracy(spark, root):
+    """Accuracy of the stored classification predictions per method and repeat."""
     return accuracy(_scored(spark, root))
 
 
 def metric_mae(spark, root):
+    """Mean absolute error of the stored regression predictions per method and repeat."""
     return mae(_scored(spark, root))
 
 
 def metric_mse(spark, root):
+    """Mean squared error of the stored regression predictions per method and repeat."""
     return mse(_scored(spark, root))
 
 
 def metric_r2(spark, root):
+    """Coefficient of determination of the stored regression predictions per method and repeat."""
     return r2(_scored(spark, root))
 
 
 def metric_f1(spark, root):
+    """Binary F1 score for class one per method and repeat."""
     return f1(_scored(spark, root))
 
 
 def metric_correlation(spark, root):
+    """Pearson correlation of the stored regression predictions per method and repeat."""
     return correlation(_scored(spark, root))
 
 
 def metric_ber(spark, root):
+    """Balanced error rate of the stored classification predictions per method and repeat."""
     return balanced_error(_scored(spark, root))
 
 
 def metric_auc(spark, root):
+    """Exact ROC area of the stored probabilities per method and repeat."""
     return auc(_scored(spark, root))
 
 
 def metric_quantile(spark, root, q=(0.1, 0.5, 0.9)):
+    """Pinball loss summed over the quantile levels per method and repeat."""
     return quantile_loss(_scored(spark, root), q)
 
 
 def metric_cdf_loss(spark, root, anchor=0.5):
+    """Odds-based loss of the stored probabilities that the label is at most the anchor."""
     return cdf_loss(_scored(spark, root), anchor)
 
 
 def roc_curve_job(spark, root):
+    """False and true positive rates at every distinct score cut per method and repeat."""
     return roc_curve(_scored(spark, root))
 
 
 def best_threshold_job(spark, root, metric="acc"):
+    """The accuracy-maximizing score cut per method and repeat of the stored binary predictions."""
     return best_threshold(_scored(spark, root), metric)
 
 
 def valid_predictions_job(spark, root):
+    """Rows and usable rows per method and repeat."""
     return valid_predictions(_scored(spark, root))
 
 
 def predict_label_job(spark, root, threshold=0.5):
+    """Class labels from the stored probability vectors."""
     return predict_label(_scored(spark, root), threshold)
 
 
 def custom_metric_job(spark, root, cuts=(0.5, 0.7, 0.9)):
+    """A registered user metric: the share of scores at or above each cut."""
     return score_share_metric(_scored(spark, root), cuts)
 
 
 def metrics_by_method_job(spark, root):
+    """Every stored method and repeat on all metrics of its task, one row per metric."""
     return metrics_by_method(_scored(spark, root))
 
 

@@ -222,34 +222,42 @@ def _values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_summary(spark, root):
+    """Extremes, range, mean and sample spread per dataset and feature position."""
     return summary(_values(spark, root))
 
 
 def profile_moments(spark, root):
+    """Central moments, skewness and excess kurtosis per dataset and feature position."""
     return moments(_values(spark, root))
 
 
 def profile_quantiles(spark, root):
+    """Rank-rule quartiles per dataset and feature position."""
     return rank_quartiles(_values(spark, root))
 
 
 def profile_fences(spark, root):
+    """Interquartile range, trimean and outlier fences per dataset and feature position."""
     return fences(_values(spark, root))
 
 
 def histogram_job(spark, root, width=10.0):
+    """Fixed-width bin counts per dataset and feature position."""
     return histogram(_values(spark, root), width)
 
 
 def normal_qq_job(spark, root):
+    """Ordered values against normal order-statistic medians per dataset and feature position."""
     return normal_qq(_values(spark, root))
 
 
 def box_summary_job(spark, root):
+    """Box-plot numbers per dataset and feature position."""
     return box_summary(_values(spark, root))
 
 
 def category_shares_job(spark, root):
+    """Each class's share of the examples within each collection site, per dataset."""
     return category_shares(dedupe(read_table(spark, root, "labeled_rows"), "row_id"))
 
 

@@ -62,6 +62,7 @@ def doc_quality_predictions(documents: DataFrame, labels: DataFrame, holdout_mod
 
 
 def doc_quality_nb(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out document quality predicted from four text statistics by Gaussian naive Bayes."""
     return doc_quality_predictions(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
 
 

@@ -47,6 +47,7 @@ def logistic_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def linear_svc(spark: SparkSession, root: str) -> DataFrame:
+    """Hinge-loss linear classifier on the screening rows: training-row probabilities and labels."""
     rows = screening_rows(spark, root)
     return _classified(rows, linear_models.fit_linear_svc(rows))
 
@@ -58,28 +59,33 @@ def linear_regression(spark: SparkSession, root: str) -> DataFrame:
 
 
 def linear_svr(spark: SparkSession, root: str) -> DataFrame:
+    """Epsilon-insensitive linear regression on the housing rows, predictions on the target scale."""
     rows = regression_rows(spark, root, "housing")
     return _regressed(rows, linear_models.fit_linear_svr(rows))
 
 
 def kernel_svc(spark: SparkSession, root: str) -> DataFrame:
+    """Kernel support-vector classifier on the screening rows: training-row probabilities, labels and basis kind."""
     rows = screening_rows(spark, root)
     model = kernels.fit_kernel_svc(rows)
     return _classified(rows, model).withColumn("exact_basis", F.lit(model.exact_basis))
 
 
 def kernel_svr(spark: SparkSession, root: str) -> DataFrame:
+    """Kernel support-vector regression on the curve rows, predictions on the target scale."""
     rows = regression_rows(spark, root, "curve")
     model = kernels.fit_kernel_svr(rows)
     return _regressed(rows, model).withColumn("exact_basis", F.lit(model.exact_basis))
 
 
 def mlp_regressor(spark: SparkSession, root: str) -> DataFrame:
+    """Network regressor on the curve rows, predictions on the target scale."""
     rows = regression_rows(spark, root, "curve")
     return _regressed(rows, networks.fit_mlp_regressor(rows))
 
 
 def mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Softmax network on the glyph rows: training-row probabilities and classes."""
     rows = classification_rows(spark, root, "glyphs")
     return _classified(rows, networks.fit_mlp_classifier(rows))
 
@@ -217,11 +223,13 @@ def fit_score_linear_regression_to(target_rows: DataFrame, out_dir: str, holdout
 
 
 def fit_score_logistic(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on the screening rows not held out, write the model and held-out predictions, return the predictions."""
     report = fit_score_logistic_to(read_table(spark, root, "labeled_rows"), fresh_output(spark, "fit_score_logistic"))
     return spark.read.parquet(report["predictions"])
 
 
 def fit_score_linear_regression(spark: SparkSession, root: str) -> DataFrame:
+    """Fit on the housing rows not held out, write the model and held-out predictions, return the predictions."""
     report = fit_score_linear_regression_to(read_table(spark, root, "target_rows"),
                                             fresh_output(spark, "fit_score_linear_regression"))
     return spark.read.parquet(report["predictions"])
