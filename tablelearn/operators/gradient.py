@@ -404,17 +404,20 @@ def _probe(train: DataFrame) -> tuple[int, int, int]:
 
 def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, shards: int | None = None,
              rows_per_shard: int | None = None, average_every: int = 1,
-             record_losses: bool = False, max_replicated_rows: int = 5_000_000) -> list[GradientFit]:
+             record_losses: bool = False, max_replicated_rows: int = 5_000_000,
+             probe: tuple[int, int, int] | None = None) -> list[GradientFit]:
     """Fit many candidates (parameter settings, seeds) in shared passes over one table.
 
     Every task trains the candidates of its group on its shard. While the
     shards leave cores idle and the table is small, rows are copied into up
     to one group per idle core (bounded by ``max_replicated_rows``) so that
-    candidates train in parallel; a large table is never copied."""
+    candidates train in parallel; a large table is never copied. ``probe``
+    gives (feature width, target width, rows) when the caller already knows
+    them, which saves a pass over the table."""
     if not specs:
         return []
     spark = train.sparkSession
-    width, y_width, n = _probe(train)
+    width, y_width, n = probe if probe is not None and probe[2] else _probe(train)
     thetas, rules, states = [], [], []
     for spec in specs:
         spec.objective.setup(width, y_width)
@@ -462,16 +465,16 @@ def fit_gradient(train: DataFrame, objective: Objective, *, optimizer: str = "sg
                  epoch: int = 20, batch_size: int = 32, seed: int = 0, mode: str = "local",
                  shards: int | None = None, rows_per_shard: int | None = None,
                  average_every: int = 1, record_losses: bool = True, init: np.ndarray | None = None,
-                 optimizer_config: dict | None = None) -> GradientFit:
+                 optimizer_config: dict | None = None, probe: tuple[int, int, int] | None = None) -> GradientFit:
     """Fit ``objective`` on ``train`` (columns ``row_id``, ``features`` array, ``y``
     double or array). Only parameter-sized values reach the driver."""
     if mode == "local":
         spec = FitSpec(objective, optimizer, lr, epoch, batch_size, seed, optimizer_config, init)
         return fit_many(train, [spec], shard_seed=seed, shards=shards, rows_per_shard=rows_per_shard,
-                        average_every=average_every, record_losses=record_losses)[0]
+                        average_every=average_every, record_losses=record_losses, probe=probe)[0]
     if mode != "synchronous":
         raise ValueError("mode must be 'local' or 'synchronous'")
-    width, y_width, n = _probe(train)
+    width, y_width, n = probe if probe is not None and probe[2] else _probe(train)
     objective.setup(width, y_width)
     theta = np.asarray(init, dtype=np.float64).copy() if init is not None else objective.init(
         np.random.default_rng(seed))

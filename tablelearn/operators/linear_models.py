@@ -34,6 +34,7 @@ class Scaling:
     std: list[float]
     y_mean: float | None = None
     y_std: float | None = None
+    rows: int | None = None
 
     def features(self, features: Column | str = "features") -> Column:
         return standardize_literal(features, self.mean, self.std)
@@ -49,9 +50,10 @@ class Scaling:
 def fit_scaling(rows: DataFrame, features: str = "features", target: str | None = None) -> Scaling:
     """One aggregation: per-position mean and population deviation (and the target's)."""
     cells = rows.select(F.posexplode(features).alias("pos", "x")).groupBy("pos").agg(
-        F.avg("x").alias("m"), F.stddev_pop("x").alias("s"))
-    stats = sorted((r["pos"], r["m"], r["s"]) for r in cells.collect())
-    scaling = Scaling([m for _, m, _ in stats], [s for _, _, s in stats])
+        F.avg("x").alias("m"), F.stddev_pop("x").alias("s"), F.count("x").alias("n"))
+    stats = sorted((r["pos"], r["m"], r["s"], r["n"]) for r in cells.collect())
+    scaling = Scaling([m for _, m, _, _ in stats], [s for _, _, s, _ in stats],
+                      rows=int(stats[0][3]) if stats else 0)
     if target is not None:
         t = rows.agg(F.avg(target).alias("m"), F.stddev_pop(target).alias("s")).first()
         scaling.y_mean, scaling.y_std = float(t["m"]), float(t["s"])
@@ -238,7 +240,8 @@ def _fit_classifier(rows: DataFrame, objective: Objective, rule: str, signed: bo
     scaling = fit_scaling(rows)
     label = F.col("label")
     y = F.when(label == 1, F.lit(1.0)).otherwise(F.lit(-1.0)) if signed else label
-    fit = fit_gradient(training_table(rows, scaling, y), objective, **train)
+    fit = fit_gradient(training_table(rows, scaling, y), objective, probe=(len(scaling.mean), 1, scaling.rows),
+                       **train)
     model = LinearModel(rule, fit.theta[:-1].tolist(), float(fit.theta[-1]), scaling, None, fit)
     scores = rows.select(probability_of(model.score(), rule).alias("score"), "label")
     model.threshold = tune_threshold(scores)
@@ -248,7 +251,8 @@ def _fit_classifier(rows: DataFrame, objective: Objective, rule: str, signed: bo
 def _fit_regressor(rows: DataFrame, objective: Objective, target: str = "target", **train) -> LinearModel:
     rows = materialize(rows, "row_id", "features", target)
     scaling = fit_scaling(rows, target=target)
-    fit = fit_gradient(training_table(rows, scaling, scaling.target(target)), objective, **train)
+    fit = fit_gradient(training_table(rows, scaling, scaling.target(target)), objective,
+                       probe=(len(scaling.mean), 1, scaling.rows), **train)
     return LinearModel("regression", fit.theta[:-1].tolist(), float(fit.theta[-1]), scaling, None, fit)
 
 
