@@ -45,11 +45,13 @@ class _Powers:
 
 
 class Block(NamedTuple):
-    """Some rows of a batch: row ``first + i`` has the words ``bounds[i]:bounds[i + 1]`` of ``words``."""
+    """Some rows of a batch: row ``first + i`` has the words ``bounds[i]:bounds[i + 1]`` of ``words``.
+    ``stems`` are hashes of the words' first bytes, if asked for."""
 
     first: int
     words: np.ndarray
     bounds: np.ndarray
+    stems: np.ndarray | None = None
 
 
 def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -69,9 +71,13 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
-def hashed_words(texts: pa.Array, gaps: np.ndarray = WHITE_SPACE) -> Iterator[Block]:
+def hashed_words(texts: pa.Array, gaps: np.ndarray = WHITE_SPACE, stem_bytes: int = 0) -> Iterator[Block]:
     """Hashes of all words of ``texts`` with A-Z in lower case. ``gaps`` marks the
     bytes that separate words. Equal words have equal hashes in every process."""
+
+    def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
     for first, data, offsets in text_blocks(texts):
         size = len(data)
         inside = np.zeros(size + 1, dtype=bool)
@@ -90,8 +96,8 @@ def hashed_words(texts: pa.Array, gaps: np.ndarray = WHITE_SPACE) -> Iterator[Bl
         up, down = _Powers.of(size + 1)
         sums = np.zeros(size + 1, dtype=np.uint64)
         np.cumsum(_CODES[data] * up[:size], out=sums[1:])
-        words = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-        yield Block(first, words, np.searchsorted(starts, offsets))
+        stems = hashes(starts, np.minimum(ends, starts + stem_bytes)) if stem_bytes else None
+        yield Block(first, hashes(starts, ends), np.searchsorted(starts, offsets), stems)
 
 
 _PLACES = mix(np.arange(1001, 1065, dtype=np.uint64)) | np.uint64(1)
