@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablelearn.llm.labelled import labelled_sample
 from tablelearn.llm.words import hashed_words, shingle_sets
@@ -209,11 +210,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64()), pa.array(found, kind)],
                                              [*batch.schema.names, "score", "passages"])
 
-    from pyspark.sql.types import StructType
-
     return kept.mapInArrow(run, StructType(kept.schema.fields + StructType.fromDDL(_SCORED).fields))
 
 
+def keep_harmless(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` without the texts that score 0.5 or more."""
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_evidence(words, passages) for words, passages in _passages(batch.column(at), model)]
+            yield batch.filter(pa.array([model.slope * x + model.offset < 0 for x in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def in_holdout(doc_id: Column | str, parts: int) -> Column:
     """One part in ``parts`` of the documents, by the checksum of the id as text."""
     return F.crc32(F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.lit(0)).cast("string")) % parts == 0
