@@ -176,7 +176,7 @@ def neighbour_graph(points: DataFrame, degree: int = 32, rounds: int = 7) -> Dat
     return graph
 
 
-def nearest(points: DataFrame, graph: DataFrame, queries: DataFrame, count: int = 10, breadth: int = 48, steps: int = 8) -> DataFrame:
+def nearest(points: DataFrame, graph: DataFrame, queries: DataFrame, count: int = 10, breadth: int = 128, steps: int = 8) -> DataFrame:
     """``query``, ``rank``, ``node``, ``vec_id`` and ``score`` (Euclidean distance in double precision) of the ``count`` nearest
     vectors that a greedy walk finds for each of ``queries`` (a column ``node`` of ``points``), the query itself left out.
 
@@ -201,7 +201,7 @@ def nearest(points: DataFrame, graph: DataFrame, queries: DataFrame, count: int
         reached = frontier.join(graph, "node").select("query", F.explode("near").alias("node")).filter("query != node").distinct()
         if pool is not None:
             reached = reached.join(pool.select("query", "node"), ["query", "node"], "left_anti")
-        rows = reached.join(asked, "query").join(points, "node").select("query", "node", "vec_id", "asked", "vector")
+        rows = reached.join(points, "node").join(asked, "query").select("query", "node", "vec_id", "asked", "vector")
         fresh = rows.mapInArrow(measure, "query long, node long, vec_id long, far double").withColumn("visited", F.lit(False))
         known = fresh if pool is None else fresh.unionByName(pool.withColumn("visited", F.lit(True)).select(fresh.columns))
         pool = stored(closest(known, breadth).drop("rank"), "closest")
