@@ -19,6 +19,7 @@ are expanded. No link that could join two components is left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ _SHARED_FROM = 32  # n-grams seen less often are ordered by their hash alone
 _COUNTED_AT_ONCE = 1 << 21
 _SKETCH_WORDS = 16  # 64-bit words of a set's parity sketch
 _FILTER_BITS = 1 << 23
+_FOLDS = ("fold0", "fold1", "fold2", "fold3")  # the sketch folded to a quarter
 
 
 def _counted(parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -197,17 +199,22 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     roots = connected_components(links)
 
     # What the leaders did not connect: expand families that share a member across components.
-    placed = nodes.select("node", "n", "family").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    folded = [F.expr(" ^ ".join(f"sketch[{i + 4 * j}]" for j in range(_SKETCH_WORDS // 4))).alias(f"fold{i}") for i in range(4)]
+    placed = nodes.select("node", "n", "family", *folded).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     placed = stored(placed, "placed-nodes")
     entries = shared.select("member", "family").unionByName(
         placed.groupBy("family").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
         .select(F.col("family").alias("member"), "family"))
-    entries = entries.join(placed, "family").select("member", "node", "n", "root", F.expr(
+    entries = entries.join(placed, "family").select("member", "node", "n", "root", *_FOLDS, F.expr(
         "struct(min(root) over (partition by member) as low, max(root) over (partition by member) as high)").alias("span"))
     entries = stored(entries.filter("span.low < span.high").drop("span"), "open-members")
-    other = entries.select("member", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    open_pairs = entries.join(other, "member").filter((F.col("root") < F.col("root_b")) & _sizes_fit(F.col("n"), F.col("n_b"), percent))
-    open_pairs = stored(open_pairs.select(F.col("node").alias("a"), "b").distinct(), "open-pairs")
+    other = entries.select("member", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", *_FOLDS)])
+    # A small sketch in the join itself keeps pairs that are too far apart from becoming rows.
+    apart = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in _FOLDS])
+    close = apart * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)
+    near = (entries["member"] == other["member"]) & (F.col("root") < F.col("root_b")) & _sizes_fit(F.col("n"), F.col("n_b"), percent) & close
+    open_pairs = entries.join(other, near)
+    open_pairs = stored(open_pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct(), "open-pairs")
     more = _verified(docs, nodes, open_pairs, size, percent)
     steps = placed.filter("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
     roots = connected_components(steps.unionByName(more))
