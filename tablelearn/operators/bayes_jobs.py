@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablelearn.operators.naive_bayes import gaussian_nb_fit, gaussian_nb_predict, multinomial_nb_fit
-from tablelearn.sources.tables import classification_rows
+from tablelearn.operators.naive_bayes import gaussian_nb_fit, gaussian_nb_predict, multinomial_nb_fit, multinomial_nb_predict
+from tablelearn.sources.tables import CLASSIFICATION_CLASSES, classification_rows
 
 
 def gaussian_nb(spark: SparkSession, root: str, var_smoothing: float = 1e-9) -> DataFrame:
@@ -26,6 +27,18 @@ def nb_posterior(spark: SparkSession, root: str, dataset: str = "petals") -> Dat
     return gaussian_nb_predict(rows, model).select("row_id", "probability", "prediction")
 
 
+def multinomial_nb_posterior(spark: SparkSession, root: str, alpha: float = 1.0) -> DataFrame:
+    """Posterior class probabilities of multinomial naive Bayes fitted on the same pixel-count rows,
+    one element per class of the dataset; a class without rows gets 0."""
+    rows = classification_rows(spark, root, "glyphs").select("row_id", "features", "label")
+    rows = rows.filter(F.forall("features", lambda x: (x >= 0) & (x < float("inf"))))
+    model = multinomial_nb_fit(rows, alpha=alpha)
+    seen = sorted(r[0] for r in model.select("label").distinct().collect())
+    scored = multinomial_nb_predict(rows, model)
+    every = [F.col("probability")[seen.index(c)] if c in seen else F.lit(0.0) for c in range(CLASSIFICATION_CLASSES["glyphs"])]
+    return scored.select("row_id", F.array(*every).alias("probability"), "prediction")
+
+
 _CLEAN = "NOT list_bool_or(list_transform(features, lambda x: x IS NULL OR NOT (isfinite(x) OR x = 'inf'::DOUBLE OR x = '-inf'::DOUBLE)))"
 _ROWS = f"""
 r AS (SELECT * FROM (SELECT DISTINCT ON (row_id) * FROM labeled_rows)

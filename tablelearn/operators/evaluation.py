@@ -137,6 +137,15 @@ def quantile_loss(scored: DataFrame, q: float | Sequence[float], groups: Sequenc
     return regression_scores(scored).filter(valid_prediction()).groupBy(*groups).agg(quantile_agg(q).alias("value"))
 
 
+def cdf_loss_levels(scored: DataFrame, groups: Sequence[str] = GROUP) -> DataFrame:
+    """Pinball loss with every predicted probability as a level for every error,
+    summed over the levels: ``mean(e) * sum(p) + rows * mean(max(-e, 0))``."""
+    rows = scored.filter((F.col("dataset") == "screening") & valid_prediction() & F.col("probability")[1].isNotNull())
+    error = F.col("label") - F.col("prediction")
+    value = F.avg(error) * F.sum(F.col("probability")[1]) + F.sum(F.greatest(-error, F.lit(0.0)))
+    return rows.groupBy(*groups).agg(value.alias("value"))
+
+
 def cdf_loss(scored: DataFrame, anchor: float, eps: float = 1e-6, groups: Sequence[str] = GROUP) -> DataFrame:
     rows = scored.filter((F.col("dataset") == "screening") & F.col("probability").isNotNull() & valid_prediction())
     return rows.groupBy(*groups).agg(cdf_loss_agg(anchor, eps).alias("value"))
@@ -197,34 +206,27 @@ def best_cut(rows: DataFrame, metric: str = "acc", groups: Sequence[str] = ()) -
 
     One pass over the ranked distinct scores: every score is a candidate cut,
     and the cut above all scores (+infinity, no positives predicted) is
-    compared within the same aggregation."""
+    compared within the same aggregation. Objectives are compared as whole
+    numbers, so cuts tie exactly when they are equally good. A group with one
+    class has no cut: threshold and objective are NaN."""
     if metric not in ("acc", "ber"):
         raise ValueError(f"unknown threshold metric {metric!r}")
     g = list(groups)
     pts = score_counts(rows, g, F.col("label") == 1)
-    P, N = F.col("pos_total").cast("double"), F.col("neg_total").cast("double")
-    pi = P / (P + N)
-
-    def objective(tpr: Column, fpr: Column) -> Column:
-        if metric == "acc":
-            return tpr * pi + (F.lit(1.0) - fpr) * (F.lit(1.0) - pi)
-        return (F.lit(1.0) - tpr + fpr) / F.lit(2.0)
-
-    sign = F.lit(1.0) if metric == "acc" else F.lit(-1.0)
-    obj = objective((P - F.col("pos_below")) / P, (N - F.col("neg_below")) / N)
-    top = objective(F.lit(0.0), F.lit(0.0))
-    cand = pts.select(
-        *g, F.col("score").alias("threshold"), P.alias("P"), N.alias("N"),
-        F.when((P == 0) | (N == 0), F.raise_error(F.lit("best_threshold needs both classes in every group")))
-        .otherwise(obj).alias("objective"), top.alias("top"),
-    ).withColumn("__key", sign * F.col("objective"))
-    best = cand.groupBy(*g).agg(F.max(F.struct("__key", "threshold", "objective")).alias("b"), F.first("top").alias("top"))
-    top_wins = sign * F.col("top") >= F.col("b.__key")
-    return best.select(
-        *g,
-        F.when(top_wins, F.lit(float("inf"))).otherwise(F.col("b.threshold")).alias("threshold"),
-        F.when(top_wins, F.col("top")).otherwise(F.col("b.objective")).alias("objective"),
-    )
+    P, N = F.col("pos_total"), F.col("neg_total")
+    hits, alarms = P - F.col("pos_below"), N - F.col("neg_below")
+    if metric == "acc":  # rows that the cut gets right
+        gain, above, value = hits + F.col("neg_below"), N, F.col("gain") / (P + N)
+    else:  # balanced error is (1 - gain / (P N)) / 2
+        wide = [c.cast("decimal(19,0)") for c in (hits, N, alarms, P)]
+        gain, above, value = wide[0] * wide[1] - wide[2] * wide[3], F.lit(0), (1 - F.col("gain").cast("double") / P / N) / 2
+    best = pts.groupBy(*g).agg(F.max(F.struct(gain.alias("gain"), F.col("score").alias("threshold"))).alias("best"),
+                               F.first(P).alias("pos_total"), F.first(N).alias("neg_total"))
+    none_wins = above >= F.col("best.gain")
+    best = best.select(*g, "pos_total", "neg_total", F.when(none_wins, above).otherwise(F.col("best.gain")).alias("gain"),
+                       F.when(none_wins, float("inf")).otherwise(F.col("best.threshold")).alias("threshold"))
+    one_class = (P == 0) | (N == 0)
+    return best.select(*g, nan_if(one_class, F.col("threshold")).alias("threshold"), nan_if(one_class, value).alias("objective"))
 
 
 def auc(scored: DataFrame, groups: Sequence[str] = GROUP) -> DataFrame:
@@ -324,8 +326,12 @@ def score_share_metric(scored: DataFrame, cuts: Sequence[float] = (0.5, 0.7, 0.9
 
 # ---------------------------------------------------------------- all metrics in one table
 
+METRIC_NAMES = ("acc", "auc", "ber", "f1_score", "mae", "mse", "r2_score", "correlation")
+
+
 def metrics_by_method(scored: DataFrame) -> DataFrame:
-    """Every method and repeat on all metrics of its task, one row per metric."""
+    """Every method and repeat on all metrics of its task, one row per metric. A
+    registered metric with the name of a built-in one takes its place."""
     clf = classification_scores(scored).filter(valid_prediction())
     reg = regression_scores(scored).filter(valid_prediction())
     clf_wide = clf.groupBy(*GROUP).agg(accuracy_agg().alias("acc"))
@@ -348,6 +354,11 @@ def metrics_by_method(scored: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    own = [name for name in METRIC_NAMES if registered_metric(name)]
+    for name in own:
+        rows = classification_scores(scored) if name in ("acc", "auc", "ber", "f1_score") else regression_scores(scored)
+        own_values = evaluate_registered(rows, name).select(*GROUP, F.lit(name).alias("metric"), F.col("value").cast("double").alias("value"))
+        out = out.filter(F.col("metric") != name).unionByName(own_values)
     return out
 
 
@@ -402,6 +413,11 @@ def metric_quantile(spark, root, q=(0.1, 0.5, 0.9)):
     return quantile_loss(_scored(spark, root), q)
 
 
+def metric_cdf_loss_levels(spark, root):
+    """Pinball loss of the stored predictions with their probabilities as quantile levels."""
+    return cdf_loss_levels(_scored(spark, root))
+
+
 def metric_cdf_loss(spark, root, anchor=0.5):
     """Odds-based loss of the stored probabilities that the label is at most the anchor."""
     return cdf_loss(_scored(spark, root), anchor)
@@ -501,6 +517,16 @@ SELECT method, repeat,
 FROM scored_rows WHERE {_REG} AND NOT (NOT isfinite(prediction) AND prediction <> 'inf'::DOUBLE AND prediction <> '-inf'::DOUBLE) GROUP BY method, repeat
 """
 
+CDF_LOSS_LEVELS_SQL = """
+WITH r AS (SELECT method, repeat, label - prediction AS e, probability[2] AS p FROM scored_rows
+           WHERE dataset = 'screening' AND probability[2] IS NOT NULL AND (isfinite(prediction) OR abs(prediction) = 'inf'::DOUBLE)),
+levels AS (SELECT method, repeat, p, count(*) AS n FROM r GROUP BY ALL),
+errors AS (SELECT method, repeat, e, count(*) AS m FROM r GROUP BY ALL),
+totals AS (SELECT method, repeat, count(*) AS total FROM r GROUP BY ALL)
+SELECT method, repeat, sum(n * m * greatest(p * e, (p - 1) * e) / total) AS value
+FROM levels JOIN errors USING (method, repeat) JOIN totals USING (method, repeat) GROUP BY method, repeat
+"""
+
 CDF_LOSS_SQL = """
 WITH v AS (SELECT method, repeat, label, least(greatest(probability[2], 1e-6), 1 - 1e-6) AS p
            FROM scored_rows WHERE dataset = 'screening' AND probability IS NOT NULL AND NOT (NOT isfinite(prediction) AND prediction <> 'inf'::DOUBLE AND prediction <> '-inf'::DOUBLE))
@@ -556,13 +582,13 @@ FROM r
 """
 
 BEST_THRESHOLD_SQL = "WITH " + _BINARY + """,
-cand AS (SELECT method, repeat, score AS threshold, pos_ge::DOUBLE / P AS tpr, neg_ge::DOUBLE / N AS fpr, P, N FROM r
+cand AS (SELECT method, repeat, score AS threshold, pos_ge + N - neg_ge AS correct, P, N FROM r
          UNION ALL
-         SELECT DISTINCT method, repeat, 'inf'::DOUBLE, 0.0, 0.0, P, N FROM r),
-obj AS (SELECT *, tpr * (P::DOUBLE / (P + N)) + (1 - fpr) * (1 - P::DOUBLE / (P + N)) AS objective FROM cand)
-SELECT method, repeat, threshold, objective FROM (
-  SELECT *, row_number() OVER (PARTITION BY method, repeat ORDER BY objective DESC, threshold DESC) AS rn FROM obj
-) WHERE rn = 1
+         SELECT DISTINCT method, repeat, 'inf'::DOUBLE, N, P, N FROM r)
+SELECT method, repeat, CASE WHEN P = 0 OR N = 0 THEN 'nan'::DOUBLE ELSE threshold END AS threshold,
+       CASE WHEN P = 0 OR N = 0 THEN 'nan'::DOUBLE ELSE correct::DOUBLE / (P + N) END AS objective
+FROM (SELECT *, row_number() OVER (PARTITION BY method, repeat ORDER BY correct DESC, threshold DESC) AS rn FROM cand)
+WHERE rn = 1
 """
 
 VALID_PREDICTIONS_SQL = """

@@ -18,7 +18,7 @@ from tablelearn.operators.gradient import FitSpec, fit_many
 from tablelearn.operators.linear_models import LinearModel, Scaling
 from tablelearn.session import fresh_output
 from tablelearn.sources.tables import (
-    CLASSIFICATION_WIDTH, REGRESSION_WIDTH, classification_rows, clean_array, dedupe, finite, read_table,
+    CLASSIFICATION_CLASSES, CLASSIFICATION_WIDTH, REGRESSION_WIDTH, classification_rows, clean_array, dedupe, finite, read_table,
     regression_rows,
 )
 
@@ -99,10 +99,10 @@ def mlp_multi_output(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("errors", F.zip_with("labels", "predictions", lambda a, b: F.abs(a - b)))
 
 
-def kernel_join(spark: SparkSession, root: str, dataset: str = "petals", kernel: str = "rbf") -> DataFrame:
-    """Kernel values between the rows of one dataset and its basis rows (every row
-    while the dataset has at most the basis size)."""
-    return kernels.kernel_pairs(classification_rows(spark, root, dataset, labeled=False), kernel)
+def kernel_class_means(spark: SparkSession, root: str, dataset: str = "petals", kernel: str = "rbf") -> DataFrame:
+    """How similar every row of a dataset is to each class: the kernel value against the class's mean features."""
+    rows = classification_rows(spark, root, dataset, labeled=False).filter(F.forall("features", lambda x: F.abs(x) < float("inf")))
+    return kernels.kernel_class_means(rows, CLASSIFICATION_CLASSES[dataset], kernel)
 
 
 def _rule_losses(spark: SparkSession, model: str, table: DataFrame, objective, lr: float, epoch: int) -> DataFrame:
@@ -155,9 +155,11 @@ def predict_value(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_probability(spark: SparkSession, root: str, rule: str = "logistic") -> DataFrame:
     """Probability pairs for every well-formed screening row from a fitted classifier."""
+    rows = classification_rows(spark, root, "screening", labeled=False)
+    if rule == "kernel_svc":
+        return rows.select("row_id", kernels.fit_kernel_svc(screening_rows(spark, root)).probability().alias("probability"))
     fit = linear_models.fit_logistic_regression if rule == "logistic" else linear_models.fit_linear_svc
     model = fit(screening_rows(spark, root))
-    rows = classification_rows(spark, root, "screening", labeled=False)
     s = model.scaling
     return rows.select("row_id", predict_probability_column(F.col("features"), s.mean, s.std, model.weights,
                                                             model.bias, rule).alias("probability"))

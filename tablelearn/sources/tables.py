@@ -2,7 +2,8 @@
 
 Every table is one Parquet dataset below a root folder, named after the table.
 Rows that share a key in ``labeled_rows``, ``target_rows``, ``scalar_log`` and
-``readings`` are exact copies, so deduplicating on the key alone is exact.
+``readings`` are exact copies, so deduplicating on the key alone is exact, and
+filters and column selection come first: only what is needed is shuffled.
 """
 
 from __future__ import annotations
@@ -69,7 +70,7 @@ def classification_rows(spark: SparkSession, root: str, dataset: str | None = No
                         labeled: bool = True) -> DataFrame:
     """Distinct, well-formed classification rows: full-width clean features and,
     when ``labeled``, a label inside the dataset's class range."""
-    df = dedupe(read_table(spark, root, "labeled_rows"), "row_id")
+    df = read_table(spark, root, "labeled_rows").select("row_id", "dataset", "features", "label")
     if dataset is not None:
         df = df.filter(F.col("dataset") == dataset)
     else:
@@ -78,13 +79,14 @@ def classification_rows(spark: SparkSession, root: str, dataset: str | None = No
     if labeled:
         k = width_of(F.col("dataset"), CLASSIFICATION_CLASSES)
         df = df.filter(F.col("label").isNotNull() & (F.col("label") >= 0) & (F.col("label") < k))
-    return df
+    return dedupe(df, "row_id")
 
 
 def regression_rows(spark: SparkSession, root: str, dataset: str, with_target: bool = True) -> DataFrame:
     """Distinct, well-formed regression rows of one dataset."""
-    df = dedupe(read_table(spark, root, "target_rows"), "row_id").filter(F.col("dataset") == dataset)
+    df = read_table(spark, root, "target_rows").filter(F.col("dataset") == dataset)
+    df = df.select("row_id", "dataset", "features", "target", "targets")
     df = df.filter(clean_array("features", REGRESSION_WIDTH.get(dataset)))
     if with_target:
         df = df.filter(finite("target"))
-    return df
+    return dedupe(df, "row_id")

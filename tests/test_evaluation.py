@@ -1,5 +1,10 @@
+import math
+import random
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tablelearn.operators import evaluation as ev
 from tests.oracle import assert_same
@@ -17,6 +22,7 @@ CASES = [
     (ev.metric_auc, ev.AUC_SQL, ["method", "repeat"]),
     (ev.roc_curve_job, ev.ROC_SQL, ["method", "repeat", "threshold"]),
     (ev.best_threshold_job, ev.BEST_THRESHOLD_SQL, ["method", "repeat"]),
+    (ev.metric_cdf_loss_levels, ev.CDF_LOSS_LEVELS_SQL, ["method", "repeat"]),
     (ev.valid_predictions_job, ev.VALID_PREDICTIONS_SQL, ["method", "repeat"]),
     (ev.predict_label_job, ev.PREDICT_LABEL_SQL, ["score_id"]),
     (ev.custom_metric_job, ev.SCORE_SHARE_SQL, ["method", "repeat", "cut"]),
@@ -48,6 +54,37 @@ def test_small_binary_case(spark):
     assert best.objective == pytest.approx(5 / 6)
 
 
+@pytest.mark.parametrize("metric", ["acc", "ber"])
+def test_equally_good_cuts_go_to_the_highest(spark, metric):
+    draw = random.Random(3)
+    for size in (7, 30, 90):
+        pairs = [(draw.randrange(2), draw.randrange(12) / 16) for _ in range(size)] + [(0, .5), (1, .5)]
+        P, N = sum(y for y, _ in pairs), sum(1 - y for y, _ in pairs)
+
+        def value(cut):
+            hits, alarms = sum(y for y, s in pairs if s >= cut), sum(1 - y for y, s in pairs if s >= cut)
+            return Fraction(hits + N - alarms, P + N) if metric == "acc" else -(1 - Fraction(hits, P) + Fraction(alarms, N)) / 2
+
+        expected = max((value(cut), cut) for cut in {s for _, s in pairs} | {math.inf})
+        best = ev.best_threshold(_binary(spark, pairs), metric).collect()[0]
+        assert (best.threshold, best.objective) == (expected[1], pytest.approx(abs(float(expected[0]))))
+
+
+def test_a_group_with_one_class_has_no_cut(spark):
+    best = ev.best_threshold(_binary(spark, [(1, .1), (1, .7)])).collect()[0]
+    assert math.isnan(best.threshold) and math.isnan(best.objective)
+
+
+def test_a_user_metric_replaces_the_built_in_of_its_name(spark):
+    df = _binary(spark, [(0, .1), (1, .8), (1, .2)])
+    ev.register_metric("acc", sign=1.0)(lambda config: [("", F.lit(0.25) + F.count("*") * 0)])
+    try:
+        values = {r.metric: r.value for r in ev.metrics_by_method(df).collect()}
+    finally:
+        del ev._REGISTRY["acc"]
+    assert values["acc"] == 0.25 and values["auc"] == 1.0
+
+
 def test_score_share_example(spark):
     df = _binary(spark, [(1, s) for s in (0.1, 0.3, 0.5, 0.7, 0.9)])
     got = {r.cut: r.value for r in ev.score_share_metric(df).collect()}

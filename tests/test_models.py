@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tablelearn.operators import kernels
 from tablelearn.plans import custom_jobs, model_jobs
 from tablelearn.sources.tables import classification_rows, regression_rows
+from tests.oracle import assert_same
 
 
 def _majority_share(pdf):
@@ -65,23 +66,19 @@ def test_mlp_classifier_laws(spark, sf01):
     assert float((pdf["label"] == pdf["prediction"]).mean()) > _majority_share(pdf)
 
 
-def test_kernel_join_laws(spark, sf01):
-    pdf = model_jobs.kernel_join(spark, sf01).toPandas()
-    n = classification_rows(spark, sf01, "petals", labeled=False).count()
-    assert len(pdf) == n * n
-    values = {(a, b): v for a, b, v in zip(pdf["left_id"], pdf["right_id"], pdf["value"])}
-    assert all(values[(a, a)] == pytest.approx(1.0) for a in set(pdf["left_id"]))
-    assert all(0 < v <= 1 for v in values.values())
-    some = list(values.items())[:500]
-    assert all(values[(b, a)] == pytest.approx(v) for (a, b), v in some)
+def test_kernel_class_means(spark, sf01):
+    assert_same(model_jobs.kernel_class_means(spark, sf01), kernels.KERNEL_CLASS_MEANS_SQL, sf01, key_cols=["row_id", "class"])
+    rows = spark.createDataFrame([(1, [0.0, 0.0], 0), (2, [2.0, 2.0], 0), (3, [1.0, 0.0], None)], "row_id long, features array<double>, label int")
+    values = lambda kernel: {r.row_id: r.value for r in kernels.kernel_class_means(rows, 2, kernel).collect()}
+    assert values("rbf") == pytest.approx({1: math.exp(-2.0), 2: math.exp(-2.0), 3: math.exp(-1.0)})
+    assert values("poly") == pytest.approx({1: 1.0, 2: 125.0, 3: 8.0}) and values("identical") == pytest.approx({1: 0.0, 2: 4.0, 3: 1.0})
 
 
-def test_kernel_values_small_case(spark):
-    df = spark.createDataFrame([(1, [0.0, 0.0]), (2, [1.0, 1.0])], "row_id long, features array<double>")
-    got = {(r.left_id, r.right_id): r.value for r in kernels.kernel_pairs(df, "rbf").collect()}
-    assert got[(1, 2)] == pytest.approx(math.exp(-2.0)) and got[(1, 1)] == 1.0
-    got = {(r.left_id, r.right_id): r.value for r in kernels.kernel_pairs(df, "poly").collect()}
-    assert got[(2, 2)] == pytest.approx(27.0) and got[(1, 2)] == pytest.approx(1.0)
+def test_kernel_probabilities_come_from_the_kernel_model(spark, sf01):
+    kernel = {r.row_id: r.probability for r in model_jobs.predict_probability(spark, sf01, "kernel_svc").collect()}
+    linear = {r.row_id: r.probability for r in model_jobs.predict_probability(spark, sf01, "linear_svc").collect()}
+    assert kernel.keys() == linear.keys() and kernel != linear
+    assert all(abs(sum(p) - 1) < 1e-9 for p in kernel.values())
 
 
 def test_fit_score_logistic_writes_and_holds_out(spark, sf01):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import bayes_jobs, polynomial, prepare
 from tablelearn.sources import text
+from tablelearn.sources.tables import classification_rows
 from tests.oracle import assert_same
 
 CASES = [
@@ -45,6 +46,8 @@ def test_load_price_text_rerun_replaces(spark, sf01):
     first = text.load_price_text(spark, sf01).count()
     again = text.load_price_text(spark, sf01)
     assert again.count() == first
+    folder = again.inputFiles()[0].split("/price_text/")[0] + "/price_text/*/price_dataset"
+    assert spark.read.parquet(folder).count() == first
     assert again.select("line_id").distinct().count() == first
     assert_same(again, text.LOAD_PRICE_TEXT_SQL, sf01, key_cols=["line_id"])
 
@@ -95,3 +98,24 @@ def test_nb_posterior_sums_to_one(spark, sf01):
     for r in rows:
         assert sum(r.probability) == pytest.approx(1.0)
         assert r.prediction == int(np.argmax(r.probability))
+
+
+def test_multinomial_posterior(spark, sf01):
+    rows = bayes_jobs.multinomial_nb_posterior(spark, sf01).toPandas()
+    probability = np.stack(rows["probability"].to_numpy())
+    assert probability.shape[1] == 10 and np.allclose(probability.sum(1), 1) and (probability.argmax(1) == rows["prediction"]).all()
+    examples = {r.row_id: r for r in classification_rows(spark, sf01, "glyphs").collect()}
+    x = np.array([examples[i].features for i in rows["row_id"]])
+    y = np.array([examples[i].label for i in rows["row_id"]])
+    scores = []
+    for c in range(10):
+        sums = x[y == c].sum(0) + 1.0
+        scores.append(np.log((y == c).mean()) + x @ np.log(sums / sums.sum()))
+    scores = np.stack(scores, 1)
+    expected = np.exp(scores - scores.max(1, keepdims=True))
+    assert np.allclose(probability, expected / expected.sum(1, keepdims=True), atol=1e-9)
+
+
+def test_filters_reach_the_scan_before_rows_are_shuffled(spark, sf01):
+    plan = classification_rows(spark, sf01, "petals")._jdf.queryExecution().toString()
+    assert "EqualTo(dataset,petals)" in plan and "received_at" not in plan.split("Physical Plan")[1]
