@@ -102,7 +102,8 @@ def sums_below(counts: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
     fields = list(ordered.schema.fields) + [
         StructField(f"__run_{s}", ordered.schema[s].dataType, True) for s in sums]
     local = ordered.mapInPandas(_running(keys, sums), StructType(fields))
-    local = local.withColumn("__pid", F.col("__pid").cast(IntegerType()))
+    # Stored once: a second run of the range partitioning could draw other boundaries.
+    local = cut_lineage(local.withColumn("__pid", F.col("__pid").cast(IntegerType())))
     totals = local.groupBy("__pid", *keys).agg(*[F.sum(s).alias(s) for s in sums])
     before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
@@ -120,9 +121,7 @@ def sums_below(counts: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
 def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per (keys, value) with ``cnt``, then ``cnt_below`` and the group size ``n``."""
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = sums_below(counts, keys, value, ["cnt"])
-    sizes = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"))
-    return ranked.join(broadcast_if_small(sizes), list(keys))
+    return sums_below(counts, keys, value, ["cnt"]).withColumnRenamed("cnt_total", "n")
 
 
 def pick_ranks(ranked: DataFrame, keys: Sequence[str], value: str, index_cols: dict[str, object]) -> DataFrame:

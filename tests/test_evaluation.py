@@ -3,7 +3,7 @@ import random
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import Row, Window
 from pyspark.sql import functions as F
 
 from tablelearn.operators import evaluation as ev
@@ -123,3 +123,15 @@ def test_ranks_split_across_many_partitions(spark, batch_rows):
     for (g, v), (below, total) in got.items():
         assert below == sum(c for (g2, v2), c in totals.items() if g2 == g and v2 < v)
         assert total == sum(c for (g2, _), c in totals.items() if g2 == g)
+
+
+def test_running_sums_do_not_depend_on_reused_shuffles(spark):
+    from tablelearn.operators.ranks import sums_below
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(60_000).selectExpr("'a' as g", "cast(hash(id) as double) + id / 1e9 as v", "1L as c")
+        wrong = sums_below(rows, ["g"], "v", ["c"], rows_per_partition=1000).withColumn("place", F.rank().over(Window.partitionBy("g").orderBy("v")))
+        assert wrong.filter("c_below != place - 1 or c_total != 60000").count() == 0
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -36,8 +36,9 @@ def test_running_sums_of_a_large_group_use_many_partitions(spark):
     counts = spark.range(5000).select(F.lit(1).alias("g"), F.col("id").cast("double").alias("v"),
                                       F.lit(1).cast("long").alias("c"))
     out = sums_below(counts, ["g"], "v", ["c"], rows_per_partition=500)
-    plan = _plan(out)
-    assert "SinglePartition" not in plan and "rangepartitioning" in plan
+    # The sums are stored as they were computed, so their partitions show how the work was spread.
+    held = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(held) >= 8 and max(held) <= 1500 and sum(held) == 5000
     assert out.agg(F.max("c_below")).first()[0] == 4999
 
 
