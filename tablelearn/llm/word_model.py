@@ -1,15 +1,16 @@
 """A maximum-entropy language model over words, and a unigram model beside it.
 
 The model predicts a word from features of the words before it (an n-gram and
-words further back, hashed into a table of fixed size) in two steps, first the
-word's class and then the word within its class. It knows the most frequent words;
-any other word is predicted as unknown and then gets its share of the unknown
-words' counts, so texts of any vocabulary have a proper probability. Training makes
-gradient steps in every task over its part of the corpus and averages the weights.
-
-Word counts cover the whole corpus. Frequent words are counted in place; rare ones
-are sent, packed by hash range, to tasks that know all counts of their range and
-send back only each document's sums.
+words further back, hashed into a table of weights) as a path down a tree with 16
+branches a node. The head of the tree tells the common words apart and, for any other
+word, its hash range; its weights are few enough for every task, which makes gradient
+steps over its part of the corpus, and the results are averaged. Below each hash
+range hangs a tree of all words of that range with a weight table of its own. The
+ranges grow in number with the corpus, and so do the words and weights of the model.
+
+Word counts cover the whole corpus. Common words are counted in place; rare ones
+are sent with the words before them, packed by hash range, to tasks that know all
+uses in their range, train its tree and send back only each document's sums.
 """
 
 from __future__ import annotations
@@ -27,22 +28,33 @@ from tablelearn.llm.toxicity import in_holdout
 from tablelearn.llm.words import Block, hashed_words, mix
 from tablelearn.sources.tables import read_table
 
-_SIDE = 16  # classes, and words of a class
-_UNKNOWN, _END = 0, 1  # numbers 2 to 255 are the most frequent words
+_SIDE = 16  # branches of a node
+_END = 1 << 8 | 1  # paths are a one and then a digit per level
+_RARE = 1 << 8
+_SHORT = 238  # words with a path of two digits; other common words have four
 _COMMON = 4096  # words counted in place
-_CONTEXTS = 1 << 13  # hashed features
-_PAIRS = 1 << 15  # hashed (feature, class) pairs
 _SEEN_IN_BLOCK = 8
 _RANGE_BYTES = 16 << 20  # text per hash range of rare words
 _STEP_ROWS = 16_384
 _SALTS = 64
+_UNIGRAM_SHARE = 0.2  # of a rare word's probability within its range
 
 
 class Frequent(NamedTuple):
-    """Hashes of the common words in order, and each one's number in the model (0 beyond the first 254)."""
+    """Hashes of the common words in order, each one's path, and the number of hash ranges of all other words."""
 
     hashes: np.ndarray
-    numbers: np.ndarray
+    paths: np.ndarray
+    ranges: int
+
+
+def _digits(count: int) -> int:
+    """Levels that a tree of ``count`` leaves needs."""
+    return -(-(count - 1).bit_length() // 4)
+
+
+def _range_of(words: np.ndarray, ranges: int) -> np.ndarray:
+    return ((words >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
 
 
 def _places(words: np.ndarray, frequent: Frequent) -> np.ndarray:
@@ -54,8 +66,8 @@ def _places(words: np.ndarray, frequent: Frequent) -> np.ndarray:
     return np.where(frequent.hashes[at] == words, at, -1)
 
 
-def _common_words(docs: DataFrame) -> tuple[Frequent, int]:
-    """The most frequent words of the training texts, and the bytes of all texts."""
+def _common_words(docs: DataFrame) -> Frequent:
+    """The most frequent words of the training texts, and hash ranges for the rest by the bytes of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,14 +86,15 @@ def _common_words(docs: DataFrame) -> tuple[Frequent, int]:
     size = counts.filter("word = 0").agg(F.sum("n")).first()[0] or 0
     top = counts.filter("word != 0").orderBy(F.desc("n"), "word").limit(_COMMON).collect()
     hashes = np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
-    numbers = np.zeros(len(top), dtype=np.int64)
-    numbers[: _SIDE * _SIDE - 2] = np.arange(2, 2 + len(numbers[: _SIDE * _SIDE - 2]))
+    at = np.arange(len(top))
+    longer = at - _SHORT
+    paths = np.where(longer < 0, _RARE + 2 + at, (_RARE + 2 + _SHORT + longer % _SIDE) * _SIDE**2 + longer // _SIDE)
     order = np.argsort(hashes)
-    return Frequent(hashes[order], numbers[order]), int(size)
+    return Frequent(hashes[order], paths[order], max(1, -(-int(size) // _RANGE_BYTES)))
 
 
-def _rare_sums(docs: DataFrame, frequent: Frequent, ranges: int) -> tuple[DataFrame, np.ndarray, int, int]:
-    """Sums over each document's rare words (``key``, ``logs``, ``known``), the common
+def _rare_sums(docs: DataFrame, frequent: Frequent) -> tuple[DataFrame, np.ndarray, int, int]:
+    """Sums over each document's rare words (``key``, ``logs``, ``known``, ``model``), the common
     words' counts in training texts, and number and sum of the rare words' counts."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,11 +109,12 @@ def _rare_sums(docs: DataFrame, frequent: Frequent, ranges: int) -> tuple[DataFr
                 rare = places < 0
                 order = np.argsort(block.words[rare])
                 words, rows = block.words[rare][order], rows[rare][order].astype(np.int32)
+                before = np.stack([x[rare][order] for x in _words_before(block)], axis=1).astype("<u4")
                 edges = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1], [True]))) if len(words) else np.zeros(1, np.int64)
                 distinct = words[edges[:-1]]
-                parts = ((distinct >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+                parts = _range_of(distinct, frequent.ranges)
                 cuts = np.flatnonzero(np.concatenate(([True], parts[1:] != parts[:-1], [True]))) if len(parts) else np.zeros(1, np.int64)
-                used = [(int(parts[a]), distinct[a:b].tobytes(), np.diff(edges[a: b + 1]).astype("<i4").tobytes(), rows[edges[a]: edges[b]].tobytes())
+                used = [(int(parts[a]), distinct[a:b].tobytes(), np.diff(edges[a: b + 1]).astype("<i4").tobytes(), rows[edges[a]: edges[b]].tobytes(), before[edges[a]: edges[b]].tobytes())
                         for a, b in zip(cuts[:-1], cuts[1:])]
                 if used:
                     columns = list(zip(*used))
@@ -108,67 +122,79 @@ def _rare_sums(docs: DataFrame, frequent: Frequent, ranges: int) -> tuple[DataFr
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(columns[0], pa.int64()), *[pa.array(c, pa.binary()) for c in columns[1:]],
                          pa.array([own] * len(used), pa.binary()), pa.array([taught] * len(used), pa.binary())],
-                        ["part", "words", "times", "rows", "keys", "learn"])
+                        ["part", "words", "times", "rows", "before", "keys", "learn"])
         yield pa.RecordBatch.from_arrays(
-            [pa.array([-1], pa.int64()), *[pa.array([x], pa.binary()) for x in (common.tobytes(), b"", b"", b"", b"")]],
-            ["part", "words", "times", "rows", "keys", "learn"])
+            [pa.array([-1], pa.int64()), *[pa.array([x], pa.binary()) for x in (common.tobytes(), b"", b"", b"", b"", b"")]],
+            ["part", "words", "times", "rows", "before", "keys", "learn"])
 
-    schema = "part long, words binary, times binary, rows binary, keys binary, learn binary"
+    schema = "part long, words binary, times binary, rows binary, before binary, keys binary, learn binary"
     packed = stored(docs.select("key", "text", "learn").mapInArrow(pack, schema), "rare-words")
 
     def add(table: pa.Table) -> pa.Table:
-        """All uses of one hash range's words: counts first, then the documents' sums."""
-        words, rows, keys, learn, done = [], [], [], [], 0
-        for own, times, used, ids, taught in zip(*(table.column(c) for c in ("words", "times", "rows", "keys", "learn"))):
+        """All uses of one hash range's words: counts first, then the range's tree, then the documents' sums."""
+        words, rows, before, keys, learn, done = [], [], [], [], [], 0
+        for own, times, used, last, ids, taught in zip(*(table.column(c) for c in ("words", "times", "rows", "before", "keys", "learn"))):
             ids = np.frombuffer(ids.as_buffer(), np.int64)
             words.append(np.repeat(np.frombuffer(own.as_buffer(), np.uint64), np.frombuffer(times.as_buffer(), "<i4")))
             rows.append(np.frombuffer(used.as_buffer(), np.int32) + done)
+            before.append(np.frombuffer(last.as_buffer(), "<u4").reshape(-1, 2))
             keys.append(ids)
             learn.append(np.unpackbits(np.frombuffer(taught.as_buffer(), np.uint8))[: len(ids)])
             done += len(ids)
         rows, keys, learn = np.concatenate(rows), np.concatenate(keys), np.concatenate(learn)
-        distinct, at = np.unique(np.concatenate(words), return_inverse=True)
+        words, before = np.concatenate(words), np.concatenate(before).astype(np.uint64)
+        distinct, at = np.unique(words, return_inverse=True)
         counts = np.bincount(at, learn[rows], len(distinct))
+        # The order of training must not depend on the order of arrival.
+        order = np.argsort(mix(words ^ mix(keys[rows].view(np.uint64) ^ (before[:, 0] << np.uint64(32)) ^ before[:, 1])), kind="stable")
+        model = np.bincount(rows, _in_range(at, counts, before, order[learn[rows[order]] > 0]), done)
         logs = np.bincount(rows, np.log10(counts + 0.1)[at], done)
         known = np.bincount(rows, counts[at] > 0, done).astype(np.int64)
         used = np.bincount(rows, minlength=done) > 0
-        total = pa.table({"key": pa.array([None], pa.int64()), "logs": [float(counts.sum())], "known": [int((counts > 0).sum())]})
-        return pa.concat_tables([pa.table({"key": keys[used], "logs": logs[used], "known": known[used]}), total])
+        total = pa.table({"key": pa.array([None], pa.int64()), "logs": [float(counts.sum())], "known": [int((counts > 0).sum())], "model": [0.0]})
+        return pa.concat_tables([pa.table({"key": keys[used], "logs": logs[used], "known": known[used], "model": model[used]}), total])
 
-    sums = packed.filter("part >= 0").groupBy("part").applyInArrow(add, "key long, logs double, known long")
+    sums = packed.filter("part >= 0").groupBy("part").applyInArrow(add, "key long, logs double, known long, model double")
     sums = stored(sums, "rare-sums")
     totals = sums.filter("key is null").agg(F.sum("known"), F.sum("logs")).first()
     common = np.zeros(len(frequent.hashes) + 1, dtype=np.int64)
     for row in packed.filter("part = -1").select("words").toLocalIterator():
         common += np.frombuffer(row["words"], np.int64)
-    sums = sums.filter("key is not null").groupBy("key").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known"))
+    sums = sums.filter("key is not null").groupBy("key").agg(F.sum("logs").alias("logs"), F.sum("known").alias("known"), F.sum("model").alias("model"))
     return sums, common[:-1], int(totals[0] or 0), int(totals[1] or 0)
 
 
-def _examples(block: Block, frequent: Frequent, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Targets, hashed features and rows of the words and ends of the block's chosen rows."""
+def _words_before(block: Block) -> list[np.ndarray]:
+    """Hashes of the word before each word and of the one before that, 0 beyond the text's start."""
+    place = np.arange(len(block.words)) - np.repeat(block.bounds[:-1], np.diff(block.bounds))
+    return [np.where(place >= steps, np.roll(block.words, steps), np.uint64(0)) for steps in (1, 2)]
+
+
+def _examples(block: Block, frequent: Frequent) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Paths, hashed features and rows of the block's words and ends."""
     lengths = np.diff(block.bounds)
-    places = _places(block.words, frequent)
-    ids = np.full(len(block.words) + len(lengths), _END)
     owner = np.repeat(np.arange(len(lengths)), lengths + 1)
-    inner = np.ones(len(ids), dtype=bool)
+    inner = np.ones(len(owner), dtype=bool)
     inner[np.cumsum(lengths + 1) - 1] = False
-    ids[inner] = np.where(places < 0, _UNKNOWN, frequent.numbers[places] if len(frequent.numbers) else _UNKNOWN)
+    places = _places(block.words, frequent)
+    paths, words, rare = np.full(len(owner), _END), np.zeros(len(owner), np.uint64), np.zeros(len(owner), dtype=bool)
+    rest = (_RARE << 4 * _digits(frequent.ranges)) + _range_of(block.words, frequent.ranges)
+    paths[inner] = np.where(places < 0, rest, frequent.paths[places] if len(frequent.paths) else rest)
+    words[inner], rare[inner] = block.words, places < 0
     starts = (np.cumsum(lengths + 1) - lengths - 1)[owner]
-    at = np.arange(len(ids))
+    at = np.arange(len(owner))
+    # The last common word, over any number of rare ones.
+    last = np.concatenate(([0], np.maximum.accumulate(np.where(rare, 0, at))[:-1]))
+    (one, rare_one), (two, rare_two), (nearest, _) = (
+        (np.where(near >= starts, words[near], np.uint64(0)), (near >= starts) & rare[near]) for near in (at - 1, at - 2, last))
+    none = np.zeros(len(at), dtype=bool)
+    features = mix(np.stack((none.astype(np.uint64), one, mix(two) + one, two, nearest), axis=1) + _KINDS)
+    # Features of rare words have the odd rows of the weights, so they never blur those of common words.
+    odd = np.stack((none, rare_one, rare_one | rare_two, rare_two, none), axis=1)
+    return paths, features & ~np.uint64(1) | odd, owner
 
-    def back(steps: int) -> np.ndarray:
-        return np.where(at - steps >= starts, ids[np.maximum(at - steps, 0)], _END)
 
-    # The last frequent word, over any number of unknown ones.
-    last = np.maximum.accumulate(np.where(ids != _UNKNOWN, at, 0))
-    last = np.concatenate(([0], last[:-1]))
-    nearest = np.where(last >= starts, ids[last], _END)
-    one, two = back(1), back(2)
-    values = np.stack((np.zeros(len(ids), np.int64), one, two * 256 + one, two, nearest), axis=1).astype(np.uint64)
-    features = (mix(values + (np.arange(5, dtype=np.uint64) << np.uint64(32)) + np.uint64(1)) % np.uint64(_CONTEXTS)).astype(np.int64)
-    chosen = rows[owner]
-    return ids[chosen], features[chosen], owner[chosen]
+_KINDS = mix(np.arange(1, 6, dtype=np.uint64))
 
 
 def _log_softmax(logits: np.ndarray) -> np.ndarray:
@@ -176,45 +202,87 @@ def _log_softmax(logits: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
-def _pairs(features: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    return (features * 40_503 + classes[:, None] * 9_176_213) % _PAIRS
-
-
-def log_probabilities(weights: np.ndarray, ids: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural logarithm of each target's probability: its class, then the word within it."""
-    out = np.empty(len(ids))
-    for a in range(0, len(ids), _STEP_ROWS):
-        own, used = ids[a: a + _STEP_ROWS], features[a: a + _STEP_ROWS]
-        classes, words = own // _SIDE, own % _SIDE
-        rows = np.arange(len(own))
-        first = _log_softmax(weights[used].sum(axis=1))[rows, classes]
-        out[a: a + len(own)] = first + _log_softmax(weights[_CONTEXTS + _pairs(used, classes)].sum(axis=1))[rows, words]
+def _levels(weights: np.ndarray, paths: np.ndarray, features: np.ndarray, prior: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per level of the tree the examples that reach it, their branches, the rows of ``weights`` they use, and the
+    logarithms of all branches' probabilities, which start from ``prior``."""
+    depth = (np.frexp(paths)[1] - 1) // 4
+    shift = np.uint64(65 - (len(weights) - 1).bit_length())
+    for level in range(int(depth.max(initial=0))):
+        at = np.flatnonzero(depth > level)
+        branches = paths[at] >> 4 * (depth[at] - level - 1)
+        nodes, own = branches >> 4, features[at]
+        used = ((own + mix(nodes.astype(np.uint64))[:, None]) * np.uint64(0x9E3779B97F4A7C15) >> shift << np.uint64(1) | own & np.uint64(1)).astype(np.int64)
+        logits = weights[used[:, 0]]
+        for i in range(1, used.shape[1]):
+            logits += weights[used[:, i]]
+        logits += prior[level][nodes - (1 << 4 * level)]
+        yield at, branches & 15, used, _log_softmax(logits)
+
+
+def _prior(paths: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Logits per level and node that give every path its share of the counts."""
+    depth, logits = (np.frexp(paths)[1] - 1) // 4, []
+    for level in range(int(depth.max(initial=0))):
+        at = depth > level
+        branches = (paths[at] >> 4 * (depth[at] - level - 1)) - (1 << 4 * (level + 1))
+        sums = np.bincount(branches, counts[at], _SIDE ** (level + 1)).reshape(-1, _SIDE)
+        logits.append(np.log(np.maximum(sums, 1e-9)).astype(np.float32))
+    return logits
+
+
+def log_probabilities(weights: np.ndarray, paths: np.ndarray, features: np.ndarray, prior: list[np.ndarray]) -> np.ndarray:
+    """Natural logarithm of each path's probability."""
+    out = np.zeros(len(paths))
+    for a in range(0, len(paths), _STEP_ROWS):
+        for at, goal, _, logs in _levels(weights, paths[a: a + _STEP_ROWS], features[a: a + _STEP_ROWS], prior):
+            out[a + at] += logs[np.arange(len(at)), goal]
     return out
 
 
-def _learn(weights: np.ndarray, squares: np.ndarray, ids: np.ndarray, features: np.ndarray, rate: float) -> None:
-    """One gradient step per group of equal examples' counts, with a step size per weight."""
-    codes = np.ascontiguousarray(np.concatenate((ids[:, None], features), axis=1)).view(np.dtype((np.void, 48))).ravel()
-    _, first, times = np.unique(codes, return_index=True, return_counts=True)
-    ids, features = ids[first], features[first]
-    classes = ids // _SIDE
-    for used, goal in ((features, classes), (_CONTEXTS + _pairs(features, classes), ids % _SIDE)):
-        gradient = np.exp(_log_softmax(weights[used].sum(axis=1)))
-        gradient[np.arange(len(goal)), goal] -= 1
-        gradient *= times[:, None]
+def _learn(weights: np.ndarray, squares: np.ndarray, paths: np.ndarray, features: np.ndarray, prior: list[np.ndarray], rate: float) -> None:
+    """One gradient step per level, with a step size per weight."""
+    for at, goal, used, logs in _levels(weights, paths, features, prior):
+        gradient = np.exp(logs)
+        gradient[np.arange(len(at)), goal] -= 1
         flat = used.ravel()
         order = np.argsort(flat, kind="stable")
         edges = np.flatnonzero(np.concatenate(([True], np.diff(flat[order]) > 0)))
         sums = np.add.reduceat(gradient[order // used.shape[1]], edges, axis=0)
         touched = flat[order[edges]]
         squares[touched] += sums**2
-        weights[touched] -= rate * sums / np.sqrt(squares[touched] + 1e-6)
+        weights[touched] -= rate * sums / np.sqrt(squares[touched] + 1)
+
+
+def _in_range(at: np.ndarray, counts: np.ndarray, before: np.ndarray, taught: np.ndarray, rate: float = 0.3) -> np.ndarray:
+    """log10 probability of every use of a hash range's words (``at`` in ``counts``) within the range.
+
+    The tree starts from the words' counts and learns from the ``taught`` uses what the two words before
+    change. Words without counts share what a count of 0.1 gives them.
+    """
+    known = counts > 0
+    total = counts.sum() + 0.1 * (known.sum() + 1)
+    out = np.full(len(at), np.log10(0.1 / total))
+    if not len(taught):
+        return out
+    depth = max(1, _digits(int(known.sum())))
+    prior = _prior((1 << 4 * depth) + np.arange(known.sum()), counts[known])
+    paths = (1 << 4 * depth) + np.cumsum(known)[at] - 1
+    features = mix(np.stack((before[:, 0], mix(before[:, 1]) + before[:, 0], before[:, 1]), axis=1) + _KINDS[:3])
+    weights = np.zeros((max(1024, 1 << (len(taught) // 4).bit_length()), _SIDE), dtype=np.float32)
+    squares = np.zeros_like(weights)
+    for a in range(0, len(taught), _STEP_ROWS):
+        step = taught[a: a + _STEP_ROWS]
+        _learn(weights, squares, paths[step], features[step], prior, rate)
+    seen = np.flatnonzero(known[at])
+    p = np.exp(log_probabilities(weights, paths[seen], features[seen], prior))
+    out[seen] = np.log10((1 - 0.1 / total) * ((1 - _UNIGRAM_SHARE) * p + _UNIGRAM_SHARE * (counts[at[seen]] + 0.1) / (total - 0.1)))
+    return out
 
 
-def train(docs: DataFrame, frequent: Frequent, rounds: int = 2, rate: float = 0.3) -> np.ndarray:
-    """Weights after ``rounds`` rounds. Each takes another part of the training texts, so all
+def train(docs: DataFrame, frequent: Frequent, prior: list[np.ndarray], rounds: int = 2, rate: float = 0.3) -> np.ndarray:
+    """Weights of the tree's head after ``rounds`` rounds. Each takes another part of the training texts, so all
     are read once; tasks start from the common weights, and their results are averaged by words read."""
-    weights = np.zeros((_CONTEXTS + _PAIRS, _SIDE), dtype=np.float32)
+    weights = np.zeros((1 << 15 + _digits(frequent.ranges), _SIDE), dtype=np.float32)
     kinds = "part long, salt long, n double, weights binary"
     names = ["part", "salt", "n", "weights"]
 
@@ -230,11 +298,11 @@ def train(docs: DataFrame, frequent: Frequent, rounds: int = 2, rate: float = 0.
             own, squares, read, salt = shared.value.copy(), np.zeros_like(shared.value), 0, 0
             for batch in batches:
                 for block in hashed_words(batch.column(0)):
-                    ids, features, _ = _examples(block, frequent, np.ones(len(block.bounds) - 1, dtype=bool))
+                    paths, features, _ = _examples(block, frequent)
                     salt = salt or int(block.words[:1].sum() % np.uint64(_SALTS))
-                    for a in range(0, len(ids), _STEP_ROWS):
-                        _learn(own, squares, ids[a: a + _STEP_ROWS], features[a: a + _STEP_ROWS], rate)
-                    read += len(ids)
+                    for a in range(0, len(paths), _STEP_ROWS):
+                        _learn(own, squares, paths[a: a + _STEP_ROWS], features[a: a + _STEP_ROWS], prior, rate)
+                    read += len(paths)
             if read:
                 parts = np.array_split(own, 40)
                 yield pa.RecordBatch.from_arrays(
@@ -260,49 +328,47 @@ def score_texts(docs: DataFrame) -> DataFrame:
     training texts every word is unknown.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text", "learn", F.xxhash64("doc_id", "text").alias("key"))
-    frequent, size = _common_words(docs)
-    rare, common, rare_words, rare_total = _rare_sums(docs, frequent, max(1, -(-size // _RANGE_BYTES)))
+    frequent = _common_words(docs)
+    rare, common, rare_words, rare_total = _rare_sums(docs, frequent)
     ends = docs.filter("learn").count()
-    weights = docs.sparkSession.sparkContext.broadcast(train(docs, frequent))
+    leaves = (_RARE << 4 * _digits(frequent.ranges)) + np.arange(frequent.ranges)
+    counts = np.concatenate((common, [ends], np.full(frequent.ranges, rare_total / frequent.ranges))) + 0.1
+    prior = _prior(np.concatenate((frequent.paths, [_END], leaves)), counts)
+    weights = docs.sparkSession.sparkContext.broadcast(train(docs, frequent, prior))
     tokens = rare_total + int(common.sum()) + ends
     distinct = rare_words + int((common > 0).sum()) + (ends > 0)
     floor = np.log10(tokens + 0.1 * (distinct + 1))
-    in_model = int(common[frequent.numbers > 0].sum()) + ends
-    others = np.log10(tokens - in_model + 0.1 * (distinct - int((common[frequent.numbers > 0] > 0).sum()) - (ends > 0) + 1))
     logs = np.log10(common + 0.1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list[np.ndarray]] = [[], [], [], [], []]
+            columns: list[list[np.ndarray]] = [[], [], [], []]
             for block in hashed_words(batch.column(2)):
                 rows = len(block.bounds) - 1
-                ids, features, owner = _examples(block, frequent, np.ones(rows, dtype=bool))
+                paths, features, owner = _examples(block, frequent)
                 places = _places(block.words, frequent)
                 words = np.repeat(np.arange(rows), np.diff(block.bounds))
                 hit = places >= 0
-                loose = hit & (frequent.numbers[places] == 0) if len(logs) else hit
                 for column, values in zip(columns, (
                         np.diff(block.bounds) + 1, np.bincount(words[hit], common[places[hit]] > 0, rows),
-                        np.bincount(words[hit], logs[places[hit]], rows), np.bincount(words[loose], logs[places[loose]], rows),
-                        (np.bincount(owner, log_probabilities(weights.value, ids, features), rows) / np.log(10)
-                         - others * np.bincount(owner, ids == _UNKNOWN, rows)))):
+                        np.bincount(words[hit], logs[places[hit]], rows),
+                        np.bincount(owner, log_probabilities(weights.value, paths, features, prior), rows) / np.log(10))):
                     column.append(values.astype(np.float64))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), *[pa.array(np.concatenate(c) if c else [], pa.float64()) for c in columns]],
-                                             ["key", "doc_id", "learn", "n", "seen", "base", "loose", "model"])
+                                             ["key", "doc_id", "learn", "n", "seen", "base", "head"])
 
     scored = docs.select("key", "doc_id", "text", "learn").mapInArrow(
-        run, "key long, doc_id long, learn boolean, n double, seen double, base double, loose double, model double")
+        run, "key long, doc_id long, learn boolean, n double, seen double, base double, head double")
     scored = stored(scored, "scored-texts")
     copies = scored.groupBy("key").agg(F.count("*").alias("copies"))  # repeated rows have added up in the rare words' sums
-    rare = copies.join(rare, "key").select("key", (F.col("logs") / F.col("copies")).alias("logs"), (F.col("known") / F.col("copies")).alias("known"))
+    rare = copies.join(rare, "key").select("key", *[(F.col(c) / F.col("copies")).alias(c) for c in ("logs", "known", "model")])
     rows = scored.join(rare, "key", "left")
-    logs_of_rare = F.coalesce("logs", F.lit(0.0))
     end_log = float(np.log10(ends + 0.1))
     return rows.select(
         "doc_id", "learn", F.col("n").cast("long").alias("n_tokens"),
         F.round(F.col("seen") + F.coalesce("known", F.lit(0.0)) + int(ends > 0)).cast("long").alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + logs_of_rare + end_log - F.col("n") * float(floor)).alias("base_score"),
-        (F.col("model") + F.col("loose") + logs_of_rare).alias("score"))
+        F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") + F.coalesce("logs", F.lit(0.0)) + end_log - F.col("n") * float(floor)).alias("base_score"),
+        (F.col("head") + F.coalesce("model", F.lit(0.0))).alias("score"))
 
 
 def score_corpus(spark: SparkSession, root: str) -> DataFrame:

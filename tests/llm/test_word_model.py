@@ -37,3 +37,12 @@ def test_without_rows_or_training_texts(spark):
     docs = spark.createDataFrame(corpus()[:6], "doc_id long, text string, learn boolean")
     assert score_texts(docs.limit(0)).count() == 0
     assert all(r.n_known == 0 for r in score_texts(docs.selectExpr("doc_id", "text", "false as learn")).collect())
+
+
+def test_context_tells_rare_words_apart(spark):
+    """Made-up pairs of words, each too rare to be counted in place: the first of a pair foretells the second."""
+    draw = random.Random(9)
+    rows = [(i, " ".join(f"key{k} value{k}" for k in (draw.randrange(3000) for _ in range(40))), i % 10 != 0) for i in range(1500)]
+    held = [r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect() if not r.learn]
+    tokens = sum(r.n_tokens for r in held)
+    assert sum(r.score - r.base_score for r in held) / tokens > 0.5
