@@ -3,7 +3,8 @@
 Words carry log-odds of standing in toxic rather than other documents, smoothed
 by a Dirichlet prior that follows the words' overall frequency; an inflected form
 that was not seen often enough has the log-odds of its first letters. All other
-words count slightly against toxicity. One pass over a text then finds every
+words count slightly against toxicity, and a word's repeats within one passage count
+less and less. One pass over a text then finds every
 segment whose sum no longer or shorter segment beats. How high the best segment
 of a harmless text climbs by chance follows an extreme-value distribution that
 grows with the logarithm of the text's length, so a document's score compares its
@@ -99,6 +100,24 @@ def _apart(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(ids.select("doc_id").distinct()), "doc_id")
 
 
+def _faded(words: list[int], odds: list[float], losses: list[float]) -> list[float]:
+    """Odds of known words in a row, where the n-th use of a word in a passage has an n-th of its odds.
+
+    A new passage starts where the other words before a known one (``losses``) cost
+    all that the passage had, or more than the word can make up for.
+    """
+    out, uses, level = [], {}, 0.0
+    for word, score, loss in zip(words, odds, losses):
+        if loss >= min(level, score):
+            uses, level = {}, 0.0
+        else:
+            level -= loss
+        uses[word] = uses.get(word, 0) + 1
+        out.append(score / uses[word])
+        level += out[-1]
+    return out
+
+
 def _passages(texts: pa.Array, model: ToxicityModel) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
     """Per text its number of words and its toxic passages (first word, end, sum)."""
     for block in hashed_words(texts, _GAPS, _STEM_BYTES):
@@ -109,12 +128,11 @@ def _passages(texts: pa.Array, model: ToxicityModel) -> Iterator[tuple[int, list
             if a == b:
                 yield end - first, []
                 continue
-            # Runs of other words between the known ones are one item each; a repeated word tells nothing new.
+            # Runs of other words between the known ones are one item each.
             places = (known[a:b] - first).tolist()
-            fresh = np.zeros(b - a)
-            fresh[np.unique(block.words[known[a:b]], return_index=True)[1]] = 1
-            items = [x for place, last, score in zip(places, [-1, *places], (odds[a:b] * fresh).tolist())
-                     for x in ((place - last - 1) * model.other, score)]
+            runs = [(place - last - 1) * model.other for place, last in zip(places, [-1, *places])]
+            scores = _faded(block.words[known[a:b]].tolist(), odds[a:b].tolist(), [-run for run in runs])
+            items = [x for pair in zip(runs, scores) for x in pair]
             yield end - first, [(places[s // 2], places[(e - 1) // 2] + 1, total) for s, e, total in best_segments(items)]
 
 

@@ -2,9 +2,12 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from tablelearn.llm.toxicity import best_segments, fit_toxicity, in_holdout, score_toxicity
+from tablelearn.llm.toxicity import ToxicityModel, best_segments, fit_toxicity, in_holdout, score_toxicity
+from tablelearn.llm.words import hashed_words
 
 
 def plain_segments(scores):
@@ -57,3 +60,15 @@ def test_without_labels_nothing_is_toxic(spark):
     model = fit_toxicity(docs, labels.limit(0))
     assert all(r.score < 0.5 for r in score_toxicity(docs, model).collect())
     assert score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_repeats_count_less_and_later_passages_afresh(spark):
+    """Made-up texts with one known word: alone, five times close together, and in two places far apart."""
+    term = next(hashed_words(pa.array(["vilex"]))).words
+    model = ToxicityModel(term, np.array([7.0]), -0.02, 1.0, 0.0)
+    filler = "na " * 30
+    texts = ["vilex " + filler * 5, ("vilex " + filler) * 5, "vilex " + filler * 20 + "vilex"]
+    rows = score_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    once, often, apart = ([p.odds for p in r.passages] for r in sorted(rows, key=lambda r: r.doc_id))
+    assert once == [7.0] and apart == [7.0, 7.0]
+    assert len(often) == 1 and 10 < often[0] < 5 * 7
