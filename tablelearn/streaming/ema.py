@@ -1,16 +1,16 @@
 """Exponential moving averages of keyed readings as they stream in.
 
-State per key holds the committed average (all readings whose event time is
-below the watermark, folded in ``(ts, reading_id)`` order) and a buffer of the
-readings above it. Because every later reading must carry an event time at
-or above the watermark, committed readings are final; a late reading inside
-the watermark delay is placed by its event time, and repeated deliveries are
-recognised by ``reading_id`` in the buffer. The buffer is bounded by the
-arrival rate of a key times the watermark delay.
-
-Each update emits the key's current average with a version number; the sink
-is a file sink, exactly once across restarts through its checkpoint, and the
-latest version per key is the result.
+The state is cut into time slices of each key. A slice keeps its readings and
+can be summed up in a few numbers that merge with those of its neighbours: how
+many readings it has, their average started from zero, and its first value. So
+a reading may arrive at any time, however late: it changes its own slice and
+nothing else. Repeated deliveries carry the same time, so the slice knows them
+by ``reading_id``.
+
+Every change of a slice appends its new summary, with a version number, to a
+file sink that is exactly once across restarts through its checkpoint. The
+averages are the merged latest summaries. The state grows with the distinct
+readings; on a cluster, keep it in the RocksDB state store.
 """
 
 from __future__ import annotations
@@ -19,103 +19,78 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tablelearn.operators.runs import decayed_sums
 from tablelearn.session import fresh_folder, fresh_output
 from tablelearn.sources.tables import table_stream
 
-OUTPUT_SCHEMA = "key string, ema double, last_ts timestamp, readings long, version long"
-STATE_SCHEMA = ("ema double, n long, last_ts long, version long, late long, "
-                "buf_ts array<long>, buf_id array<long>, buf_v array<double>")
+SLICE_SECONDS = 86_400
 
+SUMMARY_SCHEMA = "key string, slice long, readings long, first_value double, average double, last_ts timestamp, version long"
+STATE_SCHEMA = "version long, ts array<long>, ids array<long>, vals array<double>"
 
-def _micros(col: pd.Series) -> np.ndarray:
-    if pd.api.types.is_datetime64_any_dtype(col):
-        return col.astype("datetime64[us]").astype("int64").to_numpy()
-    return np.array([pd.Timestamp(v).value // 1000 for v in col], dtype=np.int64)
 
-
-def _fold(ema: float | None, n: int, values: np.ndarray, decay: float) -> tuple[float | None, int]:
-    for v in values:
-        ema = float(v) if n == 0 else (1.0 - decay) * float(v) + decay * ema
-        n += 1
-    return ema, n
-
-
-def ema_updates(decay: float):
-    """The per-key state function for ``applyInPandasWithState``."""
+def _slice_updates(decay: float):
+    """The state function of one key's slice for ``applyInPandasWithState``."""
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            ema, n, last_ts, version, late, bts, bid, bv = state.get
-            ema = None if n == 0 else ema
-            bts, bid, bv = list(bts or []), list(bid or []), list(bv or [])
-        else:
-            ema, n, last_ts, version, late, bts, bid, bv = None, 0, None, 0, 0, [], [], []
-        horizon = state.getCurrentWatermarkMs() * 1000
-        seen = set(bid)
-        for pdf in batches:
-            pdf = pdf[pdf["value"].notna()]
-            for t, i, v in zip(_micros(pdf["ts"]), pdf["reading_id"].to_numpy(), pdf["value"].to_numpy()):
-                if n > 0 and t < horizon:
-                    late += 1
-                    continue
-                if int(i) in seen:
-                    continue
-                seen.add(int(i))
-                bts.append(int(t))
-                bid.append(int(i))
-                bv.append(float(v))
-        order = sorted(range(len(bts)), key=lambda j: (bts[j], bid[j]))
-        bts, bid, bv = [bts[j] for j in order], [bid[j] for j in order], [bv[j] for j in order]
-        cut = 0
-        while cut < len(bts) and bts[cut] < horizon:
-            cut += 1
-        ema, n = _fold(ema, n, np.array(bv[:cut]), decay)
-        if cut:
-            last_ts = bts[cut - 1]
-        bts, bid, bv = bts[cut:], bid[cut:], bv[cut:]
-        current, count = _fold(ema, n, np.array(bv), decay)
-        shown_ts = bts[-1] if bts else last_ts
-        version += 1
-        state.update((ema if n else None, n, last_ts, version, late, bts, bid, bv))
-        if count:
-            yield pd.DataFrame({"key": [key[0]], "ema": [current], "last_ts": [pd.Timestamp(shown_ts, unit="us")],
-                                "readings": [count], "version": [version]})
+        version, *kept = state.get if state.exists else (0, [], [], [])
+        parts = [pd.DataFrame({"ts": np.asarray(kept[0], dtype="int64"), "reading_id": np.asarray(kept[1], dtype="int64"), "value": np.asarray(kept[2], dtype=float)})]
+        rows = pd.concat(parts + [pdf[["ts", "reading_id", "value"]] for pdf in batches], ignore_index=True)
+        rows = rows.drop_duplicates("reading_id").sort_values(["ts", "reading_id"])
+        if len(rows) == len(parts[0]):
+            return
+        ts, ids, values = rows["ts"].to_numpy(), rows["reading_id"].to_numpy(), rows["value"].to_numpy(dtype=float)
+        state.update((version + 1, ts.tolist(), ids.tolist(), values.tolist()))
+        yield pd.DataFrame({"key": [key[0]], "slice": [key[1]], "readings": [len(rows)], "first_value": [values[0]],
+                            "average": [decayed_sums(values, np.arange(len(rows)), decay)[-1]],
+                            "last_ts": [pd.Timestamp(int(ts[-1]), unit="us")], "version": [version + 1]})
 
     return update
 
 
-def ema_stream(readings: DataFrame, decay: float = 0.5, delay: str = "1 day") -> DataFrame:
-    """The streaming update table of ``readings`` (a streaming DataFrame)."""
+def slice_summaries(readings: DataFrame, decay: float = 0.5, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+    """The stream of changed slices of ``readings`` (a streaming DataFrame)."""
     if not 0.0 <= decay < 1.0:
         raise ValueError("decay must lie in [0, 1)")
-    rows = readings.select("key", "reading_id", "ts", "value").withWatermark("ts", delay)
-    return rows.groupBy("key").applyInPandasWithState(
-        ema_updates(decay), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    part = F.floor(F.unix_seconds("ts") / slice_seconds).cast("long").alias("slice")
+    rows = readings.filter("value IS NOT NULL").select("key", part, F.unix_micros("ts").alias("ts"), "reading_id", "value")
+    return rows.groupBy("key", "slice").applyInPandasWithState(
+        _slice_updates(decay), SUMMARY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
-def run_ema_stream(readings: DataFrame, sink: str, checkpoint: str, decay: float = 0.5, delay: str = "1 day",
+def run_ema_stream(readings: DataFrame, sink: str, checkpoint: str, decay: float = 0.5, slice_seconds: int = SLICE_SECONDS,
                    available_now: bool = True):
     """Start the stream into a Parquet file sink; with ``available_now`` it stops
     once every available input is processed. Returns the streaming query."""
-    writer = ema_stream(readings, decay, delay).writeStream.format("parquet").option("path", sink).option(
+    writer = slice_summaries(readings, decay, slice_seconds).writeStream.format("parquet").option("path", sink).option(
         "checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def latest_averages(updates: DataFrame) -> DataFrame:
-    """The newest emitted average per key."""
-    best = updates.groupBy("key").agg(F.max_by(F.struct("ema", "last_ts", "readings"), "version").alias("b"))
-    return best.select("key", "b.ema", "b.last_ts", "b.readings")
+def latest_averages(summaries: DataFrame, decay: float = 0.5) -> DataFrame:
+    """Each key's current average, merged from the latest summary of each of its
+    slices. ``decay`` must be the one that the stream ran with."""
+    latest = summaries.groupBy("key", "slice").agg(F.max_by(F.struct("readings", "first_value", "average", "last_ts"), "version").alias("s"))
+    later = Window.partitionBy("key").orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    slices = latest.select("key", "slice", "s.*").withColumn("later", F.coalesce(F.sum("readings").over(later), F.lit(0)))
+
+    def faded(value: str, readings: str):
+        return F.expr(f"{value} * power(double({decay!r}), double({readings}))")
+
+    merged = slices.groupBy("key").agg(
+        F.sum(faded("average", "later")).alias("ema"), F.min_by("first_value", "slice").alias("first_value"),
+        F.max("last_ts").alias("last_ts"), F.sum("readings").alias("readings"))
+    return merged.select("key", (F.col("ema") + faded("first_value", "readings")).alias("ema"), "last_ts", "readings")
 
 
 def ema_stream_job(spark: SparkSession, root: str, decay: float = 0.5) -> DataFrame:
-    """Stream the readings table through the keyed state and return the final averages."""
+    """Stream the readings table through the keyed slices and return the final averages."""
     source = table_stream(spark, root, "readings")
     sink = fresh_output(spark, "ema_stream")
     run_ema_stream(source, sink, fresh_folder(spark, "ema_stream"), decay).awaitTermination()
-    return latest_averages(spark.read.parquet(sink))
+    return latest_averages(spark.read.parquet(sink), decay)

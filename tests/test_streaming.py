@@ -70,6 +70,28 @@ def test_ema_stream_equals_batch_across_restart(spark, sf01):
         assert g.readings == r.n and g.last_ts == r.b.ts
 
 
+def test_a_reading_may_arrive_a_month_late(spark):
+    """After a restart a repeat and a reading from 40 days before arrive; both land in their own slice."""
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    source, sink, ckpt = (os.path.join(scratch, name) for name in ("source", "sink", "ckpt"))
+    day = F.timestamp_seconds(F.lit(1_772_323_200) + F.col("id") * 43_200)
+    rows = spark.range(100).select(F.col("id").alias("reading_id"), F.lit("k").alias("key"), day.alias("ts"), F.sqrt("id").alias("value"))
+
+    def deliver(some):
+        some.coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(rows.schema).parquet(source)
+        ema_stream.run_ema_stream(stream, sink, ckpt, decay=0.9).awaitTermination()
+
+    deliver(rows.filter("reading_id != 20"))
+    deliver(rows.filter("reading_id IN (20, 50)"))
+    want = runs.ema(rows, 0.9).orderBy(F.desc("ts")).first()
+    got = ema_stream.latest_averages(spark.read.parquet(sink), 0.9).collect()
+    assert len(got) == 1 and got[0].readings == 100 and got[0].last_ts == want.ts
+    assert got[0].ema == pytest.approx(want.ema, rel=1e-12)
+    changed = spark.read.parquet(sink).groupBy("slice").count().filter("count > 1").count()
+    assert changed == 1
+
+
 def test_tracker_stream_equals_batch_load_across_restart(spark, sf01):
     scratch, source, files = _staged(sf01, "scalar_log", "logged_at")
     store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
