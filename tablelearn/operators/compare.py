@@ -105,9 +105,12 @@ def leaderboard_job(spark, root):
     return leaderboard(_metric_log(spark, root))
 
 
-def select_results_job(spark, root, names=("logistic_regression", "svc")):
-    """The metric values of the named methods; an unknown name is an error."""
-    return select_methods(_metric_log(spark, root), names).select(
+def select_results_job(spark, root, names=None):
+    """The metric values of the named methods, by default the first two by name; an unknown name is an error."""
+    values = _metric_log(spark, root)
+    if names is None:
+        names = [row.method for row in values.select("method").distinct().orderBy("method").limit(2).collect()]
+    return select_methods(values, names).select(
         "result_id", "experiment", "metric", "method", "repeat", "value"
     )
 
@@ -147,7 +150,7 @@ SELECT experiment, metric, method, mean, std, score, rk::INTEGER AS rank, rk = 1
 
 SELECT_RESULTS_SQL = """
 SELECT result_id, experiment, metric, method, repeat, value FROM metric_log
-WHERE method IN ('logistic_regression', 'svc')
+WHERE method IN (SELECT DISTINCT method FROM metric_log ORDER BY method COLLATE "C" LIMIT 2)
 """
 
 MERGE_RESULTS_SQL = f"""

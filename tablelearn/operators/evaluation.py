@@ -5,7 +5,8 @@ are one grouped aggregation with partial aggregation before the shuffle; AUC
 and ROC points need value order and go through :mod:`tablelearn.operators.ranks`.
 
 Signs say which direction is better: +1 for ``acc``, ``auc``, ``f1_score``,
-``r2_score`` and ``correlation``, -1 for every other metric.
+``r2_score`` and ``correlation``, the registered sign for a user's metric, and
+-1 for every other one.
 """
 
 from __future__ import annotations
@@ -26,8 +27,12 @@ POSITIVE_METRICS = ("acc", "auc", "f1_score", "r2_score", "correlation")
 
 
 def metric_sign(metric: Column | str) -> Column:
+    """The direction in which a metric is better; a registered metric's own sign counts first."""
     m = F.col(metric) if isinstance(metric, str) else metric
-    return F.when(m.isin(*POSITIVE_METRICS), F.lit(1.0)).otherwise(F.lit(-1.0))
+    sign = F.when(m.isin(*POSITIVE_METRICS), F.lit(1.0)).otherwise(F.lit(-1.0))
+    for spec in _REGISTRY.values():
+        sign = F.when(m == spec.name, F.lit(spec.sign)).otherwise(sign)
+    return sign
 
 
 def nan_if(cond: Column, value: Column) -> Column:
@@ -293,6 +298,10 @@ def register_metric(name: str, sign: float, requires_prob: bool = False, **confi
     return wrap
 
 
+def unregister_metric(name: str) -> None:
+    _REGISTRY.pop(name, None)
+
+
 def registered_metric(name: str) -> MetricSpec | None:
     return _REGISTRY.get(name)
 

@@ -12,6 +12,7 @@ accuracy (the highest such cut on a tie) and predict 1 where ``p >= cut``.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -229,10 +230,13 @@ def materialize(rows: DataFrame, *columns: str) -> DataFrame:
 
 def tune_threshold(scores: DataFrame) -> float:
     """The training cut maximizing accuracy over rows with ``score`` and 0/1 ``label``.
+    Where all labels agree, the cut below or above all scores predicts that label.
     The model is applied once, in the count of rows per distinct score, which the
     running sums materialize before reading it again."""
-    best = best_cut(scores.withColumn("__g", F.lit(1)), "acc", ["__g"]).first()
-    return float(best["threshold"])
+    cut = float(best_cut(scores.withColumn("__g", F.lit(1)), "acc", ["__g"]).first()["threshold"])
+    if math.isnan(cut):
+        return -math.inf if scores.select("label").first()["label"] == 1 else math.inf
+    return cut
 
 
 def _fit_classifier(rows: DataFrame, objective: Objective, rule: str, signed: bool, **train) -> LinearModel:

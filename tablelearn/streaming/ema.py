@@ -27,7 +27,7 @@ from tablelearn.operators.runs import decayed_sums
 from tablelearn.session import fresh_folder, fresh_output
 from tablelearn.sources.tables import table_stream
 
-SLICE_SECONDS = 86_400
+SLICE_SECONDS = 7 * 86_400
 
 SUMMARY_SCHEMA = "key string, slice long, readings long, first_value double, average double, last_ts timestamp, version long"
 STATE_SCHEMA = "version long, ts array<long>, ids array<long>, vals array<double>"
@@ -38,15 +38,17 @@ def _slice_updates(decay: float):
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         version, *kept = state.get if state.exists else (0, [], [], [])
-        parts = [pd.DataFrame({"ts": np.asarray(kept[0], dtype="int64"), "reading_id": np.asarray(kept[1], dtype="int64"), "value": np.asarray(kept[2], dtype=float)})]
-        rows = pd.concat(parts + [pdf[["ts", "reading_id", "value"]] for pdf in batches], ignore_index=True)
-        rows = rows.drop_duplicates("reading_id").sort_values(["ts", "reading_id"])
-        if len(rows) == len(parts[0]):
+        frames = list(batches)
+        ts, ids, values = (np.concatenate([np.asarray(old, dtype=kind), *[pdf[name].to_numpy(kind) for pdf in frames]])
+                           for old, name, kind in zip(kept, ("ts", "reading_id", "value"), ("int64", "int64", "float64")))
+        distinct = np.unique(ids, return_index=True)[1]
+        if len(distinct) == len(kept[0]):
             return
-        ts, ids, values = rows["ts"].to_numpy(), rows["reading_id"].to_numpy(), rows["value"].to_numpy(dtype=float)
+        order = distinct[np.lexsort((ids[distinct], ts[distinct]))]
+        ts, ids, values = ts[order], ids[order], values[order]
         state.update((version + 1, ts.tolist(), ids.tolist(), values.tolist()))
-        yield pd.DataFrame({"key": [key[0]], "slice": [key[1]], "readings": [len(rows)], "first_value": [values[0]],
-                            "average": [decayed_sums(values, np.arange(len(rows)), decay)[-1]],
+        yield pd.DataFrame({"key": [key[0]], "slice": [key[1]], "readings": [len(order)], "first_value": [values[0]],
+                            "average": [decayed_sums(values, np.arange(len(order)), decay)[-1]],
                             "last_ts": [pd.Timestamp(int(ts[-1]), unit="us")], "version": [version + 1]})
 
     return update

@@ -3,6 +3,7 @@ from pyspark.sql import Row
 
 from tablelearn.operators import compare as cp
 from tablelearn.operators import search_space as ss
+from tablelearn.operators.evaluation import register_metric, unregister_metric
 from tests.oracle import assert_same
 
 CASES = [
@@ -52,6 +53,26 @@ def test_select_then_merge_round_trip(spark):
     assert merged["a"].score == pytest.approx(0.6 - 0.1)
 
 
+def test_results_of_the_first_two_methods_by_name(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/metric_log.parquet")
+    names = sorted({row.method for row in log.select("method").collect()}, key=str.encode)[:2]
+    picked = cp.select_results_job(spark, sf001)
+    assert sorted(row.method for row in picked.collect()) == sorted(row.method for row in log.collect() if row.method in names)
+
+
+def test_a_user_metric_ranks_by_its_own_sign(spark):
+    values = _values(spark, [("yield", "a", 0, 1.0), ("yield", "b", 0, 2.0), ("acc", "a", 0, 1.0), ("acc", "b", 0, 2.0)])
+    first = lambda: {r.metric: r.method for r in cp.leaderboard(values).filter("best").collect()}
+    assert first() == {"yield": "a", "acc": "b"}
+    register_metric("yield", sign=1.0)(lambda config: [])
+    register_metric("acc", sign=-1.0)(lambda config: [])
+    try:
+        assert first() == {"yield": "b", "acc": "a"}
+    finally:
+        unregister_metric("yield")
+        unregister_metric("acc")
+
+
 def test_grid_size_of_nested_choices(spark):
     # Eleven 2-way, two 3-way and one 4-way choice: 2**11 * 9 * 4 candidates.
     params = [f"p{i:02d}" for i in range(14)]

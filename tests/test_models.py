@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.operators import kernels
+from tablelearn.operators.linear_models import fit_linear_svc, fit_logistic_regression
 from tablelearn.plans import custom_jobs, model_jobs
 from tablelearn.sources.tables import classification_rows, regression_rows
 from tests.oracle import assert_same
@@ -118,3 +119,12 @@ def test_gradient_training_records_every_step_and_lowers_the_loss(spark, sf01):
         assert len(part) == 5 * math.ceil(rows[model] / 32)
         by_epoch = part.groupby("epoch")["loss"].mean()
         assert by_epoch.iloc[-1] < by_epoch.iloc[0], (model, rule)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_class_predicts_that_class(spark, label):
+    rows = spark.range(60).select(
+        F.col("id").alias("row_id"), F.array(F.sin("id"), F.cos("id")).alias("features"), F.lit(label).alias("label"))
+    for fit in (fit_logistic_regression, fit_linear_svc, kernels.fit_kernel_svc):
+        predicted = rows.select(fit(rows, epoch=2).prediction().alias("p")).distinct().collect()
+        assert [r.p for r in predicted] == [label], fit

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import bayes_jobs, polynomial, prepare
 from tablelearn.sources import text
+from tablelearn.sources.published import publish, published
+from tablelearn.sources.tables import read_table
 from tablelearn.sources.tables import classification_rows
 from tests.oracle import assert_same
 
@@ -43,13 +45,21 @@ def test_price_lines_parse(spark):
 
 
 def test_load_price_text_rerun_replaces(spark, sf01):
-    first = text.load_price_text(spark, sf01).count()
-    again = text.load_price_text(spark, sf01)
-    assert again.count() == first
-    folder = again.inputFiles()[0].split("/price_text/")[0] + "/price_text/*/price_dataset"
-    assert spark.read.parquet(folder).count() == first
-    assert again.select("line_id").distinct().count() == first
-    assert_same(again, text.LOAD_PRICE_TEXT_SQL, sf01, key_cols=["line_id"])
+    text.load_price_text(spark, sf01)
+    assert_same(text.load_price_text(spark, sf01), text.LOAD_PRICE_TEXT_SQL, sf01, key_cols=["line_id"])
+    assert_same(published(spark, "price_text", "rows"), text.LOAD_PRICE_TEXT_SQL, sf01, key_cols=["line_id"])
+    lines = read_table(spark, sf01, "price_lines").filter(r"line RLIKE '[^ \t\r]'").count()
+    assert published(spark, "price_text", "rows").count() + published(spark, "price_text", "quarantine").count() == lines
+
+
+def test_an_interrupted_run_is_never_read(spark):
+    publish(spark, "numbers", {"a": spark.range(3), "b": spark.range(4)})
+    broken = spark.range(5).select(F.raise_error(F.lit("interrupted")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="interrupted"):
+        publish(spark, "numbers", {"a": spark.range(9), "b": broken})
+    assert published(spark, "numbers", "a").count() == 3
+    publish(spark, "numbers", {"a": spark.range(6), "b": spark.range(4)})
+    assert published(spark, "numbers", "a").count() == 6
 
 
 def test_holdout_split_is_repeatable_and_balanced(spark):
