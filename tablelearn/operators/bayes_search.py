@@ -1,219 +1,183 @@
-"""Bayesian proposals of the next candidates of a search, resumable from its trial history.
-
-Recorded trials are reduced on Spark to one score per (search, candidate):
-the sum over the search's metrics of ``s*mean - std`` over repeats (``s`` = +1
-for acc/auc, -1 for errors). Each search is then a group of
-``applyInPandas``: its candidates are placed in the unit cube of a finite
-space (each choice at ``i/(k-1)``, numbers snapped to the nearest choice), a
-Gaussian process with a Matern 5/2 kernel is fitted to the normalized
-scores, and candidates are proposed one after another by the upper
-confidence bound ``mu + kappa*sigma`` over the unprobed points of the space.
-Each proposal joins the history with its predicted mean before the next one
-is chosen. Because scores are aggregated per snapped candidate first, a
-search's group holds at most the size of the space, however many trials it
-recorded.
+"""Bayesian search: the next settings to try, from the scores of those tried before.
+
+A Gaussian process with a Matern 5/2 kernel is fitted to the scores in the unit
+cube of the space. An acquisition rule says how promising a point is:
+
+``ucb``  predicted score plus ``kappa`` standard deviations
+``ei``   expected improvement over the best score so far
+``poi``  probability of such an improvement
+
+Its maximum is searched over the whole space, ranges included. Recorded
+searches are continued on Spark, each search and metric on its own, since the
+scores of different metrics cannot be compared.
 """
 
 from __future__ import annotations
 
-import itertools
 import json
+import math
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.evaluation import metric_sign
-from tablelearn.operators.search import typed_value
+from tablelearn.operators.compare import method_scores
+from tablelearn.operators.spaces import Space, space_of_rows
 from tablelearn.sources.tables import read_table
 
-PROPOSAL_SCHEMA = "search_id string, proposal int, params string, mean double, std double, acquisition double"
-
-
-def space_choices(space: DataFrame, grid: str) -> dict[str, list]:
-    """The typed choices of every parameter of a finite choice space, by name."""
-    rows = space.filter((F.col("grid") == grid) & (F.col("dist") == "choice")).collect()
-    return {r["param"]: [typed_value(c, r["kind"]) for c in r["choices"]] for r in sorted(rows, key=lambda r: r["param"])}
-
-
-def _embed(value) -> np.ndarray:
-    if isinstance(value, (list, tuple)):
-        return np.array([len(value), np.log2(1 + np.mean(value)) if len(value) else 0.0])
-    if isinstance(value, bool):
-        return np.array([float(value)])
-    if isinstance(value, (int, float)):
-        return np.array([np.log10(abs(value) + 1e-12) if 0 < abs(value) < 1 else float(value)])
-    return None
-
-
-def snap(value, choices: list) -> int:
-    """Index of the nearest choice: equal values first, then nearest by a numeric embedding."""
-    for i, c in enumerate(choices):
-        if c == value:
-            return i
-    v = _embed(value)
-    if v is None:
-        return 0
-    dists = [float(np.sum((_embed(c) - v) ** 2)) if _embed(c) is not None and len(_embed(c)) == len(v) else np.inf
-             for c in choices]
-    return int(np.argmin(dists))
-
-
-def _matern52(a: np.ndarray, b: np.ndarray, length: float) -> np.ndarray:
-    d = np.sqrt(np.maximum(((a[:, None, :] - b[None, :, :]) ** 2).sum(-1), 0.0)) / length
-    s5 = np.sqrt(5.0) * d
-    return (1.0 + s5 + 5.0 / 3.0 * d * d) * np.exp(-s5)
-
-
-def _gp_fit(x: np.ndarray, y: np.ndarray, noise: float = 1e-6):
-    """Normalized targets; the length scale with the best marginal likelihood on a small grid."""
-    mu, sd = float(np.mean(y)), float(np.std(y)) or 1.0
-    z = (y - mu) / sd
-    best = None
-    for length in (0.05, 0.1, 0.2, 0.4, 0.8, 1.6):
-        k = _matern52(x, x, length) + noise * np.eye(len(x))
-        try:
-            chol = np.linalg.cholesky(k)
-        except np.linalg.LinAlgError:
-            continue
-        alpha = np.linalg.solve(chol.T, np.linalg.solve(chol, z))
-        ll = -0.5 * float(z @ alpha) - float(np.log(np.diag(chol)).sum())
-        if best is None or ll > best[0]:
-            best = (ll, length, chol, alpha)
-    _, length, chol, alpha = best
-    return length, chol, alpha, mu, sd
-
-
-def _gp_predict(model, x: np.ndarray, q: np.ndarray):
-    length, chol, alpha, mu, sd = model
-    ks = _matern52(q, x, length)
-    mean = ks @ alpha
-    v = np.linalg.solve(chol, ks.T)
-    var = np.maximum(1.0 - (v * v).sum(0), 1e-12)
-    return mean * sd + mu, np.sqrt(var) * sd
-
-
-def _cube(sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    grid = np.array(list(itertools.product(*[range(s) for s in sizes])), dtype=np.float64)
-    return grid, grid / np.maximum(np.array(sizes, dtype=np.float64) - 1.0, 1.0)
-
-
-def _best_free(x: np.ndarray, y: np.ndarray, grid: np.ndarray, cube: np.ndarray, probed: set, kappa: float):
-    """The unprobed cell with the highest upper confidence bound: (cell, mean, std, bound) or None."""
-    free = [i for i, g in enumerate(grid) if tuple(int(v) for v in g) not in probed]
-    if not free:
+PROPOSAL_SCHEMA = "search_id string, metric string, proposal int, params string, mean double, std double, acquisition double"
+# A surrogate is fitted to at most this many points; neighbours are merged beyond it.
+SURROGATE_POINTS = 1000
+_NORMAL_CDF = np.vectorize(lambda z: 0.5 * (1.0 + math.erf(z / math.sqrt(2.0))), otypes=[float])
+
+# ---------------------------------------------------------------- the surrogate
+
+
+def merged_points(x: np.ndarray, y: np.ndarray, most: int = SURROGATE_POINTS) -> tuple[np.ndarray, np.ndarray]:
+    """One mean score per distinct point; neighbours share a point while there are more than ``most``."""
+    for cells in (1 << 40, *(1 << bits for bits in range(7, -1, -1))):
+        _, cell = np.unique(np.round(x * cells), axis=0, return_inverse=True)
+        uses = np.bincount(cell.ravel())
+        if len(uses) <= most:
+            break
+    mean = lambda values: np.bincount(cell.ravel(), weights=values) / uses
+    return np.stack([mean(column) for column in x.T], axis=1), mean(y)
+
+
+def without_gaps(scores: np.ndarray) -> np.ndarray:
+    """Failed fits, whose score is not finite, count as the mean score so far: the search turns to better places."""
+    known = np.isfinite(scores)
+    return np.where(known, scores, scores[known].mean() if known.any() else 0.0)
+
+
+class Surrogate:
+    """Predicted scores and their deviations over the unit cube."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, noise: float = 1e-6) -> None:
+        self.x, self.shift, self.stretch = x, float(np.mean(y)), float(np.std(y)) or 1.0
+        z, best = (y - self.shift) / self.stretch, -math.inf
+        # The length scale with the best marginal likelihood.
+        for length in (0.05, 0.1, 0.2, 0.4, 0.8, 1.6):
+            lower = np.linalg.cholesky(self._kernel(x, length) + noise * np.eye(len(x)))
+            weights = np.linalg.solve(lower.T, np.linalg.solve(lower, z))
+            likelihood = -0.5 * float(z @ weights) - float(np.log(np.diag(lower)).sum())
+            if likelihood > best:
+                best, self.length, self.lower, self.weights = likelihood, length, lower, weights
+
+    def _kernel(self, points: np.ndarray, length: float) -> np.ndarray:
+        squares = (points**2).sum(1)[:, None] + (self.x**2).sum(1)[None, :] - 2 * points @ self.x.T
+        d = np.sqrt(5.0 * np.maximum(squares, 0.0)) / length
+        return (1.0 + d + d * d / 3.0) * np.exp(-d)
+
+    def predict(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        near = self._kernel(points, self.length)
+        spread = np.linalg.solve(self.lower, near.T)
+        deviation = np.sqrt(np.maximum(1.0 - (spread * spread).sum(0), 1e-12))
+        return near @ self.weights * self.stretch + self.shift, deviation * self.stretch
+
+
+def acquisition(rule: str, mean: np.ndarray, std: np.ndarray, best: float, kappa: float = 2.0, margin: float = 0.0) -> np.ndarray:
+    """How promising points are; ``ei`` and ``poi`` ask for an improvement by more than ``margin``."""
+    if rule == "ucb":
+        return mean + kappa * std
+    gain = mean - best - margin
+    if rule == "poi":
+        return _NORMAL_CDF(gain / std)
+    if rule == "ei":
+        return gain * _NORMAL_CDF(gain / std) + std * np.exp(-0.5 * (gain / std) ** 2) / math.sqrt(2.0 * math.pi)
+    raise ValueError(f"unknown acquisition rule {rule!r}; known: ucb, ei, poi")
+
+
+def next_point(space: Space, x: np.ndarray, y: np.ndarray, rng: np.random.Generator, rule: str = "ucb", kappa: float = 2.0,
+               margin: float = 0.0) -> tuple[np.ndarray, float, float, float] | None:
+    """The most promising new point with its predicted score, deviation and
+    acquisition; None if no new point was found.
+
+    Random points over the whole space come first, then ever closer neighbours
+    of the best ones.
+    """
+    tried = {point.tobytes() for point in np.round(x, 9) + 0.0}
+    if len(y):
+        x, y = merged_points(x, y)
+        surrogate, best = Surrogate(x, y), float(y.max())
+    found: list[tuple[float, np.ndarray, float, float]] = []
+
+    def consider(points: np.ndarray) -> None:
+        points = np.unique(space.whole(points), axis=0)
+        points = points[[point.tobytes() not in tried for point in np.round(points, 9) + 0.0]]
+        if len(points):
+            mean, std = surrogate.predict(points) if len(y) else (np.zeros(len(points)), np.ones(len(points)))
+            value = acquisition(rule, mean, std, best, kappa, margin) if len(y) else rng.random(len(points))
+            found.extend(zip(value.tolist(), points, mean.tolist(), std.tolist()))
+            found.sort(key=lambda entry: -entry[0])
+            del found[5:]
+
+    consider(rng.random((2000, space.size)))
+    for width in (0.2, 0.05, 0.01, 0.002):
+        if found:
+            centres = np.repeat([point for _, point, _, _ in found], 60, axis=0)
+            moved = rng.random(centres.shape) < max(0.3, 1.5 / space.size)
+            consider(np.clip(centres + moved * rng.normal(0.0, width, centres.shape), 0.0, 1.0))
+    if not found:
         return None
-    if len(x) >= 2:
-        mean, std = _gp_predict(_gp_fit(x, y), x, cube[free])
-    else:
-        mean, std = np.zeros(len(free)), np.ones(len(free))
-    acq = mean + kappa * std
-    j = int(np.argmax(acq))
-    return free[j], float(mean[j]), float(std[j]), float(acq[j])
-
-
-def propose(choices: dict[str, list], proposals: int = 3, kappa: float = 2.0):
-    """The per-search proposal function for ``applyInPandas``."""
-    names = list(choices)
-    sizes = [len(choices[n]) for n in names]
-    grid, cube = _cube(sizes)
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        search = pdf["search_id"].iloc[0]
-        idx = {}
-        for cell, score in zip(pdf["cell"], pdf["score"]):
-            if score is None or not np.isfinite(score):
-                continue
-            idx.setdefault(tuple(json.loads(cell)), []).append(float(score))
-        keys = sorted(idx)
-        x = np.array([[k[i] / max(sizes[i] - 1, 1) for i in range(len(names))] for k in keys], dtype=np.float64)
-        y = np.array([np.mean(idx[k]) for k in keys], dtype=np.float64)
-        probed = {k for k in keys}
-        out = []
-        for n in range(1, proposals + 1):
-            best = _best_free(x, y, grid, cube, probed, kappa)
-            if best is None:
-                break
-            cell, mean, std, acq = best
-            g = tuple(int(v) for v in grid[cell])
-            params = {names[i]: choices[names[i]][g[i]] for i in range(len(names))}
-            out.append((search, n, json.dumps(params, sort_keys=True), mean, std, acq))
-            probed.add(g)
-            x = np.vstack([x, cube[cell][None, :]]) if len(x) else cube[cell][None, :]
-            y = np.append(y, mean)
-        return pd.DataFrame(out, columns=["search_id", "proposal", "params", "mean", "std", "acquisition"])
+    value, point, mean, std = found[0]
+    return point, mean, std, value
 
-    return run
+
+# ---------------------------------------------------------------- one search at a time
 
 
 class BayesianSearch:
-    """Sequential search of a finite choice space for a user objective.
+    """Sequential search of ``space`` (see ``spaces``) for a user objective.
 
     ``objective(params) -> score`` (higher is better) is typically a Spark job:
-    fit on a table, evaluate, return a number. Only the proposal step runs on
-    the driver, over at most the size of the space. Earlier results are added
-    with ``register`` (which makes a search resumable from a trial table),
-    points to try first are queued with ``probe``, and ``maximize`` runs
-    ``init_points`` seeded random points and then ``iterations`` proposals."""
-
-    def __init__(self, objective, choices: dict[str, list], kappa: float = 2.0, seed: int = 0):
-        self.objective = objective
-        self.choices = choices
-        self.names = list(choices)
-        self.sizes = [len(choices[n]) for n in self.names]
-        self.grid, self.cube = _cube(self.sizes)
-        self.kappa = kappa
+    fit on a table, evaluate, return a number. Earlier results are added with
+    ``register``, which makes a search resumable from a trial table; points to
+    try first are queued with ``probe``; ``maximize`` runs ``init_points`` random
+    points and then ``iterations`` proposals. A fit may fail: its score is then NaN."""
+
+    def __init__(self, objective: Callable[[Any], float], space: Any, kappa: float = 2.0, seed: int = 0, rule: str = "ucb", margin: float = 0.0) -> None:
+        self.objective, self.space = objective, Space(space)
+        self.rule, self.kappa, self.margin = rule, kappa, margin
         self.rng = np.random.default_rng(seed)
-        self.cells: dict[tuple, list[float]] = {}
-        self.trials: list[tuple[dict, float]] = []
-        self.queue: list[dict] = []
+        self.trials: list[tuple[Any, float]] = []
+        self.queue: list[Any] = []
 
-    def _cell(self, params: dict) -> tuple:
-        return tuple(snap(params.get(n), self.choices[n]) for n in self.names)
-
-    def _params(self, cell: tuple) -> dict:
-        return {n: self.choices[n][int(c)] for n, c in zip(self.names, cell)}
-
-    def register(self, params: dict, score: float) -> None:
-        self.trials.append((dict(params), float(score)))
-        if np.isfinite(score):
-            self.cells.setdefault(self._cell(params), []).append(float(score))
+    def register(self, params: Any, score: float) -> None:
+        self.space.vector(params)
+        self.trials.append((params, float(score)))
 
     def register_history(self, history: DataFrame) -> None:
         """Add earlier results from a table of ``params`` (JSON text) and ``score``."""
         for r in history.select("params", "score").collect():
             self.register(json.loads(r["params"]), r["score"])
 
-    def probe(self, params: dict) -> None:
-        self.queue.append(dict(params))
+    def probe(self, params: Any) -> None:
+        self.queue.append(params)
 
-    def suggest(self) -> dict | None:
+    def suggest(self) -> Any | None:
         if self.queue:
             return self.queue.pop(0)
-        keys = sorted(self.cells)
-        x = np.array([[k[i] / max(self.sizes[i] - 1, 1) for i in range(len(self.names))] for k in keys])
-        y = np.array([np.mean(self.cells[k]) for k in keys])
-        best = _best_free(x.reshape(len(keys), len(self.names)), y, self.grid, self.cube, set(keys), self.kappa)
-        return None if best is None else self._params(tuple(int(v) for v in self.grid[best[0]]))
-
-    def _random(self) -> dict:
-        return self._params(tuple(int(self.rng.integers(s)) for s in self.sizes))
-
-    def maximize(self, init_points: int = 5, iterations: int = 20) -> tuple[dict, float]:
-        for _ in range(init_points):
-            params = self.queue.pop(0) if self.queue else self._random()
-            self.register(params, self.objective(params))
-        for _ in range(iterations):
-            params = self.suggest()
+        x = np.array([self.space.vector(params) for params, _ in self.trials]).reshape(len(self.trials), self.space.size)
+        y = without_gaps(np.array([score for _, score in self.trials], dtype=float))
+        found = next_point(self.space, x, y, self.rng, self.rule, self.kappa, self.margin)
+        return None if found is None else self.space.params(found[0])
+
+    def maximize(self, init_points: int = 5, iterations: int = 20) -> tuple[Any, float]:
+        for i in range(init_points + iterations):
+            random = i < init_points and not self.queue
+            params = self.space.params(self.rng.random(self.space.size)) if random else self.suggest()
             if params is None:
                 break
             self.register(params, self.objective(params))
         return self.best()
 
-    def best(self) -> tuple[dict, float]:
-        finite = [(p, s) for p, s in self.trials if np.isfinite(s)]
-        return max(finite, key=lambda t: t[1]) if finite else (None, float("nan"))
+    def best(self) -> tuple[Any, float]:
+        finite = [(p, s) for p, s in self.trials if math.isfinite(s)]
+        return max(finite, key=lambda t: t[1]) if finite else (None, math.nan)
 
     def history(self, spark: SparkSession) -> DataFrame:
         """The trials so far as ``trial, params, score``; written out, it resumes a search."""
@@ -221,40 +185,45 @@ class BayesianSearch:
         return spark.createDataFrame(rows, "trial int, params string, score double")
 
 
-def history_scores(trials: DataFrame) -> DataFrame:
-    """One score per (search, candidate): the sum over metrics of ``s*mean - std``."""
-    rows = trials.filter(F.col("value").isNotNull())
-    per_metric = rows.groupBy("search_id", "params", "metric").agg(
-        F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
-    summed = per_metric.groupBy("search_id", "params").agg(
-        F.sum(metric_sign("metric") * F.col("mean") - F.col("std")).alias("score"))
-    return summed.select("search_id", F.to_json("params").alias("params"), "score")
+# ---------------------------------------------------------------- all recorded searches
 
 
-def snapped_cells(choices: dict[str, list]):
-    """Row-local: each candidate's parameters as the indices of the nearest choices."""
-    names = list(choices)
+def propose(spaces: dict[str, Space], proposals: int, rule: str, kappa: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """The next candidates of one search and metric. Each joins the history with its
+    predicted score before the next one is chosen, so they differ."""
 
-    def run(batches):
-        for pdf in batches:
-            cells = [json.dumps([snap(json.loads(p).get(n), choices[n]) for n in names]) for p in pdf["params"]]
-            yield pd.DataFrame({"search_id": pdf["search_id"], "cell": cells, "score": pdf["score"]})
+    def run(scores: pd.DataFrame) -> pd.DataFrame:
+        search, metric, method = scores[["search_id", "metric", "method"]].iloc[0]
+        space = spaces[method]
+        x = np.array([space.vector(json.loads(p)) for p in scores["params"]]).reshape(len(scores), space.size)
+        y, rng = without_gaps(scores["score"].to_numpy(float)), np.random.default_rng(0)
+
+        def found() -> Iterator[tuple]:
+            nonlocal x, y
+            for number in range(1, proposals + 1):
+                point = next_point(space, x, y, rng, rule, kappa)
+                if point is None:
+                    return
+                yield search, metric, number, json.dumps(space.params(point[0]), sort_keys=True), *point[1:]
+                x, y = np.vstack([x, point[0]]), np.append(y, point[1])
+
+        return pd.DataFrame(found(), columns=["search_id", "metric", "proposal", "params", "mean", "std", "acquisition"])
 
     return run
 
 
-def bayesian_proposals(trials: DataFrame, choices: dict[str, list], proposals: int = 3, kappa: float = 2.0
-                       ) -> DataFrame:
-    """The next ``proposals`` candidates of every search. Candidates are snapped to
-    the space and averaged per cell before the per-search step, so a search's
-    group holds at most one row per point of the space."""
-    cells = history_scores(trials).filter(F.col("score").isNotNull() & ~F.isnan("score")).mapInPandas(
-        snapped_cells(choices), "search_id string, cell string, score double")
-    per_cell = cells.groupBy("search_id", "cell").agg(F.avg("score").alias("score"))
-    return per_cell.groupBy("search_id").applyInPandas(propose(choices, proposals, kappa), PROPOSAL_SCHEMA)
+def bayesian_proposals(trials: DataFrame, spaces: dict[str, Space], proposals: int = 3, rule: str = "ucb", kappa: float = 2.0) -> DataFrame:
+    """The next ``proposals`` candidates of every search and metric, inside the space of the search's method.
+
+    A candidate's repeats are reduced to one signed score on Spark first."""
+    known = trials.filter(F.col("method").isin(*spaces))
+    scores = method_scores(known, ("search_id", "metric", "method", "params")).withColumn("params", F.to_json("params"))
+    return scores.groupBy("search_id", "metric").applyInPandas(propose(spaces, proposals, rule, kappa), PROPOSAL_SCHEMA)
 
 
-def bayesian_search(spark: SparkSession, root: str, grid: str = "mlp_small", proposals: int = 3) -> DataFrame:
-    """Proposals for every recorded search over the finite network space."""
-    choices = space_choices(read_table(spark, root, "param_grid"), grid)
-    return bayesian_proposals(read_table(spark, root, "trials"), choices, proposals)
+def bayesian_search(spark: SparkSession, root: str, proposals: int = 3, rule: str = "ucb") -> DataFrame:
+    """The next candidates of every recorded search, for each of its metrics."""
+    parameters: dict[str, list] = {}
+    for row in read_table(spark, root, "trial_space").collect():
+        parameters.setdefault(row["method"], []).append(row)
+    return bayesian_proposals(read_table(spark, root, "trials"), {method: space_of_rows(rows) for method, rows in parameters.items()}, proposals, rule)

@@ -1,10 +1,15 @@
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.operators import bayes_search, search
+from tablelearn.operators.evaluation import register_metric, unregister_metric
 from tablelearn.operators.search_space import grid_candidates
+from tablelearn.operators.spaces import Range
+from tablelearn.plans import tuning_jobs
+from tablelearn.sources.published import published
 from tablelearn.sources.tables import read_table
 
 
@@ -42,42 +47,148 @@ def test_repeat_fit_gives_every_repeat(spark, sf01):
     assert (pdf.loc[pdf["metric"] == "auc", "value"] > 0.5).all()
 
 
-def test_bayesian_proposals_are_new_points_of_the_space(spark):
-    choices = {"lr": [0.001, 0.01, 0.1], "depth": [1, 2, 3, 4]}
-    rows = []
-    for i, lr in enumerate(choices["lr"][:2]):
-        for d in choices["depth"]:
-            rows.append(("s", json.dumps([i, d - 1]), float(-abs(np.log10(lr) + 2) - abs(d - 3))))
-    history = spark.createDataFrame(rows, "search_id string, cell string, score double")
-    out = history.groupBy("search_id").applyInPandas(bayes_search.propose(choices, 3), bayes_search.PROPOSAL_SCHEMA)
-    got = [json.loads(r.params) for r in out.orderBy("proposal").collect()]
-    assert len(got) == 3 and all(g["lr"] == 0.1 for g in got)
-    assert len({json.dumps(g, sort_keys=True) for g in got}) == 3
-
-
-def test_snap_to_nearest_choice():
-    assert bayes_search.snap([64, 64], [[64], [128], [64, 64]]) == 2
-    assert bayes_search.snap([128, 64], [[64], [128], [64, 64]]) == 2
-    assert bayes_search.snap(0.0008, [0.001, 0.003, 0.01]) == 0
-    assert bayes_search.snap("adam", ["sgd", "adam"]) == 1
-
-
 def test_sequential_search_finds_a_good_point_and_resumes(spark):
     values = list(range(-10, 11))
-    choices = {"a": values, "b": values, "s1": ["a", "b", "c"], "s2": ["a", "b", "c"]}
+    space = {"a": values, "b": values, "names": {"first": ["a", "b", "c"], "others": (["a", "b", "c"], [1, 2])}}
 
     def objective(p):
-        # Optimum 20 at a=1, b=3, s1='b', s2='c'.
-        return -(p["a"] + 2 * p["b"] - 7) ** 2 - (2 * p["a"] + p["b"] - 5) ** 2 + 10 * (p["s1"] == "b") + \
-            10 * (p["s2"] == "c")
+        # Optimum 20 at a=1, b=3, first='b' and others beginning with 'c'.
+        names = 10 * (p["names"]["first"] == "b") + 10 * (p["names"]["others"][0] == "c")
+        return names - (p["a"] + 2 * p["b"] - 7) ** 2 - (2 * p["a"] + p["b"] - 5) ** 2
 
-    first = bayes_search.BayesianSearch(objective, choices, seed=0)
-    first.probe({"a": 0, "b": 0, "s1": "a", "s2": "a"})
+    first = bayes_search.BayesianSearch(objective, space, seed=0)
+    first.probe({"a": 0, "b": 0, "names": {"first": "a", "others": ["a", 2]}})
     first.maximize(init_points=5, iterations=10)
     start = max(s for _, s in first.trials[:5])
-    resumed = bayes_search.BayesianSearch(objective, choices, seed=1)
+    resumed = bayes_search.BayesianSearch(objective, space, seed=1)
     resumed.register_history(first.history(spark))
     resumed.maximize(init_points=0, iterations=30)
     best_params, best_score = resumed.best()
     assert best_score > start and best_score >= 0
-    assert len(resumed.trials) == 45
+    assert len(resumed.trials) == 45 == len({json.dumps(p, sort_keys=True) for p, _ in resumed.trials})
+
+
+@pytest.mark.parametrize("rule", ["ucb", "ei", "poi"])
+def test_every_rule_finds_a_known_optimum_over_ranges(rule):
+    """The optimum lies at lr = 0.01 and depth = 5; fits with a high rate diverge."""
+    space = {"lr": Range(1e-5, 1.0, log=True), "depth": Range(1.5, 9.5, integer=True)}
+
+    def objective(p):
+        assert 1e-5 <= p["lr"] <= 1.0 and p["depth"] in range(2, 10)
+        return float("nan") if p["lr"] > 0.05 else -(np.log10(p["lr"]) + 2) ** 2 - (p["depth"] - 5) ** 2 / 4
+
+    best, score = bayes_search.BayesianSearch(objective, space, seed=2, rule=rule, margin=0.01).maximize(6, 30)
+    assert score > -0.05 and best["depth"] == 5
+
+
+def test_a_small_space_is_exhausted():
+    search = bayes_search.BayesianSearch(lambda p: p["x"], {"x": [1, 2, 4]})
+    assert search.maximize(0, 10) == ({"x": 4}, 4.0) and len(search.trials) == 3
+
+
+def test_many_points_are_merged_not_dropped():
+    x = np.random.default_rng(0).random((5000, 2))
+    points, scores = bayes_search.merged_points(x, x[:, 0])
+    assert 100 < len(points) <= 1000 and np.allclose(points[:, 0], scores)
+    assert len(bayes_search.merged_points(x[:900], x[:900, 0])[0]) == 900
+
+
+def test_proposals_of_recorded_searches(spark, sf01, odd):
+    for root in (sf01, odd):
+        rows = bayes_search.bayesian_search(spark, root).toPandas()
+        trials = read_table(spark, root, "trials")
+        groups = {(r.search_id, r.metric): r.method for r in trials.select("search_id", "metric", "method").distinct().collect()}
+        assert len(rows) == 3 * len(groups) and {tuple(k) for k in rows[["search_id", "metric"]].to_numpy()} == set(groups)
+        for search_id, metric, text in rows[["search_id", "metric", "params"]].to_numpy():
+            params = json.loads(text)
+            assert 1e-4 <= params["lr"] <= 1 and 0 <= params["lb"] <= 1 and params["epoch"] in (10, 20, 50, 100, 200)
+            assert ("hidden_units" in params) == groups[search_id, metric].startswith("fcnn")
+
+
+def _curve(spark, n=400):
+    x = F.rand(3) * 6 - 3
+    rows = spark.range(n).select(F.col("id").alias("row_id"), F.array(x).alias("features"))
+    return rows.withColumn("target", F.pow(F.col("features")[0], 2) + F.randn(4) / 10)
+
+
+class PowerCurve:
+    """A user's regressor: least squares on powers of the first feature."""
+
+    def __init__(self, rows, seed, degree):
+        cells = rows.select(F.col("features")[0].alias("x"), "target").toPandas()
+        self.curve = np.polyfit(cells["x"], cells["target"], degree)
+
+    def prediction(self):
+        return sum((F.pow(F.col("features")[0], F.lit(i)) * float(c) for i, c in enumerate(self.curve[::-1])), F.lit(0.0))
+
+
+def test_own_model_and_metric_are_searched_beside_library_models(spark):
+    register_metric("largest_miss", sign=-1.0)(lambda config: [("", F.max(F.abs(F.col("label") - F.col("prediction"))))])
+    rows = _curve(spark).persist()
+    train, valid = rows.filter("row_id % 4 > 0"), rows.filter("row_id % 4 = 0")
+    candidates = [("curve", {"degree": 1}), ("curve", {"degree": 2}), ("linear_regression", {"epoch": 3})]
+    try:
+        values = search.search_models(train, valid, candidates, ("mae", "mse", "largest_miss"), 2, own_models={"curve": PowerCurve}).toPandas()
+    finally:
+        unregister_metric("largest_miss")
+    assert len(values) == 3 * 2 * 3
+    means = values.groupby(["metric", "candidate"])["value"].mean().unstack()
+    assert (means.idxmin(axis=1) == 1).all() and means.loc["mae", 1] < 0.12
+    truth = valid.toPandas()
+    fitted = PowerCurve(train, 0, 2).curve
+    error = np.abs(np.polyval(fitted, [f[0] for f in truth["features"]]) - truth["target"])
+    assert means[1].to_dict() == pytest.approx({"mae": error.mean(), "mse": (error**2).mean(), "largest_miss": error.max()})
+    with pytest.raises(ValueError, match="unknown models"):
+        search.search_models(train, valid, [("nothing", {})], ("mae",))
+
+
+def test_measures_of_probabilities(spark):
+    """Two classes named 3 and 7, then three classes; the areas are counted by hand."""
+    two = spark.createDataFrame([(0, 3.0, [0.9, 0.1]), (0, 7.0, [0.5, 0.5]), (0, 3.0, [0.2, 0.8])], "fit int, label double, output array<double>")
+    assert {r.metric: r.value for r in search.measured(two, ("acc", "auc"), [3, 7]).collect()} == {"acc": pytest.approx(2 / 3), "auc": 0.5}
+    three = spark.createDataFrame([(0, 1.0, [0.5, 0.3, 0.2]), (0, 2.0, [0.4, 0.4, 0.2]), (0, 2.0, [0.1, 0.8, 0.1])], "fit int, label double, output array<double>")
+    assert {r.metric: r.value for r in search.measured(three, ("acc", "auc"), [1, 2, 9]).collect()} == {"acc": pytest.approx(2 / 3), "auc": 1.0}
+
+
+def test_repeat_ensemble(spark, sf01):
+    rows = tuning_jobs.repeat_ensemble(spark, sf01).toPandas()
+    members = np.array([[list(p) for p in row] for row in rows["members"]])
+    assert members.shape[1:] == (5, 10) and (members >= 0).all() and np.allclose(members.sum(axis=2), 1)
+    assert np.allclose(members.mean(axis=1), np.array(rows["probability"].tolist()))
+    votes = members.argmax(axis=2)
+    assert (rows["vote"] == [np.bincount(v).argmax() for v in votes]).all()
+    assert all(not np.allclose(members[:, i], members[:, j]) for i in range(5) for j in range(i))
+    assert (rows["vote"] == rows["label"]).mean() > 0.5 and (rows["row_id"] % 5 == 0).all()
+
+
+def test_regression_search(spark, sf01):
+    rows = tuning_jobs.regression_search_job(spark, sf01).toPandas()
+    assert len(rows) == 40 and set(rows["candidate"]) == set(range(1, 11)) and (rows["values"].map(len) == 4).all()
+    assert (rows["score"].isna() | np.isclose(rows["score"], [-np.mean(v) - np.std(v) for v in rows["values"]])).all()
+    for metric, part in rows.groupby("metric"):
+        assert part["score"].max() == part.loc[part["best"], "score"].item() and part["best_overall"].sum() == 1
+    totals = rows.groupby(["method", "candidate"])["score"].sum(min_count=2)
+    winner = rows[rows["best_overall"]].iloc[0]
+    assert totals[winner["method"], winner["candidate"]] == totals.max()
+    for method, params in zip(rows["method"], rows["params"]):
+        assert 1e-4 <= params["lr"] <= 1 and 0 <= params["lb"] <= 1 and params["epoch"] in (10, 20, 50, 100, 200)
+        assert (params["hidden_units"] is None) == (method == "linear_svr")
+    target = read_table(spark, sf01, "target_rows").filter("dataset = 'housing' AND target > 0 AND target <= 10").dropDuplicates(["row_id"]).toPandas()
+    held_out = target["row_id"] % 5 == 0
+    median_error = (target[held_out]["target"] - target[~held_out]["target"].median()).abs().mean()
+    best = rows[rows["best"] & (rows["metric"] == "mae")].iloc[0]
+    assert np.mean(best["values"]) < median_error
+    assert published(spark, "regression_search", "quarantine").filter("reason IS NULL").count() == 0
+
+
+def test_tuned_model(spark, sf001):
+    rows = tuning_jobs.tuned_model_job(spark, sf001, draws=4, search_repeats=2, repeats=3).toPandas().set_index(["metric", "variant"])
+    assert len(rows) == 8 and rows["params"].isna().groupby("variant").all().to_dict() == {"acc": False, "auc": False, "best": False, "default": True}
+    assert np.allclose(rows["mean"], [np.mean(v) for v in rows["values"]]) and np.allclose(rows["score"], rows["mean"] - rows["std"])
+    scores = published(spark, "tuned_model", "candidates").toPandas()
+    assert len(scores) == 4 * 2 * 2
+    means = scores.groupby(["metric", "candidate"])["value"].agg(lambda v: v.mean() - v.std(ddof=0)).unstack()
+    for metric in ("acc", "auc"):
+        tuned = json.loads(scores.set_index("candidate").loc[means.loc[metric].idxmax(), "params"].iloc[0])
+        assert tuned["lr"] == rows.loc[metric]["params"][metric]["lr"]
+        assert rows.loc[metric]["best"].sum() == 1
