@@ -5,13 +5,14 @@ returns the data part of its loss and gradient as sums; a penalty on the
 parameters is added separately. Two execution modes share the objectives:
 
 ``local`` (default)
-    Rows are cut into shards by a seeded hash of ``row_id`` (never by
-    partition order). Each task runs ordinary mini-batch descent over its
-    shards for a round of epochs, permuting rows every epoch from a seed of
-    (fit seed, epoch, shard). After a round the parameter vectors and update
-    rule states are averaged, weighted by shard rows, with a Spark
-    aggregation (parameter averaging; McDonald, Hall and Mann, 2010). One
-    shard gives plain mini-batch descent in a single job.
+    Rows are cut into shards of at most 8,192 by a seeded hash of ``row_id``
+    (never by partition order). Every shard runs ordinary mini-batch descent
+    for an epoch, permuting its rows from a seed of (fit seed, epoch, shard);
+    then the parameter vectors and update rule states are averaged, weighted
+    by shard rows (parameter averaging; McDonald, Hall and Mann, 2010), and the
+    next epoch starts from the average. This is so at every size: the number of
+    tasks that the shards are dealt over decides where the averaging runs, in
+    the task or on Spark, and not what comes out.
 
 ``synchronous``
     One exact full-table gradient per step, summed over partitions by Spark;
@@ -34,7 +35,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.sizing import one_slot_per_partition
 from tablelearn.session import cut_lineage, fresh_folder
 
 # ---------------------------------------------------------------- update rules
@@ -263,35 +263,43 @@ def _train_shard(objective: Objective, rule: UpdateRule, theta: np.ndarray, stat
     return theta, state
 
 
+def _average(vectors: list[np.ndarray], rows: list[int]) -> np.ndarray:
+    return sum(v * (n / sum(rows)) for v, n in zip(vectors, rows))
+
+
 def _many_round(specs: list, rules: list, thetas: list, states: list, first_epoch: int, span: int, groups: int,
                 record_losses: bool):
-    """Train, on every shard of a task, each candidate of the shard's group for
-    up to ``span`` epochs from ``first_epoch``."""
+    """Train each candidate of a task's group on all shards of the task for up to
+    ``span`` epochs from ``first_epoch``, averaging the shards after every epoch."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
+        frames = [pdf for pdf in batches if len(pdf)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        for (group, shard), part in pdf.groupby(["__group", "__shard"], sort=True):
-            part = part.sort_values("row_id", kind="mergesort")
-            x_raw, y = _to_matrix(part["features"]), _labels(part["y"])
-            for c in range(int(group), len(specs), groups):
-                spec = specs[c]
-                epochs = min(span, spec.epoch - first_epoch)
-                if epochs <= 0:
-                    continue
-                x = spec.objective.prepare(x_raw)
-                losses = [] if record_losses else None
-                theta, state = _train_shard(spec.objective, rules[c], thetas[c].copy(), states[c].copy(), x, y,
-                                            first_epoch, epochs, spec.batch_size, spec.seed, int(shard), losses)
-                yield pd.DataFrame({"candidate": [c], "kind": ["params"], "shard": [int(shard)],
-                                    "epoch": [first_epoch + epochs - 1], "step": [0], "rows": [x.shape[0]],
-                                    "loss": [float("nan")], "vec": [np.concatenate([theta, state]).tolist()]})
-                if losses:
-                    e_, s_, l_ = zip(*losses)
-                    yield pd.DataFrame({"candidate": c, "kind": "loss", "shard": int(shard), "epoch": list(e_),
-                                        "step": list(s_), "rows": 0, "loss": list(l_), "vec": [None] * len(losses)})
+        group = int(frames[0]["__group"].iloc[0])
+        shards = list(_shard_rows(iter(frames)))
+        sizes = [len(x) for _, x, _ in shards]
+        for c in range(group, len(specs), groups):
+            spec, start, losses = specs[c], np.concatenate([thetas[c], states[c]]), []
+            last = min(first_epoch + span, spec.epoch)
+            if first_epoch >= last:
+                continue
+            prepared = [spec.objective.prepare(x) for _, x, _ in shards]
+            for epoch in range(first_epoch, last):
+                ends = []
+                for (shard, _, y), x in zip(shards, prepared):
+                    own = [] if record_losses else None
+                    theta, state = np.split(start.copy(), [len(thetas[c])])
+                    theta, state = _train_shard(spec.objective, rules[c], theta, state, x, y, epoch, 1, spec.batch_size, spec.seed, shard, own)
+                    ends.append(np.concatenate([theta, state]))
+                    losses += [(shard, *entry) for entry in own or ()]
+                start = _average(ends, sizes) if len(ends) > 1 else ends[0]
+            yield pd.DataFrame({"candidate": [c], "kind": ["params"], "shard": [shards[0][0]], "epoch": [last - 1], "step": [0],
+                                "rows": [sum(sizes)], "loss": [float("nan")], "vec": [start.tolist()]})
+            if losses:
+                s_, e_, t_, l_ = zip(*losses)
+                yield pd.DataFrame({"candidate": c, "kind": "loss", "shard": list(s_), "epoch": list(e_),
+                                    "step": list(t_), "rows": 0, "loss": list(l_), "vec": [None] * len(losses)})
 
     return run
 
@@ -322,14 +330,14 @@ def _summed_vector(rows: DataFrame) -> np.ndarray:
     return np.array([p["v"] for p in packed or []], dtype=np.float64)
 
 
-def _candidate_vectors(rows: DataFrame, count: int, shards: int) -> list[np.ndarray | None]:
-    """Per candidate, the row-weighted elementwise mean of ``vec`` over its shards.
+def _candidate_vectors(rows: DataFrame, count: int, tasks: int) -> list[np.ndarray | None]:
+    """Per candidate, the row-weighted elementwise mean of ``vec`` over its tasks.
 
     The mean is a Spark aggregation per (candidate, position), packed back into
     one array per candidate, so the driver receives one parameter vector per
-    candidate whatever the number of shards. With one shard there is nothing
+    candidate whatever the number of tasks. With one task there is nothing
     to average."""
-    if shards > 1:
+    if tasks > 1:
         cells = rows.select("candidate", F.posexplode("vec").alias("pos", "v"),
                             F.col("rows").cast("double").alias("w"))
         means = cells.groupBy("candidate", "pos").agg((F.sum(F.col("v") * F.col("w")) / F.sum("w")).alias("v"))
@@ -367,16 +375,18 @@ class GradientFit:
             [(e, 0, s, float(v)) for e, s, v in self.step_losses], "epoch int, shard int, step int, loss double")
 
 
-SHARD_BYTES = 64 << 20
+ROWS_PER_SHARD = 8192
+TASK_BYTES = 64 << 20
+
 
+def choose_shards(rows: int, rows_per_shard: int | None = None) -> int:
+    """Shards of about ``rows_per_shard`` rows at most, whatever the table's size and width."""
+    return int(max(1, math.ceil(rows / max(1, rows_per_shard or ROWS_PER_SHARD))))
 
-def choose_shards(rows: int, width: int, y_width: int = 1, rows_per_shard: int | None = None) -> int:
-    """Shards of at most ``rows_per_shard`` rows; by default as many rows as fit
-    about 64 MiB of doubles (between 1,024 and 262,144), so that a shard always
-    fits a task's memory whatever the table size."""
-    if rows_per_shard is None:
-        rows_per_shard = int(min(262_144, max(1_024, SHARD_BYTES // (8 * (width + y_width + 2)))))
-    return int(max(1, math.ceil(rows / max(1, rows_per_shard))))
+
+def choose_tasks(shards: int, rows: int, width: int) -> int:
+    """Tasks that hold about 64 MiB of numbers each, with at least a shard to train."""
+    return int(min(shards, max(1, math.ceil(8 * rows * (width + 3) / TASK_BYTES))))
 
 
 @dataclass
@@ -403,17 +413,16 @@ def _probe(train: DataFrame) -> tuple[int, int, int]:
 
 
 def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, shards: int | None = None,
-             rows_per_shard: int | None = None, average_every: int = 1,
-             record_losses: bool = False, max_replicated_rows: int = 5_000_000,
-             probe: tuple[int, int, int] | None = None) -> list[GradientFit]:
+             rows_per_shard: int | None = None, tasks: int | None = None, record_losses: bool = False,
+             max_replicated_rows: int = 5_000_000, probe: tuple[int, int, int] | None = None) -> list[GradientFit]:
     """Fit many candidates (parameter settings, seeds) in shared passes over one table.
 
-    Every task trains the candidates of its group on its shard. While the
-    shards leave cores idle and the table is small, rows are copied into up
-    to one group per idle core (bounded by ``max_replicated_rows``) so that
-    candidates train in parallel; a large table is never copied. ``probe``
-    gives (feature width, target width, rows) when the caller already knows
-    them, which saves a pass over the table."""
+    Every task trains the candidates of its group on its shards. ``tasks`` changes
+    only where the work runs, not its result. While cores are idle and the table
+    is small, rows are copied into up to one group per idle core (bounded by
+    ``max_replicated_rows``) so that candidates train in parallel; a large table
+    is never copied. ``probe`` gives (feature width, target width, rows) when
+    the caller already knows them, which saves a pass over the table."""
     if not specs:
         return []
     spark = train.sparkSession
@@ -427,35 +436,29 @@ def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, sha
         thetas.append(theta)
         rules.append(rule)
         states.append(np.zeros(rule.state_size(theta.shape[0])))
-    k = shards or choose_shards(n, width, y_width, rows_per_shard)
-    cores = spark.sparkContext.defaultParallelism
-    groups = int(max(1, min(len(specs), cores // k, max_replicated_rows // max(n, 1))))
+    k = shards or choose_shards(n, rows_per_shard)
+    tasks = min(k, tasks or choose_tasks(k, n, width + y_width))
+    groups = int(max(1, min(len(specs), spark.sparkContext.defaultParallelism // tasks, max_replicated_rows // max(n, 1))))
     shard = F.pmod(F.xxhash64(F.col("row_id"), F.lit(shard_seed)), F.lit(k)).cast("int")
-    data = train.select(shard.alias("__shard"), "row_id", "features", "y")
-    if groups > 1:
-        data = data.withColumn("__group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    else:
-        data = data.withColumn("__group", F.lit(0))
-    pair = (F.col("__group") * F.lit(k) + F.col("__shard")).cast("int").alias("__pair")
-    data = cut_lineage(one_slot_per_partition(data.select("*", pair), "__pair", groups * k).drop("__pair"))
+    data = train.select(shard.alias("__shard"), "row_id", "features", "y").withColumn(
+        "__group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    data = cut_lineage(data.repartitionById(groups * tasks, (F.col("__group") * tasks + F.col("__shard") % tasks).cast("int")))
     fits = [GradientFit(t, spec.objective, k, n, "local") for t, spec in zip(thetas, specs)]
     last = max(spec.epoch for spec in specs)
-    per_round = last if k == 1 else max(1, average_every)
-    e = 0
-    while e < last:
-        span = min(per_round, last - e)
+    # One task averages its shards itself; several meet on Spark after every epoch.
+    span = last if tasks == 1 else 1
+    for epoch in range(0, last, span):
         folder = fresh_folder(spark, "round")
-        data.mapInPandas(_many_round(specs, rules, thetas, states, e, span, groups, record_losses),
+        data.mapInPandas(_many_round(specs, rules, thetas, states, epoch, span, groups, record_losses),
                          _MANY_SCHEMA).write.parquet(folder)
         out = spark.read.parquet(folder)
-        vectors = _candidate_vectors(out.filter(F.col("kind") == "params"), len(specs), k)
+        vectors = _candidate_vectors(out.filter(F.col("kind") == "params"), len(specs), tasks)
         for c, vec in enumerate(vectors):
             if vec is not None:
                 size = thetas[c].shape[0]
                 thetas[c], states[c] = vec[:size], vec[size:]
                 fits[c].loss_paths.append(folder)
                 fits[c].candidate = c
-        e += span
     for fit, theta in zip(fits, thetas):
         fit.theta = theta
     return fits
@@ -463,15 +466,15 @@ def fit_many(train: DataFrame, specs: list[FitSpec], *, shard_seed: int = 0, sha
 
 def fit_gradient(train: DataFrame, objective: Objective, *, optimizer: str = "sgd", lr: float = 0.01,
                  epoch: int = 20, batch_size: int = 32, seed: int = 0, mode: str = "local",
-                 shards: int | None = None, rows_per_shard: int | None = None,
-                 average_every: int = 1, record_losses: bool = True, init: np.ndarray | None = None,
+                 shards: int | None = None, rows_per_shard: int | None = None, tasks: int | None = None,
+                 record_losses: bool = True, init: np.ndarray | None = None,
                  optimizer_config: dict | None = None, probe: tuple[int, int, int] | None = None) -> GradientFit:
     """Fit ``objective`` on ``train`` (columns ``row_id``, ``features`` array, ``y``
     double or array). Only parameter-sized values reach the driver."""
     if mode == "local":
         spec = FitSpec(objective, optimizer, lr, epoch, batch_size, seed, optimizer_config, init)
         return fit_many(train, [spec], shard_seed=seed, shards=shards, rows_per_shard=rows_per_shard,
-                        average_every=average_every, record_losses=record_losses, probe=probe)[0]
+                        tasks=tasks, record_losses=record_losses, probe=probe)[0]
     if mode != "synchronous":
         raise ValueError("mode must be 'local' or 'synchronous'")
     width, y_width, n = probe if probe is not None and probe[2] else _probe(train)
@@ -480,7 +483,7 @@ def fit_gradient(train: DataFrame, objective: Objective, *, optimizer: str = "sg
         np.random.default_rng(seed))
     rule = make_update_rule(optimizer, lr, **(optimizer_config or {}))
     state = np.zeros(rule.state_size(theta.shape[0]))
-    k = shards or choose_shards(n, width, y_width, rows_per_shard)
+    k = shards or choose_tasks(choose_shards(n, rows_per_shard), n, width + y_width)
     shard = F.pmod(F.xxhash64(F.col("row_id"), F.lit(seed)), F.lit(k)).cast("int")
     data = cut_lineage(train.select(shard.alias("__shard"), "row_id", "features", "y").repartition(k, "__shard"))
     fit = GradientFit(theta, objective, k, n, mode)

@@ -16,24 +16,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def one_slot_per_partition(df: DataFrame, slot: str, slots: int) -> DataFrame:
-    """Repartition into ``slots`` partitions so that each value ``0..slots-1`` of
-    the integer column ``slot`` has a partition of its own.
-
-    Hash partitioning of the slot numbers themselves would put several slots
-    into some partitions and leave others empty. Instead each slot gets, as its
-    partitioning key, the smallest number whose hash falls into that slot's
-    partition, found by one small job over ``32 * slots`` numbers."""
-    if slots == 1:
-        return df.repartition(1)
-    spark = df.sparkSession
-    probe = spark.range(0, 32 * slots).select(
-        F.col("id").alias("__key"), F.pmod(F.hash(F.col("id")), F.lit(slots)).cast("int").alias(slot))
-    keys = probe.groupBy(slot).agg(F.min("__key").alias("__key"))
-    # The key table has at most ``slots`` rows, a bound known without counting.
-    keys = F.broadcast(keys) if slots <= DEFAULT_BROADCAST_ROWS else keys
-    placed = df.join(keys, slot, "left").withColumn(
-        "__key", F.coalesce(F.col("__key"), F.col(slot).cast("long")))
-    return placed.repartition(slots, "__key").drop("__key")

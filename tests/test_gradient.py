@@ -168,3 +168,22 @@ def test_fit_many_matches_separate_fits(spark):
         alone = gd.fit_many(table, [gd.FitSpec(LogisticObjective(lb=spec.objective.lb), "sgd", 0.1, 3, 16, spec.seed)],
                             shard_seed=4)[0]
         assert np.allclose(fit.theta, alone.theta)
+
+
+@pytest.mark.parametrize("optimizer", ["sgd", "adam"])
+def test_the_model_does_not_depend_on_the_number_of_tasks(spark, optimizer):
+    """Ten shards in one task, in three and in one task each; losses are recorded alike."""
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(600, 3))
+    table = _table(spark, x, (x @ [1.0, -2.0, 0.5] > 0).astype(float), 8)
+    fits = [gd.fit_gradient(table, LogisticObjective(lb=0.01), optimizer=optimizer, lr=0.05, epoch=3, rows_per_shard=60, tasks=tasks)
+            for tasks in (1, 3, 10)]
+    assert all(fit.shards == 10 and np.allclose(fit.theta, fits[0].theta, rtol=1e-9) for fit in fits)
+    losses = [sorted(map(tuple, fit.losses(spark).collect())) for fit in fits]
+    assert len(losses[0]) >= 3 * 10 and all(np.allclose(own, losses[0]) for own in losses)
+
+
+def test_small_and_large_tables_are_trained_alike():
+    """Shards hold the same number of rows at every size; the tasks only grow with the bytes."""
+    assert [gd.choose_shards(n) for n in (1, 8192, 8193, 10**9)] == [1, 1, 2, 122071]
+    assert gd.choose_tasks(2, 16_000, 30) == 1 and gd.choose_tasks(122071, 10**9, 30) > 1000

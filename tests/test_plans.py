@@ -40,14 +40,3 @@ def test_running_sums_of_a_large_group_use_many_partitions(spark):
     held = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
     assert len(held) >= 8 and max(held) <= 1500 and sum(held) == 5000
     assert out.agg(F.max("c_below")).first()[0] == 4999
-
-
-def test_every_slot_gets_a_partition_of_its_own(spark):
-    from tablelearn.operators.sizing import one_slot_per_partition
-
-    for slots in (5, 24):
-        df = spark.range(3000).withColumn("s", (F.col("id") % slots).cast("int"))
-        placed = one_slot_per_partition(df, "s", slots)
-        per_part = placed.groupBy(F.spark_partition_id().alias("p")).agg(F.countDistinct("s").alias("k")).collect()
-        assert len(per_part) == slots and all(r.k == 1 for r in per_part)
-        assert placed.count() == 3000
