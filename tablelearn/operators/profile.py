@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.ranks import pick_ranks, value_counts
+from tablelearn.operators.ranks import each_number, pick_ranks, value_counts
 from tablelearn.operators.sizing import broadcast_if_small
 from tablelearn.session import cut_lineage
 from tablelearn.sources.tables import dedupe, read_table
@@ -100,7 +100,7 @@ def histogram(values: DataFrame, width: float = 10.0, keys: Sequence[str] = KEYS
     binned = values.join(edges, list(keys)).select(
         *keys, F.least(F.floor((F.col("x") - F.col("start")) / w).cast("int"), F.col("bins") - 1).alias("bin")
     ).groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("count"))
-    grid = edges.select(*keys, "start", F.explode(F.sequence(F.lit(0), F.col("bins") - 1)).alias("bin"))
+    grid = each_number(edges.select(*keys, "start", "bins"), F.lit(0), F.col("bins") - 1, "bin").withColumn("bin", F.col("bin").cast("int"))
     return grid.join(binned, [*keys, "bin"], "left").select(
         *keys, "bin", (F.col("start") + F.col("bin") * w).alias("lower"),
         (F.col("start") + (F.col("bin") + 1) * w).alias("upper"),
@@ -151,10 +151,8 @@ def normal_qq(values: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     u = (F.when(F.col("rank") == F.col("n"), u_last)
          .when(F.col("rank") == 1, F.lit(1.0) - u_last)
          .otherwise((i - F.lit(0.3175)) / (n + F.lit(0.365))))
-    points = ranked.select(
-        *keys, "n", F.col("x").alias("ordered"),
-        F.explode(F.sequence(F.col("cnt_below") + 1, F.col("cnt_below") + F.col("cnt"))).alias("rank"),
-    ).withColumn("theoretical", normal_quantile(u))
+    points = each_number(ranked, F.col("cnt_below") + 1, F.col("cnt_below") + F.col("cnt"), "rank").select(
+        *keys, "n", F.col("x").alias("ordered"), "rank").withColumn("theoretical", normal_quantile(u))
     line = points.groupBy(*keys).agg(
         F.regr_slope("ordered", "theoretical").alias("slope"),
         F.regr_intercept("ordered", "theoretical").alias("intercept"),

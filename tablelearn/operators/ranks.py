@@ -27,7 +27,7 @@ import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -135,3 +135,15 @@ def pick_ranks(ranked: DataFrame, keys: Sequence[str], value: str, index_cols: d
             F.max(F.when((F.col("cnt_below") <= idx) & (idx < F.col("cnt_below") + F.col("cnt")), F.col(value))).alias(name)
         )
     return ranked.groupBy(*keys).agg(*picks)
+
+
+def each_number(rows: DataFrame, first: Column, last: Column, name: str, longest: int = 1 << 16) -> DataFrame:
+    """``rows`` repeated for every whole number from ``first`` to ``last``, which
+    ``name`` holds. Runs of more than ``longest`` numbers are cut up and dealt over
+    all tasks, so neither a row nor a task has to build a long run alone."""
+    ends = rows.withColumns({"__first": first.cast("long"), "__last": last.cast("long")})
+    long = F.col("__last") - F.col("__first") >= longest
+    cuts = ends.filter(long).withColumn("__cut", F.explode(F.sequence("__first", "__last", F.lit(longest).cast("long"))))
+    cuts = cuts.withColumns({"__first": F.col("__cut"), "__last": F.least("__last", F.col("__cut") + longest - 1)}).repartition("__cut").drop("__cut")
+    runs = ends.filter(~long).unionByName(cuts)
+    return runs.withColumn(name, F.explode(F.sequence("__first", "__last"))).drop("__first", "__last")

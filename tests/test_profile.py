@@ -65,3 +65,30 @@ def test_box_summary_interpolates(spark):
     b = pr.box_summary(_values(spark, [1, 2, 3, 4, 100])).collect()[0]
     assert (b.q1, b.median, b.q3) == (2.0, 3.0, 4.0)
     assert b.whisker_high == 4.0 and b.whisker_low == 1.0 and b.outliers == 1
+
+
+def test_long_runs_of_numbers_are_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from tablelearn.operators.ranks import each_number
+
+    runs = spark.createDataFrame([("a", 3, 2002), ("b", 5, 5), ("c", -1, 98)], "name string, lo int, hi int")
+    out = each_number(runs, F.col("lo"), F.col("hi"), "number", longest=100)
+    assert out.columns == ["name", "lo", "hi", "number"]
+    found = out.groupBy("name").agg(F.count("*"), F.countDistinct("number"), F.min("number"), F.max("number")).collect()
+    assert sorted(map(tuple, found)) == [("a", 2000, 2000, 3, 2002), ("b", 1, 1, 5, 5), ("c", 100, 100, -1, 98)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = out.filter("name = 'a'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(per_task) > 3 and max(r["count"] for r in per_task) <= 800
+
+
+def test_normal_qq_with_one_frequent_value(spark):
+    from pyspark.sql import functions as F
+
+    values = spark.range(200_000).select(F.lit("d").alias("dataset"), F.lit(0).alias("position"), F.when(F.col("id") < 5, F.col("id")).otherwise(7).cast("double").alias("x"))
+    points = pr.normal_qq(values)
+    assert points.agg(F.count("*"), F.countDistinct("rank"), F.max("rank")).first()[:] == (200_000, 200_000, 200_000)
+    assert [r.ordered for r in points.orderBy("rank").limit(6).collect()] == [0, 1, 2, 3, 4, 7]
