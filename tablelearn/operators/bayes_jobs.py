@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.operators.naive_bayes import gaussian_nb_fit, gaussian_nb_predict, multinomial_nb_fit, multinomial_nb_predict
-from tablelearn.sources.tables import CLASSIFICATION_CLASSES, classification_rows
+from tablelearn.operators.naive_bayes import (
+    categorical_nb_predict, gaussian_nb_fit, gaussian_nb_predict, multinomial_nb_fit, multinomial_nb_predict,
+)
+from tablelearn.session import cut_lineage
+from tablelearn.sources.tables import CLASSIFICATION_CLASSES, classification_rows, finite
 
 
 def gaussian_nb(spark: SparkSession, root: str, var_smoothing: float = 1e-9) -> DataFrame:
@@ -39,6 +42,14 @@ def multinomial_nb_posterior(spark: SparkSession, root: str, alpha: float = 1.0)
     return scored.select("row_id", F.array(*every).alias("probability"), "prediction")
 
 
+def categorical_nb_job(spark: SparkSession, root: str) -> DataFrame:
+    """Classify a fifth of the glyph rows with every pixel count as a category of its own."""
+    rows = cut_lineage(classification_rows(spark, root, "glyphs").filter(F.forall("features", finite)))
+    held_out = F.col("row_id") % 5 == 0
+    scored = categorical_nb_predict(rows.filter(~held_out), rows.filter(held_out), CLASSIFICATION_CLASSES["glyphs"])
+    return scored.select("row_id", "label", "probability", "prediction")
+
+
 _CLEAN = "NOT list_bool_or(list_transform(features, lambda x: x IS NULL OR NOT (isfinite(x) OR x = 'inf'::DOUBLE OR x = '-inf'::DOUBLE)))"
 _ROWS = f"""
 r AS (SELECT * FROM (SELECT DISTINCT ON (row_id) * FROM labeled_rows)

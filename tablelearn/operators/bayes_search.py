@@ -72,11 +72,14 @@ class Surrogate:
         d = np.sqrt(5.0 * np.maximum(squares, 0.0)) / length
         return (1.0 + d + d * d / 3.0) * np.exp(-d)
 
+        self.inverse = np.linalg.inv(self.lower)
+
     def predict(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        near = self._kernel(points, self.length)
-        spread = np.linalg.solve(self.lower, near.T)
-        deviation = np.sqrt(np.maximum(1.0 - (spread * spread).sum(0), 1e-12))
-        return near @ self.weights * self.stretch + self.shift, deviation * self.stretch
+        # In small pieces, which NumPy computes without threads of its own: they would fight Spark's for the cores.
+        parts = [self._kernel(some, self.length) for some in np.array_split(points, max(1, len(points) // 64))]
+        mean = np.concatenate([near @ self.weights for near in parts])
+        known = np.concatenate([((near @ self.inverse.T) ** 2).sum(1) for near in parts])
+        return mean * self.stretch + self.shift, np.sqrt(np.maximum(1.0 - known, 1e-12)) * self.stretch
 
 
 def acquisition(rule: str, mean: np.ndarray, std: np.ndarray, best: float, kappa: float = 2.0, margin: float = 0.0) -> np.ndarray:

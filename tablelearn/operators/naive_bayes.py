@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.arrays import argmax_first, array_sum, softmax
 from tablelearn.operators.sizing import broadcast_if_small
+from tablelearn.session import cut_lineage
 
 _GROUP = "__group"
 
@@ -147,3 +148,27 @@ def multinomial_nb_predict(df: DataFrame, params: DataFrame, features: str = "fe
 
     out = _score_columns(joined, g, score)
     return out.drop(_GROUP) if not groups else out
+
+
+def categorical_nb_predict(train: DataFrame, test: DataFrame, classes: int) -> DataFrame:
+    """Naive Bayes on categorical features: ``test`` rows with ``probability`` and ``prediction``.
+
+    Every value that a position has in ``train`` is one 0/1 indicator, and the
+    indicators' counts are smoothed by one, as in multinomial naive Bayes.
+    Values that ``train`` lacks say nothing. Rows have a unique ``row_id``.
+    """
+    found = train.groupBy("label").count().collect()
+    rows = {row["label"]: row["count"] for row in found}
+    cells = train.select("label", F.posexplode("features").alias("position", "category"))
+    counts = [F.count(F.when(F.col("label") == c, 1)).alias(f"n_{c}") for c in range(classes)]
+    indicators = cut_lineage(cells.groupBy("position", "category").agg(*counts))
+    sizes = indicators.agg(F.count("*"), *[F.sum(f"n_{c}") for c in range(classes)]).first()
+    weights = [F.log((F.col(f"n_{c}") + 1) / F.lit(float(sizes[c + 1] + sizes[0]))).alias(f"w_{c}") for c in range(classes)]
+    table = broadcast_if_small(indicators.select("position", "category", *weights))
+    # The cells of a row stand together, so they are summed up before the shuffle.
+    sums = test.select("row_id", F.posexplode("features").alias("position", "category")).join(table, ["position", "category"], "left")
+    sums = sums.groupBy("row_id").agg(*[F.coalesce(F.sum(f"w_{c}"), F.lit(0.0)).alias(f"w_{c}") for c in range(classes)])
+    total = sum(rows.values())
+    scores = [F.col(f"w_{c}") + math.log(rows[c] / total) if rows.get(c) else F.lit(-math.inf) for c in range(classes)]
+    scored = test.join(sums.select("row_id", F.array(*scores).alias("__scores")), "row_id")
+    return scored.withColumns({"probability": softmax("__scores"), "prediction": argmax_first("__scores")}).drop("__scores")

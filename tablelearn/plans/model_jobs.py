@@ -16,7 +16,7 @@ from tablelearn.operators import kernels, linear_models, networks
 from tablelearn.operators.evaluation import score_counts
 from tablelearn.operators.gradient import FitSpec, fit_many
 from tablelearn.operators.linear_models import LinearModel, Scaling
-from tablelearn.session import fresh_output
+from tablelearn.session import cut_lineage, fresh_output
 from tablelearn.sources.tables import (
     CLASSIFICATION_CLASSES, CLASSIFICATION_WIDTH, REGRESSION_WIDTH, classification_rows, clean_array, dedupe, finite, read_table,
     regression_rows,
@@ -188,7 +188,7 @@ def _auc(scored: DataFrame) -> float:
 def fit_score_logistic_to(labeled_rows: DataFrame, out_dir: str, holdout_mod: int = 5) -> dict:
     """Fit on the training rows, tune the cut on them, score the held-out rows and
     write ``quarantine``, ``parameters`` and ``predictions`` below ``out_dir``."""
-    rows = dedupe(labeled_rows, "row_id").filter(F.col("dataset") == "screening")
+    rows = cut_lineage(dedupe(labeled_rows.filter("dataset = 'screening'"), "row_id"))
     valid = F.col("label").isin(0, 1) & clean_array("features", CLASSIFICATION_WIDTH["screening"])
     good, bad = _split_valid(rows, valid)
     bad.write.parquet(f"{out_dir}/quarantine")
@@ -208,7 +208,7 @@ def fit_score_logistic_to(labeled_rows: DataFrame, out_dir: str, holdout_mod: in
 
 
 def fit_score_linear_regression_to(target_rows: DataFrame, out_dir: str, holdout_mod: int = 5) -> dict:
-    rows = dedupe(target_rows, "row_id").filter(F.col("dataset") == "housing")
+    rows = cut_lineage(dedupe(target_rows.filter("dataset = 'housing'"), "row_id"))
     valid = finite("target") & clean_array("features", REGRESSION_WIDTH["housing"])
     good, bad = _split_valid(rows, valid)
     bad.write.parquet(f"{out_dir}/quarantine")

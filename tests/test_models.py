@@ -128,3 +128,27 @@ def test_one_class_predicts_that_class(spark, label):
     for fit in (fit_logistic_regression, fit_linear_svc, kernels.fit_kernel_svc):
         predicted = rows.select(fit(rows, epoch=2).prediction().alias("p")).distinct().collect()
         assert [r.p for r in predicted] == [label], fit
+
+
+def test_categorical_naive_bayes(spark, sf01):
+    """Against indicator counts in NumPy; renamed categories change nothing."""
+    from tablelearn.operators.bayes_jobs import categorical_nb_job
+    from tablelearn.operators.naive_bayes import categorical_nb_predict
+
+    rows = classification_rows(spark, sf01, "glyphs").toPandas()
+    x, y, apart = np.array(rows["features"].tolist()), rows["label"].to_numpy(), rows["row_id"].to_numpy() % 5 == 0
+    scores = np.tile([np.log((y[~apart] == c).mean()) for c in range(10)], (apart.sum(), 1))
+    kinds = sum(len(np.unique(column)) for column in x[~apart].T)
+    for position in range(64):
+        for value in np.unique(x[~apart, position]):
+            counts = np.array([((x[~apart, position] == value) & (y[~apart] == c)).sum() for c in range(10)])
+            totals = np.array([64 * (y[~apart] == c).sum() + kinds for c in range(10)])
+            scores[x[apart, position] == value] += np.log((counts + 1) / totals)
+    expected = np.exp(scores - scores.max(axis=1, keepdims=True))
+    expected /= expected.sum(axis=1, keepdims=True)
+    found = categorical_nb_job(spark, sf01).toPandas().set_index("row_id").loc[rows["row_id"][apart]]
+    assert np.allclose(np.array(found["probability"].tolist()), expected)
+    assert (found["prediction"] == scores.argmax(axis=1)).all()
+    renamed = classification_rows(spark, sf01, "glyphs").withColumn("features", F.transform("features", lambda v: 100 - 3 * v))
+    again = categorical_nb_predict(renamed.filter("row_id % 5 > 0 AND label < 9"), renamed.filter("row_id % 5 = 0"), 10)
+    assert again.filter("probability[9] != 0 OR prediction = 9").count() == 0
