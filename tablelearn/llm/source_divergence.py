@@ -168,10 +168,11 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, l
     sources = counts.filter("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left").join(languages, "lang", "left")
     sources = stored(sources.fillna(0, ["total", "terms", "lang_total"]), "sources")
 
-    ranked = _pairs(vectors, sources).unionByName(_terms(kept, sources))
-    order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
-    ranked = ranked.withColumn("rank", F.row_number().over(order))
-    return ranked.filter((F.col("part") == "pair") | (F.col("rank") <= listed)).select("lang", "source", "part", "item", "value", "rank")
+    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
+    pairs = _pairs(vectors, sources).withColumn("rank", F.row_number().over(order))
+    # With the limit beside the window, every task keeps only its own best terms before the shuffle.
+    terms = _terms(kept, sources).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= listed)
+    return pairs.unionByName(terms).select("lang", "source", "part", "item", "value", "rank")
 
 
 def _pairs(vectors: DataFrame, sources: DataFrame) -> DataFrame:
