@@ -5,15 +5,17 @@ n - ceil(t * n) + 1 members in any common order (the prefix). The join
 
 1. hashes every document to its set of n-grams and keeps one node per set,
    so exact copies cost nothing further;
-2. collapses nodes with the same prefix and size into one group, and pairs
+2. counts the n-grams of a fixed share of the hash space over all nodes. These
+   come first in the common order, rare before frequent. A node whose prefix
+   consists of n-grams that no other node has links with nothing and is done,
+   and passages that many documents contain rarely enter a prefix;
+3. collapses nodes with the same prefix and size into one group, and pairs
    groups that share a prefix member and have compatible sizes;
-3. expands the groups' members and verifies them on their whole sets.
+4. expands the groups' members and verifies them on their whole sets.
 
-The common order puts widely shared n-grams last, so passages that many
-documents contain rarely enter a prefix. A large family of near copies would
-still give every pair of its members. Step 2 therefore links each group to one
-leader per shared member first; only pairs whose ends are not connected by then
-are expanded. No link that could join two components is left out.
+A large family of near copies would still give every pair of its members. Step 3
+therefore links each group to one leader first; only pairs whose ends are not
+connected by then are expanded. No link that could join two components is left out.
 """
 
 from __future__ import annotations
@@ -23,95 +25,110 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.llm.components import connected_components
+from tablelearn.llm.sparing_join import key_bits, maybe_in, without
 from tablelearn.llm.storage import stored
 from tablelearn.llm.words import hashed_words, mix, shingle_sets
 from tablelearn.sources.tables import read_table
 
-_CELL_BITS = 20  # the table of widely shared n-grams has this many bits of address, whatever the input
-_SHARED_FROM = 32  # n-grams seen less often are ordered by their hash alone
-_COUNTED_AT_ONCE = 1 << 21
-_SKETCH_WORDS = 16  # 64-bit words of a set's parity sketch
-_FILTER_BITS = 1 << 23
-_FOLDS = ("fold0", "fold1", "fold2", "fold3")  # the sketch folded to a quarter
+_COUNTED = np.uint64(int(0.35 * 2**64))  # n-grams with a smaller hash are counted: more than a prefix of a fifth needs
+_FOLDS = ("fold0", "fold1", "fold2", "fold3")  # a set's sketch folded to 256 bits
+_MOST_FILTER_BITS = 1 << 26
+_SPREAD = 8
 
 
-def _counted(parts: list[np.ndarray]) -> pa.RecordBatch:
-    grams, counts = np.unique(np.concatenate(parts), return_counts=True)
-    often = counts > 1
-    cells, at = np.unique(grams[often] >> np.uint64(64 - _CELL_BITS), return_inverse=True)
-    sums = np.bincount(at, counts[often], len(cells)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int64)), pa.array(sums)], ["cell", "n"])
-
-
-def _shared_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """Per cell of the hash space how widely its n-grams are shared (0: hardly, else
-    the logarithm of a count over all documents). Only an order: any values give right results."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, held = [], 0
-        for batch in batches:
-            for block in hashed_words(batch.column(0)):
-                for grams in shingle_sets(block, size):
-                    parts.append(grams)
-                    held += len(grams)
-                if held >= _COUNTED_AT_ONCE:
-                    yield _counted(parts)
-                    parts, held = [], 0
-        if held:
-            yield _counted(parts)
-
-    cells = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    levels = np.zeros(1 << _CELL_BITS, dtype=np.uint8)
-    for row in cells.filter(F.col("n") >= _SHARED_FROM).toLocalIterator():
-        levels[row["cell"]] = row["n"].bit_length()
-    return levels
-
-
-def _sum_hash(grams: np.ndarray, salt: int) -> int:
+def _sum_hash(grams: np.ndarray) -> int:
     """An order-free hash of a set that also holds its size, as a signed 64-bit integer."""
-    total = mix(grams ^ np.uint64(salt)).sum(dtype=np.uint64)
+    total = mix(grams ^ np.uint64(1)).sum(dtype=np.uint64)
     return int(mix(np.array([total + np.uint64(len(grams))], dtype=np.uint64)).view(np.int64)[0])
 
 
 def _sketch(grams: np.ndarray) -> np.ndarray:
-    """Parity of the number of members per cell: sets that differ in d members differ in at most d bits."""
-    bits = np.bincount((grams & np.uint64(64 * _SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * _SKETCH_WORDS) & 1
+    """Parity of the number of members per cell, with a cell or more for each member:
+    sets that differ in d members differ in at most d cells."""
+    cells = max(256, 1 << (len(grams) - 1).bit_length()) if len(grams) else 256
+    bits = np.bincount((grams & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def document_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """One row per document: ``doc_id``, ``text_key``, ``n`` (distinct n-grams), ``node``
-    (hash of the set), ``family`` (hash of prefix and size), ``sketch`` and ``prefix``."""
-    levels = _shared_levels(docs, size)
+def _folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch that the same set has with fewer cells."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
+def _prefix_length(n: int, percent: int) -> int:
+    return n - (percent * n + 99) // 100 + 1
+
+
+def document_sets(docs: DataFrame, size: int) -> DataFrame:
+    """One row per document: ``doc_id``, ``text_key``, ``n`` (distinct n-grams),
+    ``node`` (hash of the set), ``sketch`` and its folds."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, families, sketches, prefixes = [], [], [], [], []
+            sizes, nodes, sketches, folds = [], [], [], []
             for block in hashed_words(batch.column(2)):
                 for grams in shingle_sets(block, size):
-                    n = len(grams)
-                    order = levels[grams >> np.uint64(64 - _CELL_BITS)]
-                    ordered = grams[np.argsort(order, kind="stable")] if order.any() else grams
-                    prefix = ordered[: n - (percent * n + 99) // 100 + 1] if n else grams
-                    sizes.append(n)
-                    nodes.append(_sum_hash(grams, 1))
-                    families.append(_sum_hash(prefix, 2 + n))
-                    sketches.append(_sketch(grams))
-                    prefixes.append(prefix.view(np.int64))
-            kinds = pa.list_(pa.int64())
+                    sketch = _sketch(grams)
+                    sizes.append(len(grams))
+                    nodes.append(_sum_hash(grams))
+                    sketches.append(sketch.tobytes())
+                    folds.append(_folded(sketch, len(_FOLDS)))
+            folds = np.array(folds, dtype=np.int64).reshape(-1, len(_FOLDS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(families, pa.int64()), pa.array(sketches, kinds), pa.array(prefixes, kinds)],
-                ["doc_id", "text_key", "n", "node", "family", "sketch", "prefix"])
+                 pa.array(sketches, pa.binary()), *[pa.array(folds[:, i]) for i in range(len(_FOLDS))]],
+                ["doc_id", "text_key", "n", "node", "sketch", *_FOLDS])
 
-    schema = "doc_id long, text_key long, n long, node long, family long, sketch array<long>, prefix array<long>"
+    schema = "doc_id long, text_key long, n long, node long, sketch binary, " + ", ".join(f"{f} long" for f in _FOLDS)
     return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text").mapInArrow(describe, schema)
 
 
+def _counted_members(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``member``, ``node``, ``n`` and ``listed`` (members listed for the node): the n-grams of the
+    counted share of the hash space, and the next ones of a set that has too few there for a prefix."""
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen: set[int] = set()
+            for block in hashed_words(batch.column(0)):
+                heads, parts = [], []
+                for grams in shingle_sets(block, size):
+                    node = _sum_hash(grams)
+                    if len(grams) and node not in seen:
+                        seen.add(node)
+                        listed = max(int(np.searchsorted(grams, _COUNTED)), _prefix_length(len(grams), percent))
+                        heads.append((node, len(grams), listed))
+                        parts.append(grams[:listed])
+                if heads:
+                    columns = np.repeat(np.array(heads, dtype=np.int64), [len(x) for x in parts], axis=0)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(parts).view(np.int64)), pa.array(columns[:, 0]), pa.array(columns[:, 1].astype(np.int32)),
+                         pa.array(columns[:, 2].astype(np.int32))], ["member", "node", "n", "listed"])
+
+    return docs.select("text").mapInArrow(members, "member long, node long, n int, listed int")
+
+
+def _prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node``, ``n``, ``family`` (the same for equal prefixes and sizes) and ``prefix`` (its members
+    that other nodes have) of every node that may link with another."""
+    rows = _counted_members(docs, size, percent).repartition("member").dropDuplicates(["member", "node"])
+    own = Window.partitionBy("member")
+    rows = rows.select("*", F.count("*").over(own).alias("uses")).filter("uses > 1")
+    # Counted members come first, rare ones before frequent ones; the others follow by hash.
+    counted = F.expr(f"member >= 0 and member < {int(_COUNTED)}")
+    place = F.struct(F.when(counted, F.col("uses")).otherwise(F.lit(2**62)).alias("uses"), "member")
+    lists = rows.groupBy("node").agg(F.first("n").alias("n"), F.first("listed").alias("listed"), F.sort_array(F.collect_list(place)).alias("shared"))
+    length = F.expr(f"n - cast(ceil({percent} * n / 100) as int) + 1")
+    lists = lists.withColumn("most", length - (F.col("listed") - F.size("shared"))).filter("most > 0")
+    lists = lists.withColumn("prefix", F.slice(F.col("shared.member"), 1, F.col("most")))
+    family = F.when(F.col("most") == length, F.xxhash64("n", "prefix")).otherwise(F.col("node"))
+    return lists.select("node", "n", family.alias("family"), "prefix")
+
+
 def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return (100 * F.least(a, b)) >= (percent * F.greatest(a, b))
 
@@ -121,25 +138,37 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, pe
     side = nodes.select("node", "n", "sketch", "text_key")
     for end in ("a", "b"):
         pairs = pairs.join(side.select(*[F.col(c).alias(end if c == "node" else f"{c}_{end}") for c in side.columns]), end)
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    total = F.col("n_a") + F.col("n_b")
-    # 100 * shared >= percent * union bounds the members that only one side has.
-    close = pairs.filter(_sizes_fit(F.col("n_a"), F.col("n_b"), percent) & (apart * (100 + percent) <= total * (100 - percent)))
-    close = stored(close.select("a", "b", "text_key_a", "text_key_b"), "close-pairs")
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total = batch.column(4).to_numpy()
+            apart = np.zeros(len(batch), dtype=np.int64)
+            for i, (x, y) in enumerate(zip(batch.column(5), batch.column(6))):
+                x, y = np.frombuffer(x.as_buffer(), np.int64), np.frombuffer(y.as_buffer(), np.int64)
+                words = min(len(x), len(y))
+                apart[i] = np.bitwise_count((_folded(x, words) ^ _folded(y, words)).view(np.uint64)).sum()
+            # 100 * shared >= percent * union bounds the members that only one side has.
+            close = apart * (100 + percent) <= total * (100 - percent)
+            yield batch.select([0, 1, 2, 3]).filter(pa.array(close))
+
+    fitting = pairs.filter(_sizes_fit(F.col("n_a"), F.col("n_b"), percent))
+    close = fitting.select("a", "b", "text_key_a", "text_key_b", (F.col("n_a") + F.col("n_b")).alias("total"), "sketch_a", "sketch_b")
+    close = stored(close.mapInArrow(near, "a long, b long, text_key_a long, text_key_b long"), "close-pairs")
 
     # Whole sets are made again from the texts, and only for texts that may be needed:
-    # a bit table of fixed size names them, with some strangers that the join drops.
+    # a bit table names them, with some strangers that the join drops.
+    filter_bits = min(_MOST_FILTER_BITS, 1 << (32 * close.count() + 64).bit_length())
     keys = close.select(F.explode(F.array("text_key_a", "text_key_b")).alias("key"))
-    bit = F.pmod("key", F.lit(_FILTER_BITS))
-    words = keys.groupBy((bit / 64).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(key, {_FILTER_BITS}) % 64 as int))")).alias("bits"))
-    wanted = np.zeros(_FILTER_BITS // 64, dtype=np.int64)
+    bit = F.pmod("key", F.lit(filter_bits))
+    words = keys.groupBy((bit / 64).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(key, {filter_bits}) % 64 as int))")).alias("bits"))
+    wanted = np.zeros(filter_bits // 64, dtype=np.int64)
     for row in words.toLocalIterator():
         wanted[row["word"]] = row["bits"]
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column(0).to_numpy()
-            bits = np.mod(keys, _FILTER_BITS)
+            bits = np.mod(keys, filter_bits)
             named = np.flatnonzero(wanted[bits >> 6] >> (bits & 63) & 1)
             _, first = np.unique(keys[named], return_index=True)
             rows = pa.array(named[first])
@@ -165,6 +194,13 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, pe
     return close.select("a", "b", "grams_a", "grams_b").mapInArrow(check, "a long, b long")
 
 
+def _joined_evenly(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join with a table of one row per ``key``, each key's rows dealt over several tasks."""
+    dealt = rows.withColumn("__part", F.pmod(F.monotonically_increasing_id(), F.lit(_SPREAD)))
+    copies = table.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SPREAD - 1).cast("long"))))
+    return dealt.join(copies, [key, "__part"], "left").drop("__part")
+
+
 def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (smallest ``doc_id`` reachable
     over links, its own included) for every row of ``docs``.
@@ -177,37 +213,33 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     ignored. N-grams are compared by 64-bit hashes.
     """
     docs = docs.select("doc_id", "text")
-    documents = stored(document_sets(docs, size, percent), "document-sets")
-    filled = documents.filter("n > 0")
-    nodes = filled.groupBy("node").agg(F.first("n").alias("n"), F.first("family").alias("family"),
-                                       F.first("sketch").alias("sketch"), F.min("text_key").alias("text_key"))
-    nodes = stored(nodes, "nodes")
-    families = nodes.groupBy("family").agg(F.min("node").alias("head"), F.first("n").alias("n"))
-
-    # Prefix members that several families share, each with one leading family.
-    members = filled.select("family", "n", F.explode("prefix").alias("member"))
-    span = F.expr("struct(min(family) over (partition by member) as low, max(family) over (partition by member) as high)")
-    shared = members.select("member", "family", "n", span.alias("span")).filter("span.low < span.high")
-    shared = stored(shared.select("member", "family", "n", F.col("span.low").alias("leader")).distinct(), "shared-members")
-
-    leaders = shared.filter("family != leader").select("family", "leader").distinct()
+    documents = stored(document_sets(docs, size), "document-sets")
+    prefixes = stored(_prefixes(docs, size, percent), "prefixes")
+    sets = documents.filter("n > 0").groupBy("node").agg(
+        F.min("doc_id").alias("first_doc"), F.count("*").alias("copies"), F.min("text_key").alias("text_key"))
+    sets = stored(sets, "sets")
+    shapes = documents.join(prefixes.select("node"), "node", "left_semi").select("node", "n", "sketch", *_FOLDS).dropDuplicates(["node"])
+    nodes = stored(shapes.join(sets.select("node", "text_key"), "node").join(prefixes.select("node", "family"), "node"), "nodes")
+
+    # Every family and the smallest family that shares a prefix member with it.
+    families = prefixes.groupBy("family").agg(F.min("node").alias("head"), F.first("prefix").alias("prefix"))
+    members = stored(families.select("head", F.explode("prefix").alias("member")), "prefix-members")
+    lows = members.groupBy("member").agg(F.min("head").alias("low"), F.max("head").alias("high")).filter("low < high")
+    leaders = members.join(lows, "member").groupBy("head").agg(F.min("low").alias("b")).filter("head != b")
     heads = families.select("family", "head")
-    led = leaders.join(heads, "family").join(heads.select(F.col("family").alias("leader"), F.col("head").alias("b")), "leader")
-    inside = nodes.join(heads, "family").filter("node != head")
-    first = led.select(F.col("head").alias("a"), "b").unionByName(inside.select(F.col("node").alias("a"), F.col("head").alias("b")))
+    inside = prefixes.select("node", "family").join(heads, "family").filter("node != head")
+    first = leaders.select(F.col("head").alias("a"), "b").unionByName(inside.select(F.col("node").alias("a"), F.col("head").alias("b")))
     links = stored(_verified(docs, nodes, first, size, percent), "links")
     roots = connected_components(links)
 
     # What the leaders did not connect: expand families that share a member across components.
-    folded = [F.expr(" ^ ".join(f"sketch[{i + 4 * j}]" for j in range(_SKETCH_WORDS // 4))).alias(f"fold{i}") for i in range(4)]
-    placed = nodes.select("node", "n", "family", *folded).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = nodes.select("node", "n", *_FOLDS).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     placed = stored(placed, "placed-nodes")
-    entries = shared.select("member", "family").unionByName(
-        placed.groupBy("family").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        .select(F.col("family").alias("member"), "family"))
-    entries = entries.join(placed, "family").select("member", "node", "n", "root", *_FOLDS, F.expr(
-        "struct(min(root) over (partition by member) as low, max(root) over (partition by member) as high)").alias("span"))
-    entries = stored(entries.filter("span.low < span.high").drop("span"), "open-members")
+    entries = prefixes.select("node", "family", F.explode(F.concat("prefix", F.array("family"))).alias("member")).drop("family")
+    entries = stored(entries.join(placed.select("node", "root"), "node"), "placed-members")
+    spans = entries.groupBy("member").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    entries = entries.join(spans.select("member"), "member", "left_semi").join(placed.drop("root"), "node")
+    entries = stored(entries.select("member", "node", "n", "root", *_FOLDS), "open-members")
     other = entries.select("member", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", *_FOLDS)])
     # A small sketch in the join itself keeps pairs that are too far apart from becoming rows.
     apart = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in _FOLDS])
@@ -219,11 +251,13 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     steps = placed.filter("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
     roots = connected_components(steps.unionByName(more))
 
-    rows = documents.select("doc_id", "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = rows.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("smallest"))
-    rows = rows.join(smallest, "root", "left")
-    component = F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
-    return rows.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
+    # Only sets with copies or links need a component other than the document's own id.
+    grouped = sets.join(roots, "node", "left").filter("copies > 1 or root is not null").withColumn("root", F.coalesce("root", "node"))
+    grouped = stored(grouped.select("node", "root", "first_doc"), "grouped-sets")
+    smallest = grouped.groupBy("root").agg(F.min("first_doc").alias("smallest"))
+    named = _joined_evenly(grouped.select("node", "root"), smallest, "root").select("node", "smallest")
+    rows = _joined_evenly(documents.select("doc_id", "n", "node"), named, "node")
+    return rows.select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
@@ -234,9 +268,12 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of every component of near copies: the one with
     the smallest ``doc_id``. Repeated rows of a document are copies of it and stay
-    once; rows without ``doc_id`` stay, once for each text."""
-    components = jaccard_components(docs)
+    once; rows without ``doc_id`` stay, once for each text. Texts of documents that
+    neither go nor repeat are not shuffled."""
+    components = stored(jaccard_components(docs), "components")
     dropped = components.filter("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti")
+    repeated = components.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    kept = without(docs, F.col("doc_id"), dropped).withColumn("__again", F.coalesce(maybe_in(F.col("doc_id"), key_bits(repeated)), F.lit(True)))
     unnamed = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return kept.withColumn("__unnamed", unnamed).dropDuplicates(["doc_id", "__unnamed"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    once = kept.filter("__again").withColumn("__unnamed", unnamed).dropDuplicates(["doc_id", "__unnamed"]).drop("__unnamed")
+    return kept.filter("not __again").unionByName(once).select(*[F.col(f"`{c}`") for c in docs.columns])
