@@ -14,7 +14,7 @@ n - ceil(t * n) + 1 members in any common order (the prefix). The join
 4. expands the groups' members and verifies them on their whole sets.
 
 A large family of near copies would still give every pair of its members. Step 3
-therefore links each group to one leader first; only pairs whose ends are not
+therefore links each group to a few leaders first; only pairs whose ends are not
 connected by then are expanded. No link that could join two components is left out.
 """
 
@@ -38,6 +38,7 @@ _COUNTED = np.uint64(int(0.35 * 2**64))  # n-grams with a smaller hash are count
 _FOLDS = ("fold0", "fold1", "fold2", "fold3")  # a set's sketch folded to 256 bits
 _MOST_FILTER_BITS = 1 << 26
 _SPREAD = 8
+_LEADERS = 3  # families that each family is compared with before the rest are expanded
 
 
 def _sum_hash(grams: np.ndarray) -> int:
@@ -221,11 +222,13 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     shapes = documents.join(prefixes.select("node"), "node", "left_semi").select("node", "n", "sketch", *_FOLDS).dropDuplicates(["node"])
     nodes = stored(shapes.join(sets.select("node", "text_key"), "node").join(prefixes.select("node", "family"), "node"), "nodes")
 
-    # Every family and the smallest family that shares a prefix member with it.
+    # Each prefix member names its smallest family; a family tries those that most of its members name.
     families = prefixes.groupBy("family").agg(F.min("node").alias("head"), F.first("prefix").alias("prefix"))
     members = stored(families.select("head", F.explode("prefix").alias("member")), "prefix-members")
-    lows = members.groupBy("member").agg(F.min("head").alias("low"), F.max("head").alias("high")).filter("low < high")
-    leaders = members.join(lows, "member").groupBy("head").agg(F.min("low").alias("b")).filter("head != b")
+    lows = members.groupBy("member").agg(F.min("head").alias("b"), F.max("head").alias("high")).filter("b < high").select("member", "b")
+    votes = members.join(lows, "member").filter("head != b").groupBy("head", "b").agg(F.count("*").alias("votes"))
+    place = F.row_number().over(Window.partitionBy("head").orderBy(F.desc("votes"), "b"))
+    leaders = votes.withColumn("place", place).filter(F.col("place") <= _LEADERS).select("head", "b")
     heads = families.select("family", "head")
     inside = prefixes.select("node", "family").join(heads, "family").filter("node != head")
     first = leaders.select(F.col("head").alias("a"), "b").unionByName(inside.select(F.col("node").alias("a"), F.col("head").alias("b")))
