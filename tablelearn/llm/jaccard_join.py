@@ -235,11 +235,24 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     links = stored(_verified(docs, nodes, first, size, percent), "links")
     roots = connected_components(links)
 
-    # What the leaders did not connect: expand families that share a member across components.
-    placed = nodes.select("node", "n", *_FOLDS).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = stored(placed, "placed-nodes")
-    entries = prefixes.select("node", "family", F.explode(F.concat("prefix", F.array("family"))).alias("member")).drop("family")
-    entries = stored(entries.join(placed.select("node", "root"), "node"), "placed-members")
+    def with_roots(roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+        placed = nodes.select("node", "n", *_FOLDS).join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        placed = stored(placed, "placed-nodes")
+        entries = prefixes.select("node", F.explode(F.concat("prefix", F.array("family"))).alias("member"))
+        return placed, stored(entries.join(placed.select("node", "root"), "node"), "placed-members")
+
+    # A node apart from its family's leader may be close to others there: each tries a few, drawn by hash.
+    placed, entries = with_roots(roots)
+    drawn = F.struct("root", F.xxhash64("node", "member").alias("draw"), "node")
+    lows = entries.groupBy("member").agg(F.min(drawn).alias("low"), F.max("root").alias("high")).filter("low.root < high")
+    tries = entries.join(lows, "member").filter("root != low.root").select(F.col("node").alias("a"), F.col("low.node").alias("b")).distinct()
+    place = F.row_number().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b"), "b"))
+    tries = tries.withColumn("place", place).filter(F.col("place") <= 2 * _LEADERS).select("a", "b")
+    steps = placed.filter("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    roots = connected_components(steps.unionByName(_verified(docs, nodes, tries, size, percent)))
+
+    # What is still apart: expand families that share a member across components.
+    placed, entries = with_roots(roots)
     spans = entries.groupBy("member").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
     entries = entries.join(spans.select("member"), "member", "left_semi").join(placed.drop("root"), "node")
     entries = stored(entries.select("member", "node", "n", "root", *_FOLDS), "open-members")
