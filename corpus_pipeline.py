@@ -16,22 +16,27 @@ from tablelearn.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that the model of trusted text does not reject."""
     return text_quality.keep_good_text(docs, read_table(spark, root, "labels"))
 
 
 def keep_harmless_text(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents whose toxicity score is below 0.5, under a model fitted to the labels."""
     return toxicity.keep_harmless(docs, toxicity.fit_toxicity(docs, read_table(spark, root, "labels")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document, the smallest ``doc_id``, of every component of near copies. Empty texts are nobody's copy."""
     return jaccard_join.one_of_each(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The same documents with personal data in their texts replaced. Null texts stay null."""
     return personal_data.redact_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Token sequences of all documents. A null or empty text is an end token alone."""
     return packing.pack_documents(docs, f"{folder_of_tokenizers()}/byte_bpe_50k.tiktoken")
 
 
