@@ -122,3 +122,16 @@ def test_score_stream_writes_each_row_once(spark, sf01):
     batch = rows.filter(scoring.eligible("screening", 30)).dropDuplicates(["row_id"]).select(
         "row_id", model.prediction().alias("batch"))
     assert pred.join(batch, "row_id").filter(F.col("prediction") != F.col("batch")).count() == 0
+
+
+def test_a_batch_adds_one_file_per_run(spark):
+    """Made-up calls of three runs; the longest one is cut by ``seq``."""
+    scratch = tempfile.mkdtemp(prefix="stream-files-")
+    source, store = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    calls = spark.range(900).selectExpr(
+        "id as entry_id", "'loss' as name", "if(id = 0, 5000000, id) as seq", "id as iteration", "0.5D as value",
+        "timestamp'2024-01-01' as logged_at", "'p' as project", "concat('t', id % 3) as task")
+    calls.write.parquet(source)
+    tracker.ingest_calls(spark.readStream.schema(calls.schema).parquet(source), store, os.path.join(scratch, "ckpt")).awaitTermination()
+    files = [name for _, _, names in os.walk(store) for name in names if name.endswith(".parquet")]
+    assert spark.read.parquet(store).count() == 900 and 3 <= len(files) <= 4
