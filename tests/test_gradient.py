@@ -5,7 +5,7 @@ import pytest
 
 from tablelearn.operators import gradient as gd
 from tablelearn.operators.kernels import Basis, KernelObjective
-from tablelearn.operators.linear_models import HingeObjective, LogisticObjective
+from tablelearn.operators.linear_models import AbsoluteErrorRegression, EpsilonInsensitiveObjective, HingeObjective, LogisticObjective
 from tablelearn.operators.networks import NetworkObjective
 
 
@@ -187,3 +187,27 @@ def test_small_and_large_tables_are_trained_alike():
     """Shards hold the same number of rows at every size; the tasks only grow with the bytes."""
     assert [gd.choose_shards(n) for n in (1, 8192, 8193, 10**9)] == [1, 1, 2, 122071]
     assert gd.choose_tasks(2, 16_000, 30) == 1 and gd.choose_tasks(122071, 10**9, 30) > 1000
+
+
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_similar_fits_train_in_step_with_the_same_result(spark, tasks):
+    """Networks and linear models of one shape share their steps; settings, seeds and penalties stay their own."""
+    rng = np.random.default_rng(12)
+    x = rng.normal(size=(120, 3))
+    table = _table(spark, x, (x[:, 0] > 0).astype(float))
+    kinds = [lambda lb: LogisticObjective(lb), lambda lb: NetworkObjective([(5, "relu")], "classification", "cross_entropy", lb, 2),
+             lambda lb: EpsilonInsensitiveObjective(lb), lambda lb: AbsoluteErrorRegression()]
+    specs = [gd.FitSpec(kind(lb), optimizer, lr, 3, 16, seed) for kind in kinds for optimizer in ("adam", "momentum")
+             for seed, (lb, lr) in enumerate([(0.1, 0.01), (0.3, 0.02), (0.0, 0.01)])]
+    settings = {"rows_per_shard": 40, "tasks": tasks}
+    joint = gd.fit_many(table, specs, **settings)
+    dealt = gd._joint_fits(specs, [4] * len(specs), 4, False)
+    assert sorted(c for group in dealt for fits in group for c in fits) == list(range(len(specs)))
+    assert max(len(fits) for group in dealt for fits in group) > 1
+    for c in range(0, len(specs), 5):
+        alone = gd.fit_many(table, [specs[c]], **settings)[0]
+        assert np.allclose(joint[c].theta, alone.theta, rtol=1e-9, atol=1e-12)
+
+
+def test_a_single_fit_of_a_large_table_uses_idle_cores():
+    assert [gd.idle_tasks(rows, fits, 12) for rows, fits in ((60_000, 1), (488_000, 1), (10**8, 1), (10**8, 5), (10**8, 40))] == [1, 7, 12, 2, 1]
