@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablelearn.llm.sparing_join import key_bits, maybe_in
+from tablelearn.llm.storage import stored
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, usable: Column | None = None) -> DataFrame:
-    """``doc_id``, ``text``, ``lang`` and ``label`` of about ``most`` labelled documents.
 
-    The sample is drawn by a hash of ``doc_id``, so it is the same in every run,
-    and its labels are few enough to be sent to every task: the texts are not
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, usable: Column | None = None) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of all labelled documents, stored.
+
+    Texts that surely have no label are left out before the join, so they are not
     shuffled. Rows without a label or ``doc_id`` are left out, and of repeated
     labels the largest counts.
     """
     known = labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     known = known.filter(usable) if usable is not None else known
-    known = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("int").alias("label"))
-    share = min(1.0, most / max(1, known.count()))
-    drawn = known.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 20)) < int(share * (1 << 20)))
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    return docs.select(F.col("doc_id").cast("long"), "text", lang.alias("lang")).join(F.broadcast(drawn), "doc_id")
+    known = stored(known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).cast("int").alias("label")), "labels")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
+    return stored(texts.filter(maybe_in(F.col("doc_id"), key_bits(known.select("doc_id")))).join(known, "doc_id"), "labelled-texts")

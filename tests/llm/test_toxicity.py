@@ -72,3 +72,16 @@ def test_repeats_count_less_and_later_passages_afresh(spark):
     once, often, apart = ([p.odds for p in r.passages] for r in sorted(rows, key=lambda r: r.doc_id))
     assert once == [7.0] and apart == [7.0, 7.0]
     assert len(often) == 1 and 10 < often[0] < 5 * 7
+
+
+def test_every_labelled_document_teaches(spark):
+    """Made-up documents: 50,000 labelled ones. Each toxic one shares a word with just one other, and every such word is learnt."""
+    letters = lambda number: f"translate({number}, '-0123456789', 'zabcdefghij')"
+    other = ", ".join(letters(f"hash(id, {i})") for i in range(6))
+    docs = spark.range(50_000).selectExpr("id as doc_id", f"if(id < 5000, concat('vile', {letters('id div 2')}), 'na') as word", f"concat_ws(' ', word, {other}) as text")
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id < 5000) as toxic"), strength=1.0, least_z=0.5)
+    # A quarter of the documents give the scale and not the words.
+    teaching = docs.filter("doc_id < 5000").filter(F.pmod(F.xxhash64("doc_id", F.lit("scale")), F.lit(4)) > 0)
+    words = [r.word for r in teaching.groupBy("word").count().filter("count = 2").collect()]
+    assert len(words) > 1000
+    assert np.isin(np.concatenate([block.words for block in hashed_words(pa.array(words))]), model.terms).all()
