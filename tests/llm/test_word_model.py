@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 
-from tablelearn.llm.word_model import score_texts
+import numpy as np
+
+from tablelearn.llm.word_model import _tree, log_probabilities, score_texts
 
 
 def corpus():
@@ -46,3 +48,16 @@ def test_context_tells_rare_words_apart(spark):
     held = [r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean")).collect() if not r.learn]
     tokens = sum(r.n_tokens for r in held)
     assert sum(r.score - r.base_score for r in held) / tokens > 0.5
+
+
+def test_frequent_words_have_short_paths():
+    """The tree starts from the words' shares, and a word of the text takes hardly more steps than the shares' entropy."""
+    counts = 1e6 / np.arange(1, 3001)
+    tree, leaves = _tree(counts), np.arange(3000)
+    shares = counts / counts.sum()
+    start = np.exp(log_probabilities(np.zeros(1 << 14, np.float32), tree, leaves, np.zeros((2, 3000), np.uint64)))
+    assert np.allclose(start, shares, rtol=1e-4)
+    assert shares @ tree.depth[leaves] < 1 - shares @ np.log2(shares)
+    weights = np.random.default_rng(1).normal(size=1 << 14).astype(np.float32)
+    assert np.isclose(np.exp(log_probabilities(weights, tree, leaves, np.zeros((2, 3000), np.uint64))).sum(), 1, atol=1e-4)
+    assert log_probabilities(weights, _tree(np.ones(1)), np.zeros(2, np.int64), np.zeros((2, 2), np.uint64)).tolist() == [0, 0]
