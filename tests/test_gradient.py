@@ -211,3 +211,41 @@ def test_similar_fits_train_in_step_with_the_same_result(spark, tasks):
 
 def test_a_single_fit_of_a_large_table_uses_idle_cores():
     assert [gd.idle_tasks(rows, fits, 12) for rows, fits in ((60_000, 1), (488_000, 1), (10**8, 1), (10**8, 5), (10**8, 40))] == [1, 7, 12, 2, 1]
+
+
+def test_shards_of_a_small_model_train_in_step(monkeypatch):
+    """Four shards of unequal size take as many steps as the largest, besides a last partial batch each."""
+    rng = np.random.default_rng(13)
+    sizes, batches = [70, 65, 40, 9], []
+    firsts = np.cumsum([0, *sizes[:-1]]).tolist()
+    rows = gd._TaskRows(rng.normal(size=(sum(sizes), 3)), rng.integers(0, 2, (sum(sizes), 1)) * 1.0, list(zip(range(4), firsts, sizes)))
+    specs = [gd.FitSpec(LogisticObjective(lb), "adam", lr, seed=seed) for seed, (lb, lr) in enumerate([(0.1, 0.01), (0.2, 0.05)])]
+    rules = [gd.make_update_rule(spec.optimizer, spec.lr) for spec in specs]
+    for spec in specs:
+        spec.objective.setup(3, 1)
+    start = np.stack([np.concatenate([spec.objective.init(np.random.default_rng(spec.seed)), np.zeros(8)]) for spec in specs])
+    one_step = gd.batch_step
+    monkeypatch.setattr(gd, "batch_step", lambda *values: batches.append(values[2].shape) or one_step(*values))
+    ends = gd._train_epoch(lambda shards: gd._together(specs, rules, [0, 1], True, shards), start, 4, rows, rows.shards, 0, 16, [0, 1], None)
+    assert len(batches) == 4 + 4 and batches[0] == (6, 16, 3)
+    for (shard, first, size), end in zip(rows.shards, ends):
+        for fit, spec in enumerate(specs):
+            theta, state = start[fit, :4], start[fit, 4:]
+            order = first + np.random.default_rng([spec.seed, 0, shard]).permutation(size)
+            for i in range(0, size, 16):
+                _, gradient = one_step(spec.objective, theta, rows.x[order[i: i + 16]], rows.y[order[i: i + 16]])
+                theta, state = rules[fit].step(theta, gradient, state)
+            assert np.allclose(end[fit], np.concatenate([theta, state]), rtol=1e-9, atol=1e-12)
+
+
+@pytest.mark.parametrize("name", ["sgd", "momentum", "nesterov", "rmsprop", "adam"])
+def test_steps_in_place_are_the_same_steps(name):
+    rng, rule = np.random.default_rng(14), gd.make_update_rule(name, 0.1)
+    theta, state = rng.normal(size=6), np.zeros(rule.state_size(6))
+    own, kinds = theta.copy(), state.reshape(-1, 6).copy()
+    for _ in range(3):
+        gradient = rng.normal(size=6)
+        theta, state = rule.step(theta, gradient, state)
+        for part in (slice(0, 4), slice(4, 6)):
+            rule.advance(own[part], gradient[part], kinds[:, part])
+    assert (own == theta).all() and (kinds.ravel() == state).all()
