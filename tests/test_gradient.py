@@ -213,6 +213,13 @@ def test_a_single_fit_of_a_large_table_uses_idle_cores():
     assert [gd.idle_tasks(rows, fits, 12) for rows, fits in ((60_000, 1), (488_000, 1), (10**8, 1), (10**8, 5), (10**8, 40))] == [1, 7, 12, 2, 1]
 
 
+def test_long_fits_are_not_trained_one_after_the_other():
+    """Eight long fits and many short ones on eight groups of tasks: each group gets one long fit."""
+    specs = [gd.FitSpec(LogisticObjective(), epoch=200 if i < 8 else 2) for i in range(40)]
+    dealt = gd._joint_fits(specs, [4] * len(specs), 8, False)
+    assert [sum(c < 8 for fits in group for c in fits) for group in dealt] == [1] * 8
+
+
 def test_shards_of_a_small_model_train_in_step(monkeypatch):
     """Four shards of unequal size take as many steps as the largest, besides a last partial batch each."""
     rng = np.random.default_rng(13)
