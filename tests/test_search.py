@@ -150,6 +150,19 @@ def test_measures_of_probabilities(spark):
     assert {r.metric: r.value for r in search.measured(three, ("acc", "auc"), [1, 2, 9]).collect()} == {"acc": pytest.approx(2 / 3), "auc": 1.0}
 
 
+
+@pytest.mark.parametrize("classes", [2, 3])
+def test_roc_areas_are_the_same_in_one_task_and_by_ranges(spark, classes):
+    """With ties, a class that no row has and a fit whose rows all agree, which has no area."""
+    rng = np.random.default_rng(3)
+    rows = [(fit, int(rng.integers(0, 2)) if fit < 2 else 0, [float(v) for v in rng.integers(0, 5, classes) / 4]) for fit in range(3) for _ in range(40)]
+    table = spark.createDataFrame(rows, "fit int, label int, probability array<double>")
+    whole, ranged = ({r.fit: r.value for r in search._areas(table, classes, most).collect()} for most in (10_000, 0))
+    assert whole[0] == pytest.approx(ranged[0]) and whole[1] == pytest.approx(ranged[1]) and np.isnan([whole[2], ranged[2]]).all()
+    pairs = [(p[1] > q[1]) + (p[1] == q[1]) / 2 for f, a, p in rows for g, b, q in rows if f == g == 0 and a == 1 and b == 0]
+    assert classes > 2 or whole[0] == pytest.approx(np.mean(pairs))
+
+
 def test_repeat_ensemble(spark, sf01):
     rows = tuning_jobs.repeat_ensemble(spark, sf01).toPandas()
     members = np.array([[list(p) for p in row] for row in rows["members"]])
