@@ -38,6 +38,7 @@ _COUNTED = np.uint64(int(0.35 * 2**64))  # n-grams with a smaller hash are count
 _FOLDS = ("fold0", "fold1", "fold2", "fold3")  # a set's sketch folded to 256 bits
 _MOST_FILTER_BITS = 1 << 26
 _SPREAD = 8
+_BEFORE = 4  # members before a shared one that tell whether it is the first that two nodes share
 _LEADERS = 3  # families that each family is compared with before the rest are expanded
 
 
@@ -134,6 +135,30 @@ def _sizes_fit(a: Column, b: Column, percent: int) -> Column:
     return (100 * F.least(a, b)) >= (percent * F.greatest(a, b))
 
 
+def listed_members(prefixes: DataFrame) -> DataFrame:
+    """``node``, ``member`` and ``before`` (the members listed just before it) for every member of a prefix and for its family."""
+    listed = F.concat("prefix", F.array("family"))
+    before = lambda i: F.slice(listed, F.greatest(i - _BEFORE + 1, F.lit(1)), F.least(i, F.lit(_BEFORE)))
+    rows = F.transform(listed, lambda member, i: F.struct(member.alias("member"), before(i).alias("before")))
+    return prefixes.select("node", F.explode(rows).alias("row")).select("node", "row.member", "row.before")
+
+
+def pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of nodes with different roots that share a member and may reach the similarity.
+
+    Near copies share most of their members, and each would give the same pair again. Prefixes have a common
+    order, so a member that follows another shared one is not the first that both have, and gives no row.
+    A pair's first shared member always gives one; some pairs come more than once.
+    """
+    other = entries.select("member", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", "before", *_FOLDS)])
+    # A small sketch in the join itself keeps pairs that are too far apart from becoming rows.
+    apart = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in _FOLDS])
+    close = apart * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)
+    near = (entries["member"] == other["member"]) & (F.col("root") < F.col("root_b")) & _sizes_fit(F.col("n"), F.col("n_b"), percent) & close
+    pairs = entries.join(other, near & ~F.arrays_overlap("before", "before_b"))
+    return pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b"))
+
+
 def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of nodes whose sets reach the similarity, checked on whole sets."""
     side = nodes.select("node", "n", "sketch", "text_key")
@@ -254,15 +279,9 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     # What is still apart: expand families that share a member across components.
     placed, entries = with_roots(roots)
     spans = entries.groupBy("member").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    entries = entries.join(spans.select("member"), "member", "left_semi").join(placed.drop("root"), "node")
-    entries = stored(entries.select("member", "node", "n", "root", *_FOLDS), "open-members")
-    other = entries.select("member", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "root", *_FOLDS)])
-    # A small sketch in the join itself keeps pairs that are too far apart from becoming rows.
-    apart = reduce(Column.__add__, [F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in _FOLDS])
-    close = apart * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent)
-    near = (entries["member"] == other["member"]) & (F.col("root") < F.col("root_b")) & _sizes_fit(F.col("n"), F.col("n_b"), percent) & close
-    open_pairs = entries.join(other, near)
-    open_pairs = stored(open_pairs.select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct(), "open-pairs")
+    entries = listed_members(prefixes).join(spans.select("member"), "member", "left_semi").join(placed, "node")
+    open_pairs = pairs_apart(stored(entries, "open-members"), percent)
+    open_pairs = stored(open_pairs.distinct(), "open-pairs")
     more = _verified(docs, nodes, open_pairs, size, percent)
     steps = placed.filter("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
     roots = connected_components(steps.unionByName(more))

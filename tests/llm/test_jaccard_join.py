@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from tablelearn.llm.components import connected_components
-from tablelearn.llm.jaccard_join import jaccard_components, one_of_each
+from tablelearn.llm.jaccard_join import jaccard_components, listed_members, one_of_each, pairs_apart
 
 
 def plain_components(rows, size=5, percent=80):
@@ -62,6 +62,15 @@ def test_components_equal_all_pairs(spark):
     assert sorted(got, key=order) == sorted(plain_components(rows), key=order)
 
 
+def test_many_shared_members_give_a_pair_once(spark):
+    common = list(range(10, 60))
+    prefixes = [(1, 100, 901, common), (2, 100, 902, [3, *common]), (3, 100, 903, [m for m in common if m % 7]), (4, 100, 904, [5, 6])]
+    rows = listed_members(spark.createDataFrame(prefixes, "node long, n int, family long, prefix array<long>"))
+    same = {f"fold{i}": F.lit(0).cast("long") for i in range(4)}
+    entries = rows.withColumns({"n": F.lit(100), "root": F.col("node"), **same})
+    assert sorted(tuple(r) for r in pairs_apart(entries, 80).collect()) == [(1, 2), (1, 3), (2, 3)]
+
+
 def test_one_document_of_each_component_stays(spark):
     rows = [r for r in texts() if r[0] is not None]
     docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string")
